@@ -1,0 +1,23 @@
+"""Join helpers: size-checked broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Default row bound under which a join side may be shipped to every executor.
+BROADCAST_ROWS = 2_000_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has no more than ``max_rows`` rows (stops early)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when its row count is proven small.
+
+    Above the bound the hint is left off and Spark picks a shuffle join,
+    which adaptive execution can still split when keys are skewed.
+    """
+    return F.broadcast(df) if has_at_most(df, max_rows) else df

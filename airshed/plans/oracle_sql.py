@@ -1,0 +1,138 @@
+"""Reference SQL (DuckDB dialect) for the jobs whose result SQL can state.
+
+Each constant computes one job's result over views named after the tables
+(``raw_readings``, ``zip_centroids``, ``aq_facts``, ``reading_lines``,
+``notifications``). The test suite runs them in DuckDB and compares the rows
+with the Spark jobs. Instants are reported as UTC wall-clock timestamps.
+"""
+
+# The archive as flat readings, with the station index built from it; the
+# common prefix of the statements over raw_readings.
+FLAT_READINGS_CTE = """
+flat0 AS (
+  SELECT *, try_cast("date"."local" AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS ts
+  FROM raw_readings
+  WHERE NOT (attribution IS NULL AND averagingPeriod IS NULL AND city IS NULL
+    AND coordinates IS NULL AND country IS NULL AND "date" IS NULL
+    AND location IS NULL AND mobile IS NULL AND parameter IS NULL
+    AND sourceName IS NULL AND sourceType IS NULL AND unit IS NULL AND value IS NULL)
+), flat AS (
+  SELECT city, country, location, mobile, parameter, sourceName, sourceType, unit,
+    CASE WHEN value IS NULL OR isnan(value) THEN 0.0 ELSE value END AS value,
+    ts AS time,
+    coordinates.latitude AS latitude, coordinates.longitude AS longitude,
+    averagingPeriod.unit AS ap_units, averagingPeriod.value AS ap_value,
+    CAST(weekofyear(ts) AS INTEGER) AS week, CAST(dayofyear(ts) AS INTEGER) AS day,
+    file_key, "date"."local" AS local_text
+  FROM flat0
+), stations AS (
+  SELECT DISTINCT latitude, longitude FROM flat
+  WHERE country = 'US' AND time > TIMESTAMP '2020-06-06 00:00:00'
+    AND latitude IS NOT NULL AND longitude IS NOT NULL
+    AND NOT isnan(latitude) AND NOT isnan(longitude)
+), centroid_points AS (
+  SELECT zip, lat, lng FROM zip_centroids
+  WHERE lat IS NOT NULL AND lng IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lng)
+), station_pairs AS (
+  SELECT s.latitude, s.longitude, c.zip,
+         abs(s.latitude - c.lat) + abs(s.longitude - c.lng) AS distance
+  FROM stations s CROSS JOIN centroid_points c
+), station_index AS (
+  SELECT DISTINCT latitude, longitude, zip FROM (
+    SELECT *, min(distance) OVER (PARTITION BY latitude, longitude) AS best
+    FROM station_pairs) p
+  WHERE distance = best
+), facts AS (
+  SELECT f.time, f.week, f.day, CAST(i.zip AS INTEGER) AS zip, f.parameter, f.unit, f.value
+  FROM flat f JOIN station_index i USING (latitude, longitude)
+  WHERE f.country = 'US'
+)
+"""
+
+# aq_facts with its instants as UTC wall-clock timestamps.
+FACTS_CTE = """
+af AS (
+  SELECT time AT TIME ZONE 'UTC' AS time, week, day, zip, parameter, unit, value
+  FROM aq_facts
+)
+"""
+
+BUILD_STATION_INDEX_SQL = f"WITH {FLAT_READINGS_CTE} SELECT * FROM station_index"
+
+BACKFILL_FACTS_SQL = f"WITH {FLAT_READINGS_CTE} SELECT * FROM facts"
+
+REPLAY_LOAD_IDEMPOTENT_SQL = f"WITH {FLAT_READINGS_CTE} SELECT *, 'L1' AS load_id FROM facts"
+
+ZIP_VS_BASELINE_SQL = f"""
+WITH {FACTS_CTE}, scoped AS (
+  SELECT * FROM af WHERE zip = 85006 AND parameter = 'pm10'
+), baseline AS (
+  SELECT week, avg(value) AS weekly_avg FROM scoped
+  WHERE time IS NOT NULL AND year(time) = 2019 GROUP BY week
+)
+SELECT s.time, s.value, b.weekly_avg
+FROM scoped s LEFT JOIN baseline b ON b.week = weekofyear(s.time)
+WHERE s.time BETWEEN TIMESTAMP '2020-01-01 00:00:00' AND TIMESTAMP '2020-12-31 23:59:59'
+ORDER BY s.time
+"""
+
+MART_VS_BASELINE_SQL = f"""
+WITH {FLAT_READINGS_CTE}, scoped AS (
+  SELECT * FROM facts WHERE zip = 85006 AND parameter = 'pm10'
+), baseline AS (
+  SELECT week, avg(value) AS weekly_avg FROM scoped
+  WHERE time IS NOT NULL AND year(time) = 2019 GROUP BY week
+)
+SELECT s.time, s.value, b.weekly_avg
+FROM scoped s LEFT JOIN baseline b ON b.week = weekofyear(s.time)
+WHERE s.time BETWEEN TIMESTAMP '2020-01-01 00:00:00' AND TIMESTAMP '2020-12-31 23:59:59'
+ORDER BY s.time
+"""
+
+WEEKLY_BASELINE_ALL_SQL = f"""
+WITH {FACTS_CTE}
+SELECT zip, parameter, week, avg(value) AS weekly_avg, count(*) AS rows
+FROM af WHERE time IS NOT NULL AND year(time) = 2019
+GROUP BY zip, parameter, week
+"""
+
+NATIONAL_VS_BASELINE_SQL = f"""
+WITH {FACTS_CTE}, baseline AS (
+  SELECT zip, parameter, week, avg(value) AS weekly_avg
+  FROM af WHERE time IS NOT NULL AND year(time) = 2019
+  GROUP BY zip, parameter, week
+)
+SELECT a.time, a.zip, a.parameter, a.value, b.weekly_avg, a.value - b.weekly_avg AS delta
+FROM af a LEFT JOIN baseline b
+  ON a.zip = b.zip AND a.parameter = b.parameter AND b.week = weekofyear(a.time)
+WHERE a.time IS NOT NULL AND year(a.time) = 2020
+"""
+
+YEAR_OVER_YEAR_WEEKLY_SQL = f"""
+WITH {FACTS_CTE}
+SELECT zip, parameter, week,
+  avg(value) FILTER (WHERE year(time) = 2019) AS avg_2019,
+  avg(value) FILTER (WHERE year(time) = 2020) AS avg_2020,
+  avg(value) FILTER (WHERE year(time) = 2020) - avg(value) FILTER (WHERE year(time) = 2019) AS change
+FROM af WHERE time IS NOT NULL AND year(time) IN (2019, 2020)
+GROUP BY zip, parameter, week
+"""
+
+LOCKDOWN_CHANGE_BY_ZIP_SQL = f"""
+WITH {FACTS_CTE}, g AS (
+  SELECT zip, parameter,
+    avg(value) FILTER (WHERE year(time) = 2019) AS mean_2019,
+    avg(value) FILTER (WHERE year(time) = 2020) AS mean_2020,
+    count(*) FILTER (WHERE year(time) = 2019) AS rows_2019,
+    count(*) FILTER (WHERE year(time) = 2020) AS rows_2020
+  FROM af WHERE time IS NOT NULL AND value >= 0 AND week BETWEEN 12 AND 19
+    AND year(time) IN (2019, 2020)
+  GROUP BY zip, parameter
+)
+SELECT zip, parameter, mean_2019, mean_2020,
+  CASE WHEN mean_2019 <> 0 THEN 100 * (mean_2020 - mean_2019) / mean_2019 END AS pct_change,
+  rows_2019, rows_2020
+FROM g WHERE rows_2019 > 0 AND rows_2020 > 0
+"""
+
+ZIP_MART_REFRESH_SQL = f"WITH {FACTS_CTE} SELECT * FROM af WHERE zip = 85006"

@@ -136,3 +136,441 @@ FROM g WHERE rows_2019 > 0 AND rows_2020 > 0
 """
 
 ZIP_MART_REFRESH_SQL = f"WITH {FACTS_CTE} SELECT * FROM af WHERE zip = 85006"
+
+# --- archive jobs -----------------------------------------------------------
+
+NORMALIZE_READINGS_SQL = f"""
+WITH {FLAT_READINGS_CTE}
+SELECT city, country, location, mobile, parameter, sourceName, sourceType, unit, value,
+       time, latitude, longitude, ap_units, ap_value, week, day
+FROM flat
+"""
+
+CLEAN_READINGS_TABLE_SQL = f"""
+WITH {FLAT_READINGS_CTE}
+SELECT city, country, location,
+  CASE WHEN mobile THEN 'true' WHEN NOT mobile THEN 'false' END AS mobile,
+  parameter, sourceName, sourceType, unit, value,
+  CAST(time AS DATE) AS dt_utc,
+  CASE WHEN time IS NOT NULL THEN CAST(try_cast(substr(local_text, 1, 19) AS TIMESTAMP) AS DATE) END AS dt_local,
+  latitude, longitude, ap_units, ap_value, week
+FROM flat
+"""
+
+DISTINCT_STATIONS_SQL = f"""
+WITH {FLAT_READINGS_CTE}
+SELECT DISTINCT latitude, longitude FROM flat
+WHERE country = 'US' AND time > TIMESTAMP '2020-06-06 00:00:00'
+"""
+
+FILE_QUALITY_REPORT_SQL = """
+SELECT file_key, count(*) AS rows,
+  count(*) FILTER (WHERE attribution IS NULL AND averagingPeriod IS NULL AND city IS NULL
+    AND coordinates IS NULL AND country IS NULL AND "date" IS NULL AND location IS NULL
+    AND mobile IS NULL AND parameter IS NULL AND sourceName IS NULL AND sourceType IS NULL
+    AND unit IS NULL AND value IS NULL) AS empty_rows,
+  count(*) FILTER (WHERE value IS NULL) AS null_values,
+  count(*) FILTER (WHERE isnan(value)) AS nan_values,
+  count(*) FILTER (WHERE value = -999) AS sentinel_values,
+  count(*) FILTER (WHERE "date" IS NULL OR try_cast("date"."local" AS TIMESTAMPTZ) IS NULL) AS bad_times,
+  count(*) FILTER (WHERE coordinates IS NULL OR coordinates.latitude IS NULL
+    OR coordinates.longitude IS NULL) AS no_coordinates,
+  count(*) FILTER (WHERE country IS NULL OR country <> 'US') AS non_us
+FROM raw_readings GROUP BY file_key
+"""
+
+DUPLICATE_READINGS_SQL = f"""
+WITH {FLAT_READINGS_CTE}
+SELECT latitude, longitude, parameter, time, count(*) AS copies,
+       count(DISTINCT value) AS "values", count(DISTINCT value) > 1 AS conflicting
+FROM flat WHERE time IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+GROUP BY latitude, longitude, parameter, time HAVING count(*) > 1
+"""
+
+DEDUPE_READINGS_SQL = """
+SELECT min(file_key) AS file_key, attribution, averagingPeriod, city, coordinates, country,
+  "date", location, mobile, parameter, sourceName, sourceType, unit, value
+FROM raw_readings
+GROUP BY attribution, averagingPeriod, city, coordinates, country, "date", location, mobile,
+  parameter, sourceName, sourceType, unit, value
+"""
+
+LATE_ARRIVALS_SQL = f"""
+WITH {FLAT_READINGS_CTE}, lagged AS (
+  SELECT CAST(substr(file_key, 1, 10) AS DATE) AS fetch_date, parameter,
+         CAST(substr(file_key, 1, 10) AS DATE) - CAST(time AS DATE) AS lag_days
+  FROM flat WHERE time IS NOT NULL
+)
+SELECT fetch_date, parameter, count(*) AS rows,
+       count(*) FILTER (WHERE lag_days > 1) AS late_rows,
+       CAST(max(lag_days) AS INTEGER) AS max_lag_days
+FROM lagged GROUP BY fetch_date, parameter
+"""
+
+COVERAGE_GAPS_SQL = f"""
+WITH {FLAT_READINGS_CTE}, t AS (
+  SELECT DISTINCT latitude, longitude, parameter, time FROM flat
+  WHERE time IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+    AND parameter IS NOT NULL
+), n AS (
+  SELECT *, lead(time) OVER (PARTITION BY latitude, longitude, parameter ORDER BY time) AS nxt
+  FROM t
+)
+SELECT latitude, longitude, parameter, time AS gap_start, nxt AS gap_end,
+       (epoch_us(nxt) - epoch_us(time)) / 3600000000.0 AS gap_hours
+FROM n WHERE nxt IS NOT NULL AND (epoch_us(nxt) - epoch_us(time)) > 86400000000
+"""
+
+SOURCE_SHARE_SQL = f"""
+WITH {FLAT_READINGS_CTE}, c AS (
+  SELECT upper(trim(country)) AS country, CAST(date_trunc('month', time) AS DATE) AS month,
+         sourceName, sourceType, count(*) AS readings
+  FROM flat WHERE time IS NOT NULL
+  GROUP BY ALL
+)
+SELECT *, readings / sum(readings) OVER (PARTITION BY country, month) AS share FROM c
+"""
+
+MOBILE_SENSOR_SUMMARY_SQL = f"""
+WITH {FLAT_READINGS_CTE}
+SELECT location, CAST(time AS DATE) AS date, count(*) AS readings,
+       count(DISTINCT (latitude, longitude)) AS positions,
+       min(latitude) AS min_lat, max(latitude) AS max_lat,
+       min(longitude) AS min_lng, max(longitude) AS max_lng
+FROM flat
+WHERE mobile AND time IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+  AND location IS NOT NULL
+GROUP BY location, CAST(time AS DATE)
+"""
+
+STATION_ACTIVITY_SQL = f"""
+WITH {FLAT_READINGS_CTE}
+SELECT latitude, longitude, count(*) AS readings, min(time) AS first_time, max(time) AS last_time,
+  coalesce(list_sort(list(DISTINCT parameter) FILTER (WHERE parameter IS NOT NULL)),
+           []::VARCHAR[]) AS parameters,
+  count(DISTINCT location) AS locations,
+  coalesce(bool_or(country = 'US' AND time > TIMESTAMP '2020-06-06 00:00:00'), false) AS active
+FROM flat WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+GROUP BY latitude, longitude
+"""
+
+OUTLIER_READINGS_MAD_SQL = f"""
+WITH {FLAT_READINGS_CTE}, r AS (
+  SELECT * FROM flat WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+    AND time IS NOT NULL AND value >= 0
+), m AS (
+  SELECT latitude, longitude, parameter, median(value) AS median FROM r
+  GROUP BY latitude, longitude, parameter
+), d AS (
+  SELECT r.*, m.median, abs(r.value - m.median) AS dev
+  FROM r JOIN m ON r.latitude = m.latitude AND r.longitude = m.longitude
+    AND r.parameter IS NOT DISTINCT FROM m.parameter
+), mad AS (
+  SELECT latitude, longitude, parameter, median(dev) AS mad FROM d
+  GROUP BY latitude, longitude, parameter
+)
+SELECT d.latitude, d.longitude, d.parameter, d.time, d.value, d.median, mad.mad
+FROM d JOIN mad ON d.latitude = mad.latitude AND d.longitude = mad.longitude
+  AND d.parameter IS NOT DISTINCT FROM mad.parameter
+WHERE mad.mad > 0 AND d.dev > 5 * mad.mad
+"""
+
+# --- fact reports -------------------------------------------------------------
+
+DAILY_ZIP_MEANS_SQL = f"""
+WITH {FACTS_CTE}
+SELECT zip, parameter, unit, CAST(time AS DATE) AS date, avg(value) AS mean_value,
+       min(value) AS min_value, max(value) AS max_value, count(*) AS rows
+FROM af WHERE time IS NOT NULL AND value >= 0
+GROUP BY zip, parameter, unit, CAST(time AS DATE)
+"""
+
+_PM25_DAILY = f"""
+WITH {FACTS_CTE}, d AS (
+  SELECT zip, CAST(time AS DATE) AS date, avg(value) AS daily_mean, max(value) AS max_value,
+         count(*) AS rows
+  FROM af WHERE parameter = 'pm25' AND time IS NOT NULL AND value >= 0
+  GROUP BY zip, CAST(time AS DATE)
+)
+"""
+
+THRESHOLD_ALARMS_SQL = _PM25_DAILY + "SELECT * FROM d WHERE daily_mean > 35.0"
+
+EXCEEDANCE_DAYS_SQL = _PM25_DAILY + """
+SELECT zip, CAST(year(date) AS INTEGER) AS year, count(*) AS days_measured,
+       count(*) FILTER (WHERE daily_mean > 35.0) AS days_over,
+       count(*) FILTER (WHERE daily_mean > 35.0) / count(*) AS share
+FROM d GROUP BY zip, year(date)
+"""
+
+UNIT_MIX_REPORT_SQL = f"""
+WITH {FACTS_CTE}, u AS (SELECT zip, parameter, unit, count(*) AS rows FROM af GROUP BY ALL)
+SELECT *, count(unit) OVER (PARTITION BY zip, parameter) AS units_in_pair FROM u
+"""
+
+HOURLY_COMPLETENESS_SQL = f"""
+WITH {FACTS_CTE}
+SELECT zip, parameter, CAST(time AS DATE) AS date,
+       CAST(count(DISTINCT date_trunc('hour', time)) AS INTEGER) AS hours,
+       count(DISTINCT date_trunc('hour', time)) / 24.0 AS completeness
+FROM af WHERE time IS NOT NULL GROUP BY zip, parameter, CAST(time AS DATE)
+"""
+
+TOP_POLLUTED_ZIPS_SQL = f"""
+WITH {FACTS_CTE}, a AS (
+  SELECT parameter, CAST(year(time) AS INTEGER) AS year, zip, avg(value) AS annual_mean,
+         count(*) AS rows
+  FROM af WHERE time IS NOT NULL AND value >= 0
+  GROUP BY parameter, year(time), zip HAVING count(*) >= 24
+), r AS (
+  SELECT *, CAST(rank() OVER (PARTITION BY parameter, year ORDER BY annual_mean DESC) AS INTEGER) AS rank
+  FROM a
+)
+SELECT * FROM r WHERE rank <= 10
+"""
+
+DAILY_PARAMETER_PIVOT_SQL = f"""
+WITH {FACTS_CTE}
+SELECT zip, CAST(time AS DATE) AS date,
+  avg(value) FILTER (WHERE parameter = 'pm25') AS pm25,
+  avg(value) FILTER (WHERE parameter = 'pm10') AS pm10,
+  avg(value) FILTER (WHERE parameter = 'o3') AS o3,
+  avg(value) FILTER (WHERE parameter = 'no2') AS no2,
+  avg(value) FILTER (WHERE parameter = 'so2') AS so2,
+  avg(value) FILTER (WHERE parameter = 'co') AS co,
+  avg(value) FILTER (WHERE parameter = 'bc') AS bc
+FROM af WHERE time IS NOT NULL AND value >= 0
+  AND parameter IN ('pm25', 'pm10', 'o3', 'no2', 'so2', 'co', 'bc')
+GROUP BY zip, CAST(time AS DATE)
+"""
+
+_WITH_STATE = f"""
+WITH {FACTS_CTE}, s AS (
+  SELECT af.*, c.state_id FROM af JOIN zip_centroids c ON af.zip = c.zip
+  WHERE af.time IS NOT NULL AND af.value >= 0
+)
+"""
+
+MONTHLY_STATE_REPORT_SQL = _WITH_STATE + """
+SELECT state_id, parameter, CAST(date_trunc('month', time) AS DATE) AS month,
+       avg(value) AS mean_value, count(*) AS readings, count(DISTINCT zip) AS zips
+FROM s GROUP BY ALL
+"""
+
+STATE_RANKINGS_SQL = _WITH_STATE + """, a AS (
+  SELECT CAST(year(time) AS INTEGER) AS year, state_id, avg(value) AS annual_mean
+  FROM s WHERE parameter = 'pm25' AND state_id IS NOT NULL GROUP BY ALL
+)
+SELECT *, CAST(dense_rank() OVER (PARTITION BY year ORDER BY annual_mean DESC) AS INTEGER) AS rank
+FROM a
+"""
+
+ANNUAL_STATE_ZIP_ROLLUP_SQL = _WITH_STATE + """
+SELECT CASE WHEN grouping(zip) = 0 THEN 'zip' WHEN grouping(state_id) = 0 THEN 'state'
+            ELSE 'nation' END AS level,
+       CAST(year(time) AS INTEGER) AS year, state_id, CAST(zip AS BIGINT) AS zip,
+       avg(value) AS mean_value, count(*) AS readings, count(DISTINCT zip) AS zips
+FROM s WHERE parameter = 'pm25'
+GROUP BY ROLLUP (year(time), state_id, zip)
+HAVING grouping(year(time)) = 0
+"""
+
+ROLLING_24H_MEAN_SQL = f"""
+WITH {FACTS_CTE}
+SELECT time, zip, parameter, value,
+  avg(value) OVER w AS mean_24h, count(*) OVER w AS rows_24h
+FROM af WHERE time IS NOT NULL
+WINDOW w AS (PARTITION BY zip, parameter ORDER BY time
+             RANGE BETWEEN INTERVAL 86399999999 MICROSECONDS PRECEDING AND CURRENT ROW)
+"""
+
+FILL_HOURLY_GAPS_SQL = f"""
+WITH {FACTS_CTE}, h AS (
+  SELECT zip, parameter, date_trunc('hour', time) AS hour, avg(value) AS value
+  FROM af WHERE time IS NOT NULL AND value >= 0 GROUP BY ALL
+), n AS (
+  SELECT *, lead(hour) OVER w AS nh, lead(value) OVER w AS nv
+  FROM h WINDOW w AS (PARTITION BY zip, parameter ORDER BY hour)
+)
+SELECT zip, parameter, hour, value, false AS filled FROM n
+UNION ALL
+SELECT n.zip, n.parameter, g.gh AS hour,
+  n.value + (n.nv - n.value) * (epoch_us(g.gh) - epoch_us(n.hour)) / (epoch_us(n.nh) - epoch_us(n.hour)),
+  true AS filled
+FROM n, LATERAL (SELECT unnest(generate_series(n.hour + INTERVAL 1 HOUR,
+                                               n.nh - INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS gh) g
+WHERE n.nh IS NOT NULL AND epoch_us(n.nh) - epoch_us(n.hour) > 3600000000
+  AND epoch_us(n.nh) - epoch_us(n.hour) <= 72 * 3600000000
+"""
+
+ZIP_TREND_SLOPE_SQL = f"""
+WITH {FACTS_CTE}, d AS (
+  SELECT zip, parameter, CAST(time AS DATE) AS date, avg(value) AS m
+  FROM af WHERE time IS NOT NULL AND value >= 0 GROUP BY ALL
+)
+SELECT zip, parameter, count(*) AS days,
+  365 * regr_slope(m, CAST(date - DATE '2019-01-01' AS DOUBLE)) AS slope_per_year,
+  regr_intercept(m, CAST(date - DATE '2019-01-01' AS DOUBLE)) AS intercept
+FROM d GROUP BY zip, parameter HAVING count(*) >= 30
+"""
+
+_PAIRED_HOURLY = f"""
+WITH {FACTS_CTE}, h AS (
+  SELECT zip, parameter, date_trunc('hour', time) AS hour, avg(value) AS v
+  FROM af WHERE time IS NOT NULL AND value >= 0 AND parameter IN ('pm25', 'pm10')
+  GROUP BY ALL
+), p AS (
+  SELECT zip, hour, max(v) FILTER (WHERE parameter = 'pm25') AS pm25,
+         max(v) FILTER (WHERE parameter = 'pm10') AS pm10
+  FROM h GROUP BY zip, hour
+)
+"""
+
+PARAMETER_CORRELATION_SQL = _PAIRED_HOURLY + """
+SELECT zip, count(*) AS pairs,
+  CASE WHEN var_samp(pm25) > 0 AND var_samp(pm10) > 0 THEN corr(pm25, pm10) END AS pearson
+FROM p WHERE pm25 IS NOT NULL AND pm10 IS NOT NULL
+GROUP BY zip HAVING count(*) >= 3
+"""
+
+PM25_FROM_PM10_IMPUTATION_SQL = _PAIRED_HOURLY + """, fit AS (
+  SELECT zip, count(*) AS fit_hours, regr_slope(pm25, pm10) AS b,
+         regr_intercept(pm25, pm10) AS a
+  FROM p WHERE pm25 IS NOT NULL AND pm10 IS NOT NULL
+  GROUP BY zip HAVING count(*) >= 10 AND var_samp(pm10) > 0
+)
+SELECT p.zip, p.hour, p.pm10, fit.a + fit.b * p.pm10 AS estimate, fit.a, fit.b, fit.fit_hours
+FROM p JOIN fit ON p.zip = fit.zip WHERE p.pm25 IS NULL AND p.pm10 IS NOT NULL
+"""
+
+# --- station jobs ------------------------------------------------------------
+
+NEAREST_ZIP_ALL_STATIONS_SQL = f"""
+WITH {FLAT_READINGS_CTE}, all_stations AS (
+  SELECT DISTINCT latitude, longitude FROM flat
+  WHERE country = 'US' AND latitude IS NOT NULL AND longitude IS NOT NULL
+    AND NOT isnan(latitude) AND NOT isnan(longitude)
+), p AS (
+  SELECT s.latitude, s.longitude, c.zip, abs(s.latitude - c.lat) + abs(s.longitude - c.lng) AS distance
+  FROM all_stations s CROSS JOIN centroid_points c
+)
+SELECT latitude, longitude, zip, distance FROM (
+  SELECT *, min(distance) OVER (PARTITION BY latitude, longitude) AS best FROM p) q
+WHERE distance = best
+"""
+
+ZIP_CANDIDATES_TOP3_SQL = f"""
+WITH {FLAT_READINGS_CTE}, r AS (
+  SELECT *, CAST(dense_rank() OVER (PARTITION BY latitude, longitude ORDER BY distance) AS INTEGER) AS rank
+  FROM station_pairs
+)
+SELECT latitude, longitude, zip, distance, rank FROM r WHERE rank <= 3
+"""
+
+UNINDEXED_READINGS_SQL = f"""
+WITH {FLAT_READINGS_CTE}, lost AS (
+  SELECT f.* FROM flat f
+  WHERE f.country = 'US' AND NOT EXISTS (
+    SELECT 1 FROM station_index i WHERE i.latitude = f.latitude AND i.longitude = f.longitude)
+)
+SELECT location,
+  CASE WHEN latitude IS NULL OR longitude IS NULL OR isnan(latitude) OR isnan(longitude)
+         THEN 'no_coordinates'
+       WHEN NOT EXISTS (SELECT 1 FROM stations s
+                        WHERE s.latitude = lost.latitude AND s.longitude = lost.longitude)
+         THEN 'inactive'
+       ELSE 'unmatched' END AS reason,
+  count(*) AS readings, min(time) AS first_time, max(time) AS last_time
+FROM lost GROUP BY ALL
+"""
+
+ZIPS_WITHOUT_STATIONS_SQL = f"""
+WITH {FLAT_READINGS_CTE}
+SELECT zip, city, state_id, lat IS NOT NULL AND lng IS NOT NULL AS has_point
+FROM zip_centroids c WHERE NOT EXISTS (SELECT 1 FROM station_index i WHERE i.zip = c.zip)
+"""
+
+STATION_CITY_MISMATCH_SQL = f"""
+WITH {FLAT_READINGS_CTE}, m AS (
+  SELECT i.latitude, i.longitude, i.zip,
+    lower(regexp_replace(f.city, '^\\s+|\\s+$', '', 'g')) AS reported,
+    lower(regexp_replace(c.city, '^\\s+|\\s+$', '', 'g')) AS centroid_city
+  FROM station_index i JOIN zip_centroids c ON i.zip = c.zip
+  JOIN flat f ON f.latitude = i.latitude AND f.longitude = i.longitude
+  WHERE f.country = 'US' AND f.city IS NOT NULL
+)
+SELECT latitude, longitude, zip, reported, centroid_city, count(*) AS readings
+FROM m WHERE centroid_city IS NULL OR reported <> centroid_city
+GROUP BY ALL
+"""
+
+STATION_ZIP_DISTANCE_SQL = f"""
+WITH {FLAT_READINGS_CTE}, best AS (
+  SELECT latitude, longitude, zip, distance FROM (
+    SELECT *, min(distance) OVER (PARTITION BY latitude, longitude) AS b FROM station_pairs) q
+  WHERE distance = b
+), counted AS (
+  SELECT *, count(*) OVER (PARTITION BY latitude, longitude) AS n FROM best
+)
+SELECT c.state_id, count(DISTINCT (k.latitude, k.longitude)) AS stations,
+  avg(k.distance) AS mean_distance, max(k.distance) AS max_distance,
+  count(DISTINCT (k.latitude, k.longitude)) FILTER (WHERE k.n > 1) AS tied
+FROM counted k JOIN zip_centroids c ON k.zip = c.zip
+GROUP BY c.state_id
+"""
+
+SHARED_CENTROID_POINTS_SQL = """
+SELECT lat, lng, list_sort(list(DISTINCT zip)) AS zips, count(*) AS rows
+FROM zip_centroids WHERE lat IS NOT NULL AND lng IS NOT NULL
+GROUP BY lat, lng HAVING count(*) > 1
+"""
+
+ZIP_STATION_COVERAGE_MONTHLY_SQL = f"""
+WITH {FLAT_READINGS_CTE}
+SELECT i.zip, CAST(date_trunc('month', f.time) AS DATE) AS month,
+  count(DISTINCT (f.latitude, f.longitude)) AS stations, count(*) AS readings,
+  coalesce(list_sort(list(DISTINCT f.parameter) FILTER (WHERE f.parameter IS NOT NULL)),
+           []::VARCHAR[]) AS parameters
+FROM flat f JOIN station_index i ON f.latitude = i.latitude AND f.longitude = i.longitude
+WHERE f.country = 'US' AND f.time IS NOT NULL
+GROUP BY ALL
+"""
+
+NEAREST_STATION_PER_ZIP_SQL = f"""
+WITH {FLAT_READINGS_CTE}, p AS (
+  SELECT c.zip, s.latitude, s.longitude,
+         abs(s.latitude - c.lat) + abs(s.longitude - c.lng) AS distance
+  FROM centroid_points c CROSS JOIN stations s
+)
+SELECT zip, latitude, longitude, distance FROM (
+  SELECT *, min(distance) OVER (PARTITION BY zip) AS best FROM p) q
+WHERE distance = best
+"""
+
+IDW_ZIP_ESTIMATE_SQL = f"""
+WITH {FLAT_READINGS_CTE}, sd AS (
+  SELECT latitude, longitude, CAST(time AS DATE) AS date, avg(value) AS m
+  FROM flat WHERE country = 'US' AND parameter = 'pm25' AND time IS NOT NULL
+    AND latitude IS NOT NULL AND longitude IS NOT NULL AND value >= 0
+  GROUP BY ALL
+), p AS (
+  SELECT c.zip, sd.date, sd.m,
+    1.0 / greatest(abs(sd.latitude - c.lat) + abs(sd.longitude - c.lng), 0.001) AS w
+  FROM sd CROSS JOIN centroid_points c
+  WHERE abs(sd.latitude - c.lat) + abs(sd.longitude - c.lng) <= 0.5
+)
+SELECT zip, date, sum(w * m) / sum(w) AS estimate, count(*) AS stations FROM p GROUP BY ALL
+"""
+
+WEEKDAY_MORNING_PROFILE_SQL = f"""
+WITH {FLAT_READINGS_CTE}, t AS (
+  SELECT CAST(i.zip AS INTEGER) AS zip, f.parameter, f.value,
+    CASE WHEN f.time IS NOT NULL THEN try_cast(substr(f.local_text, 1, 19) AS TIMESTAMP) END AS wall
+  FROM flat f JOIN station_index i ON f.latitude = i.latitude AND f.longitude = i.longitude
+  WHERE f.country = 'US'
+)
+SELECT zip, parameter, CASE WHEN isodow(wall) <= 5 THEN 'weekday' ELSE 'weekend' END AS day_kind,
+  CAST(hour(wall) AS INTEGER) AS hour, avg(value) AS mean_value, count(*) AS rows
+FROM t WHERE wall IS NOT NULL AND value >= 0
+GROUP BY ALL
+"""

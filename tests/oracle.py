@@ -40,7 +40,7 @@ def _sort_key(row):
         if v is None:
             return (0, "")
         if isinstance(v, float):
-            return (1, "nan") if math.isnan(v) else (1, f"{v:.6e}")
+            return (1, "nan") if math.isnan(v) else (1, f"{v:.12e}")
         if isinstance(v, tuple):
             return (2, tuple(k(x) for x in v))
         return (1, str(v))

@@ -574,3 +574,97 @@ SELECT zip, parameter, CASE WHEN isodow(wall) <= 5 THEN 'weekday' ELSE 'weekend'
 FROM t WHERE wall IS NOT NULL AND value >= 0
 GROUP BY ALL
 """
+
+# --- landed files and messages ---------------------------------------------------
+
+# Per landed line: whether it is a JSON object, and each required path's JSON
+# type (DuckDB names: VARCHAR, BIGINT, UBIGINT, DOUBLE, BOOLEAN, OBJECT, ARRAY, NULL).
+_LINE_TYPES = """
+l AS (
+  SELECT file_key, line_no, line,
+    CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END AS is_object,
+    regexp_matches(line, '^\\s*$') AS is_blank
+  FROM reading_lines
+), o AS (SELECT * FROM l WHERE is_object
+), t AS (
+  SELECT file_key, p.path, p.kind,
+    CASE WHEN json_valid(line) THEN json_type(line, '$.' || p.path) END AS jt
+  FROM o, (VALUES ('attribution', 'array'), ('averagingPeriod', 'object'),
+    ('averagingPeriod.unit', 'string'), ('averagingPeriod.value', 'number'),
+    ('city', 'string'), ('coordinates', 'object'), ('coordinates.latitude', 'number'),
+    ('coordinates.longitude', 'number'), ('country', 'string'), ('date', 'object'),
+    ('date.local', 'string'), ('date.utc', 'string'), ('location', 'string'),
+    ('mobile', 'boolean'), ('parameter', 'string'), ('sourceName', 'string'),
+    ('sourceType', 'string'), ('unit', 'string'), ('value', 'number')) p(path, kind)
+  UNION ALL
+  SELECT file_key, 'attribution.' || s.sub, 'string',
+    json_type(e.elem, '$.' || s.sub)
+  FROM o, LATERAL (SELECT unnest(CASE WHEN json_valid(line)
+      AND json_type(line, '$.attribution') = 'ARRAY'
+      THEN json_extract(line, '$.attribution[*]') END) AS elem) e,
+       (VALUES ('name'), ('url')) s(sub)
+  UNION ALL
+  SELECT file_key, 'attribution', 'object', json_type(e.elem)
+  FROM o, LATERAL (SELECT unnest(CASE WHEN json_valid(line)
+      AND json_type(line, '$.attribution') = 'ARRAY'
+      THEN json_extract(line, '$.attribution[*]') END) AS elem) e
+), judged AS (
+  SELECT file_key, path,
+    bool_or(jt IS NOT NULL AND jt <> 'NULL') AS has,
+    bool_or(jt IS NOT NULL AND jt <> 'NULL' AND NOT (
+      (kind = 'number' AND jt IN ('BIGINT', 'UBIGINT', 'DOUBLE'))
+      OR (kind = 'string' AND jt = 'VARCHAR') OR (kind = 'boolean' AND jt = 'BOOLEAN')
+      OR (kind = 'object' AND jt = 'OBJECT') OR (kind = 'array' AND jt = 'ARRAY'))) AS bad
+  FROM t GROUP BY file_key, path
+), paths AS (
+  SELECT unnest(['attribution', 'attribution.name', 'attribution.url', 'averagingPeriod',
+    'averagingPeriod.unit', 'averagingPeriod.value', 'city', 'coordinates',
+    'coordinates.latitude', 'coordinates.longitude', 'country', 'date', 'date.local',
+    'date.utc', 'location', 'mobile', 'parameter', 'sourceName', 'sourceType', 'unit',
+    'value']) AS path
+), files AS (
+  SELECT file_key, count(*) FILTER (WHERE is_object) AS json_lines,
+         count(*) FILTER (WHERE NOT is_object AND NOT is_blank) AS bad_lines
+  FROM l GROUP BY file_key
+), failing AS (
+  SELECT f.file_key, p.path FROM files f CROSS JOIN paths p
+  LEFT JOIN (SELECT file_key, path, bool_or(has) AS has, bool_or(bad) AS bad
+             FROM judged GROUP BY ALL) j ON j.file_key = f.file_key AND j.path = p.path
+  WHERE j.has IS NULL OR NOT j.has OR j.bad
+), verdicts AS (
+  SELECT f.file_key,
+    coalesce(list_sort(list(x.path) FILTER (WHERE x.path IS NOT NULL)), []::VARCHAR[]) AS problems,
+    f.json_lines, f.bad_lines
+  FROM files f LEFT JOIN failing x ON x.file_key = f.file_key
+  GROUP BY f.file_key, f.json_lines, f.bad_lines
+)
+"""
+
+VALIDATE_LANDING_FILES_SQL = f"""
+WITH {_LINE_TYPES}
+SELECT file_key, len(problems) = 0 AS accepted, problems, json_lines, bad_lines FROM verdicts
+"""
+
+QUARANTINE_REJECTED_FILES_SQL = f"""
+WITH {_LINE_TYPES}
+SELECT r.file_key, r.line_no, r.line, v.problems
+FROM reading_lines r JOIN verdicts v ON r.file_key = v.file_key
+WHERE len(v.problems) > 0
+"""
+
+NOTIFICATION_OBJECT_KEYS_SQL = """
+WITH m AS (
+  SELECT DISTINCT message_id, body FROM notifications
+), msg AS (
+  SELECT message_id, json_extract_string(body, '$.Message') AS message
+  FROM m WHERE json_valid(body)
+), r AS (
+  SELECT message_id, message,
+    unnest(range(CAST(json_array_length(message, '$.Records') AS BIGINT))) AS pos
+  FROM msg WHERE json_valid(message) AND json_type(message, '$.Records') = 'ARRAY'
+)
+SELECT message_id, CAST(pos AS INTEGER) AS pos,
+  json_extract_string(message, '$.Records[' || pos || '].s3.object.key') AS key
+FROM r
+WHERE json_extract_string(message, '$.Records[' || pos || '].s3.object.key') IS NOT NULL
+"""

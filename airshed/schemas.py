@@ -107,3 +107,10 @@ NOTIFICATION_SCHEMA = T.StructType([
     T.StructField("sent_at", T.TimestampType()),
     T.StructField("body", T.StringType()),
 ])
+
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("file_key", T.StringType()),
+    T.StructField("line_no", T.IntegerType()),
+    T.StructField("line", T.StringType()),
+    T.StructField("problems", T.ArrayType(T.StringType())),
+])

@@ -155,7 +155,7 @@ def rejected_lines(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
     return lines.join(bad, "file_key").select("file_key", "line_no", "line", "problems")
 
 
-def notification_keys(notifications: DataFrame) -> DataFrame:
+def notification_keys(notifications: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Object keys named by file-arrival messages: (message_id, pos, key).
 
     The body is JSON whose ``Message`` field is a JSON string holding
@@ -167,8 +167,9 @@ def notification_keys(notifications: DataFrame) -> DataFrame:
     message = F.try_parse_json(F.try_variant_get(body, "$.Message", "string"))
     records = F.try_variant_get(message, "$.Records", "array<variant>")
     exploded = (notifications.dropDuplicates(["message_id"])
-                .select("message_id", F.posexplode(records).alias("pos", "_rec")))
+                .select("message_id", *carry, F.posexplode(records).alias("pos", "_rec")))
     return (exploded
             .select("message_id", F.col("pos").cast("int").alias("pos"),
-                    F.try_variant_get(F.col("_rec"), "$.s3.object.key", "string").alias("key"))
+                    F.try_variant_get(F.col("_rec"), "$.s3.object.key", "string").alias("key"),
+                    *carry)
             .where(F.col("key").isNotNull()))

@@ -13,7 +13,8 @@ grid equi-join:
    the point's ranks 1..k are final, ties included.
 4. Points not settled that way retry with larger cells, and whatever is
    still open is ranked against all targets (a broadcast nested-loop join
-   over the bounded target side).
+   over the bounded target side). Each level is checkpointed to the shared
+   folder, which keeps plans short and recovery local.
 
 The result is identical to ranking the full product; only the amount of work
 changes.
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.geo import manhattan_distance
 from airshed.operators.joins import BROADCAST_ROWS, has_at_most
+from airshed.session import shared_dir
 
 # Cell sizes in degrees tried in turn before the exhaustive fallback.
 CELL_SIZES = (0.25, 1.0, 4.0, 16.0)
@@ -80,8 +82,13 @@ def nearest_targets(points: DataFrame, targets: DataFrame, *,
 
     out_cols = [plat, plng, *target_keys, "distance", "rank"]
     dist = manhattan_distance(F.col(plat), F.col(plng), F.col("_tlat"), F.col("_tlng"))
+    # Each level's settled and open points are checkpointed to the shared
+    # folder: later levels then plan over short lineages instead of
+    # re-deriving every earlier level, and a lost executor recomputes one
+    # level at most.
+    shared_dir(points.sparkSession)
     settled: list[DataFrame] = []
-    remaining = pts
+    remaining = pts.checkpoint()
     for c in cell_sizes:
         cells = (tgt.withColumn("_ci", F.floor(F.col("_tlat") / c))
                  .withColumn("_cj", F.floor(F.col("_tlng") / c)))
@@ -96,10 +103,12 @@ def nearest_targets(points: DataFrame, targets: DataFrame, *,
         done = (ranked
                 .withColumn("_levels", F.max("rank").over(w))
                 .withColumn("_far", F.max("distance").over(w))
-                .where((F.col("_levels") == k) & (F.col("_far") < c * (1 - _MARGIN))))
-        settled.append(done.select(*out_cols))
+                .where((F.col("_levels") == k) & (F.col("_far") < c * (1 - _MARGIN)))
+                .select(*out_cols)
+                .checkpoint())
+        settled.append(done)
         remaining = remaining.join(done.select(plat, plng).distinct(), [plat, plng],
-                                   "left_anti")
+                                   "left_anti").checkpoint()
     rest = remaining.crossJoin(maybe_broadcast(tgt)).withColumn("distance", dist)
     settled.append(_rank_candidates(rest, [plat, plng], k).select(*out_cols))
     result = settled[0]

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,7 +23,7 @@ from airshed.schemas import FACT_COLUMNS, FACT_SCHEMA, STATION_INDEX_SCHEMA
 FACT_PARTITIONS = ("year", "parameter", "load_id")
 MART_PARTITIONS = ("load_id",)
 
-_PARTITIONED_FACT_SCHEMA = T.StructType(
+FACTS_TABLE_SCHEMA = T.StructType(
     [f for f in FACT_SCHEMA.fields if f.name != "parameter"]
     + [T.StructField("year", T.IntegerType()),
        T.StructField("parameter", T.StringType()),
@@ -44,18 +44,18 @@ def _overwrite_own_partitions(df: DataFrame, path: str, partition_by: Sequence[s
      .partitionBy(*partition_by).parquet(path))
 
 
-def write_facts(facts: DataFrame, path: str, load_id: str) -> None:
+def write_facts(facts: DataFrame, path: str, load_id: str | Column) -> None:
     """Write one load of facts, replacing any earlier attempt of the same load.
 
     Rows are range-partitioned on (year, parameter, zip, time) so each task
     writes few partition folders and a hot ZIP still spreads over several
     tasks by time; each file is sorted by zip and time.
     """
-    create_table_if_absent(facts.sparkSession, path, _PARTITIONED_FACT_SCHEMA,
+    create_table_if_absent(facts.sparkSession, path, FACTS_TABLE_SCHEMA,
                            FACT_PARTITIONS)
-    out = (facts.select(*FACT_COLUMNS)
+    load = F.lit(load_id) if isinstance(load_id, str) else load_id
+    out = (facts.select(*FACT_COLUMNS, load.alias("load_id"))
            .withColumn("year", utc_year("time"))
-           .withColumn("load_id", F.lit(load_id))
            .repartitionByRange("year", "parameter", "zip", "time")
            .sortWithinPartitions("year", "parameter", "zip", "time"))
     _overwrite_own_partitions(out, path, FACT_PARTITIONS)
@@ -63,11 +63,11 @@ def write_facts(facts: DataFrame, path: str, load_id: str) -> None:
 
 def read_facts(spark: SparkSession, path: str) -> DataFrame:
     """The fact table with its partition columns (year, parameter, load_id)."""
-    return spark.read.schema(_PARTITIONED_FACT_SCHEMA).parquet(path)
+    return spark.read.schema(FACTS_TABLE_SCHEMA).parquet(path)
 
 
-def write_mart(spark: SparkSession, facts_path: str, mart_path: str, load_id: str,
-               zip_code: int) -> None:
+def write_mart(spark: SparkSession, facts_path: str, mart_path: str,
+               load_id: str | Sequence[str], zip_code: int) -> None:
     """Materialise one load's rows of ``zip_code`` from the written facts.
 
     Reading the facts table back (pruned to the load, filtered on zip)
@@ -75,7 +75,8 @@ def write_mart(spark: SparkSession, facts_path: str, mart_path: str, load_id: st
     """
     create_table_if_absent(spark, mart_path, _MART_SCHEMA, MART_PARTITIONS)
     rows = (read_facts(spark, facts_path)
-            .where((F.col("load_id") == F.lit(load_id)) & (F.col("zip") == F.lit(zip_code)))
+            .where(F.col("load_id").isin(*([load_id] if isinstance(load_id, str) else load_id))
+                   & (F.col("zip") == F.lit(zip_code)))
             .select(*FACT_COLUMNS, "load_id")
             .sortWithinPartitions("time"))
     _overwrite_own_partitions(rows, mart_path, MART_PARTITIONS)

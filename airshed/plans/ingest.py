@@ -16,8 +16,8 @@ from airshed.schemas import FACT_COLUMNS, FACT_SCHEMA, STATION_INDEX_SCHEMA
 from airshed.session import ensure_utc, run_dir
 from airshed.sources.ndjson import read_ndjson
 from airshed.sources.warehouse import (
-    create_table_if_absent, read_facts, read_mart, read_station_index,
-    write_facts, write_mart,
+    create_table_if_absent, read_facts, read_facts_by_year, read_mart, read_station_index,
+    write_facts, write_facts_by_year, write_mart,
 )
 
 
@@ -177,3 +177,15 @@ def zip_mart_refresh(spark: SparkSession, tables_dir: str, *, zip_code: int = ZI
 def mart_table(spark: SparkSession, warehouse: str) -> DataFrame:
     """The mart of a warehouse folder, seven fact columns plus load_id."""
     return read_mart(spark, f"{warehouse}/mart")
+
+
+def partition_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the national fact table partitioned by year and pollutant; read back.
+
+    Lookups filtering on year prune partition folders; the zip and time
+    order inside files lets row-group statistics skip the rest.
+    """
+    (facts,) = tables(spark, tables_dir, "aq_facts")
+    path = f"{run_dir(spark, 'facts_by_year')}/facts"
+    write_facts_by_year(facts, path)
+    return read_facts_by_year(spark, path).select(*FACT_COLUMNS, "year")

@@ -668,3 +668,5 @@ SELECT message_id, CAST(pos AS INTEGER) AS pos,
 FROM r
 WHERE json_extract_string(message, '$.Records[' || pos || '].s3.object.key') IS NOT NULL
 """
+
+PARTITION_FACTS_SQL = f"WITH {FACTS_CTE} SELECT *, CAST(year(time) AS INTEGER) AS year FROM af"

@@ -94,3 +94,26 @@ def write_station_index(rows: DataFrame, path: str) -> None:
 
 def read_station_index(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STATION_INDEX_SCHEMA).parquet(path)
+
+
+FACTS_BY_YEAR_SCHEMA = T.StructType(
+    [f for f in FACT_SCHEMA.fields if f.name != "parameter"]
+    + [T.StructField("year", T.IntegerType()), T.StructField("parameter", T.StringType())])
+
+
+def write_facts_by_year(facts: DataFrame, path: str) -> None:
+    """Rewrite facts partitioned by (year, parameter), files sorted by zip and time.
+
+    Every row is written once per occurrence; a null time lands in the
+    null-year partition. Range partitioning on (year, parameter, zip, time)
+    keeps a busy ZIP spread over several files while each file covers a
+    narrow ZIP range, so Parquet statistics skip row groups on ZIP lookups.
+    """
+    (facts.select(*FACT_COLUMNS).withColumn("year", utc_year("time"))
+     .repartitionByRange("year", "parameter", "zip", "time")
+     .sortWithinPartitions("year", "parameter", "zip", "time")
+     .write.mode("errorifexists").partitionBy("year", "parameter").parquet(path))
+
+
+def read_facts_by_year(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(FACTS_BY_YEAR_SCHEMA).parquet(path)

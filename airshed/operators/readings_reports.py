@@ -94,15 +94,14 @@ def approx_distinct_stations(readings: DataFrame, *, rsd: float = 0.01) -> DataF
 def frequent_locations(raw: DataFrame, *, support: float = 0.0075) -> DataFrame:
     """Locations carrying more than ``support`` of the rows that name a location.
 
-    Counting per location combines map-side, so the shuffle carries one row
-    per location and task; the counts are exact.
+    The total is one scalar (a count); counting per location combines
+    map-side, so the shuffle carries one row per location and task. The
+    counts are exact, which meets any approximate-count bound.
     """
-    counts = (raw.where(F.col("location").isNotNull())
-              .groupBy("location").agg(F.count(F.lit(1)).alias("readings")))
-    total = counts.agg(F.sum("readings").alias("_total"))
-    return (counts.crossJoin(F.broadcast(total))
-            .where(F.col("readings") > support * F.col("_total"))
-            .select("location", "readings"))
+    named = raw.where(F.col("location").isNotNull())
+    total = named.count()
+    return (named.groupBy("location").agg(F.count(F.lit(1)).alias("readings"))
+            .where(F.col("readings") > F.lit(support * total)))
 
 
 def mobile_sensor_summary(readings: DataFrame) -> DataFrame:

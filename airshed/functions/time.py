@@ -63,3 +63,17 @@ def local_wall_clock(local_text: Column | str) -> Column:
     text = _col(local_text)
     return F.when(event_time(text).isNotNull(),
                   F.substring(text, 1, 19).try_cast("timestamp_ntz"))
+
+
+def in_utc_years(ts: Column | str, first: int, last: int | None = None) -> Column:
+    """True when an instant falls in UTC calendar years ``first``..``last``.
+
+    Written as a time range rather than ``year(ts) = y`` so the predicate
+    reaches the Parquet scan and row-group statistics can skip data.
+    """
+    import datetime as dt
+    last = first if last is None else last
+    lo = dt.datetime(first, 1, 1, tzinfo=dt.timezone.utc)
+    hi = dt.datetime(last + 1, 1, 1, tzinfo=dt.timezone.utc)
+    c = _col(ts)
+    return (c >= F.lit(lo)) & (c < F.lit(hi))

@@ -10,17 +10,22 @@ from airshed.schemas import FACT_COLUMNS
 
 
 def tag_with_zip(readings: DataFrame, index: DataFrame, *,
-                 broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+                 broadcast_rows: int = BROADCAST_ROWS,
+                 broadcast: bool | None = None) -> DataFrame:
     """Inner join on exact (latitude, longitude): one row per reading and ZIP.
 
     Readings of unindexed stations (or with null coordinates) drop; a
     station indexed to k tied ZIPs yields k rows. The index is broadcast when
     its size is proven small; otherwise a shuffle join is planned, whose
-    skewed station keys adaptive execution splits.
+    skewed station keys adaptive execution splits. ``broadcast`` forces the
+    choice when the caller already knows the index size.
     """
     idx = index.select("latitude", "longitude", "zip")
-    return readings.join(broadcast_if_small(idx, broadcast_rows),
-                         ["latitude", "longitude"], "inner")
+    if broadcast is None:
+        idx = broadcast_if_small(idx, broadcast_rows)
+    elif broadcast:
+        idx = F.broadcast(idx)
+    return readings.join(idx, ["latitude", "longitude"], "inner")
 
 
 def to_facts(tagged: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from airshed.config import (
     BASELINE_YEAR, LOCKDOWN_WEEKS, PARAMETER, RANGE_END, RANGE_START, ZIP_CODE,
 )
-from airshed.functions.time import utc_year
+from airshed.functions.time import in_utc_years
 from airshed.operators.baseline import (
     attach_weekly_baseline, readings_vs_baseline, weekly_baseline, window_change,
     year_over_year_weekly as _yoy,
@@ -67,7 +67,7 @@ def national_vs_baseline(spark: SparkSession, tables_dir: str, *, year: int = 20
     """Every reading of ``year`` beside its ZIP and pollutant's weekly baseline."""
     (facts,) = tables(spark, tables_dir, "aq_facts")
     base = weekly_baseline(facts, baseline_year=baseline_year)
-    series = facts.where(F.col("time").isNotNull() & (utc_year("time") == year))
+    series = facts.where(in_utc_years("time", year))
     return (attach_weekly_baseline(series, base)
             .select("time", "zip", "parameter", "value", "weekly_avg",
                     (F.col("value") - F.col("weekly_avg")).alias("delta")))

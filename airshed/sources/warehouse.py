@@ -44,21 +44,26 @@ def _overwrite_own_partitions(df: DataFrame, path: str, partition_by: Sequence[s
      .partitionBy(*partition_by).parquet(path))
 
 
-def write_facts(facts: DataFrame, path: str, load_id: str | Column) -> None:
+def write_facts(facts: DataFrame, path: str, load_id: str | Column, *,
+                clustering: str = "range") -> None:
     """Write one load of facts, replacing any earlier attempt of the same load.
 
-    Rows are range-partitioned on (year, parameter, zip, time) so each task
-    writes few partition folders and a hot ZIP still spreads over several
-    tasks by time; each file is sorted by zip and time.
+    With ``clustering="range"`` (bulk loads) rows are range-partitioned on
+    (year, parameter, zip, time), so each task writes few partition folders
+    and a hot ZIP still spreads over several tasks by time. ``"hash"``
+    (small micro-batches) skips the sampling pass and hashes on (year,
+    parameter). Each file is sorted by zip and time.
     """
-    create_table_if_absent(facts.sparkSession, path, FACTS_TABLE_SCHEMA,
-                           FACT_PARTITIONS)
+    create_table_if_absent(facts.sparkSession, path, FACTS_TABLE_SCHEMA, FACT_PARTITIONS)
     load = F.lit(load_id) if isinstance(load_id, str) else load_id
     out = (facts.select(*FACT_COLUMNS, load.alias("load_id"))
-           .withColumn("year", utc_year("time"))
-           .repartitionByRange("year", "parameter", "zip", "time")
-           .sortWithinPartitions("year", "parameter", "zip", "time"))
-    _overwrite_own_partitions(out, path, FACT_PARTITIONS)
+           .withColumn("year", utc_year("time")))
+    if clustering == "range":
+        out = out.repartitionByRange("year", "parameter", "zip", "time")
+    else:
+        out = out.repartition("year", "parameter")
+    _overwrite_own_partitions(out.sortWithinPartitions("year", "parameter", "zip", "time"),
+                              path, FACT_PARTITIONS)
 
 
 def read_facts(spark: SparkSession, path: str) -> DataFrame:
@@ -82,6 +87,13 @@ def write_mart(spark: SparkSession, facts_path: str, mart_path: str,
     _overwrite_own_partitions(rows, mart_path, MART_PARTITIONS)
 
 
+def write_mart_rows(rows: DataFrame, mart_path: str) -> None:
+    """Write mart rows (fact columns plus load_id), replacing their loads' rows."""
+    create_table_if_absent(rows.sparkSession, mart_path, _MART_SCHEMA, MART_PARTITIONS)
+    _overwrite_own_partitions(rows.select(*FACT_COLUMNS, "load_id").sortWithinPartitions("time"),
+                              mart_path, MART_PARTITIONS)
+
+
 def read_mart(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_MART_SCHEMA).parquet(path)
 

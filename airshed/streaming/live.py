@@ -23,21 +23,29 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from airshed.config import COUNTRY, ZIP_CODE
 from airshed.functions.time import utc_date
 from airshed.operators import landing
 from airshed.operators.enrich import tag_with_zip
+from airshed.operators.joins import BROADCAST_ROWS, has_at_most
 from airshed.operators.normalize import normalize_readings, us_readings
 from airshed.operators.station_index import active_stations, station_index
 from airshed.schemas import FACT_COLUMNS, QUARANTINE_SCHEMA
 from airshed.session import ensure_utc
 from airshed.sources.warehouse import (
-    create_table_if_absent, read_station_index, write_facts, write_mart,
+    create_table_if_absent, read_station_index, write_facts, write_mart_rows,
 )
 
 LOAD_PREFIX = "live/"
 
+VERDICT_SCHEMA = T.StructType([
+    T.StructField("file_key", T.StringType()), T.StructField("accepted", T.BooleanType()),
+    T.StructField("problems", T.ArrayType(T.StringType())),
+    T.StructField("json_lines", T.LongType()), T.StructField("bad_lines", T.LongType()),
+])
+
 
 def file_key_of(path: F.Column, segments: int = 2) -> F.Column:
     """The last ``segments`` path components: the object key of a landed file."""
@@ -76,6 +84,7 @@ class LandedBatchLoader:
         self.zip_code = zip_code
         self.centroids = centroids
         self.on_facts_written = on_facts_written
+        self._small_index: bool | None = None
 
     @property
     def facts_path(self) -> str:
@@ -102,35 +111,49 @@ class LandedBatchLoader:
         return normalize_readings(raw, carry=["file_key"])
 
     def load(self, files: DataFrame, batch_id: int) -> None:
-        """Judge, quarantine and load the files of one micro-batch."""
+        """Judge, quarantine and load the files of one micro-batch.
+
+        The verdicts (one small row per file of the batch) are collected
+        once; the quarantine write runs only when a file is rejected.
+        """
         ensure_utc(self.spark)
         lines = file_lines(files).persist()
         try:
-            verdicts = landing.file_verdicts(lines).persist()
-            self.quarantine(lines, verdicts)
-            accepted = [r.file_key for r in
-                        verdicts.where("accepted").select("file_key").collect()]
+            rows = landing.file_verdicts(lines).collect()
+            verdicts = self.spark.createDataFrame(rows, VERDICT_SCHEMA)
+            if any(not r.accepted for r in rows):
+                self.quarantine(lines, verdicts)
+            accepted = [r.file_key for r in rows if r.accepted]
             if accepted:
                 self._load_accepted(lines, verdicts, accepted, batch_id)
-            verdicts.unpersist()
         finally:
             lines.unpersist()
 
+    def _index_is_small(self, index: DataFrame) -> bool:
+        if self._small_index is None or self.centroids is not None:
+            self._small_index = has_at_most(index, BROADCAST_ROWS)
+        return self._small_index
+
     def _load_accepted(self, lines: DataFrame, verdicts: DataFrame, accepted: list[str],
                        batch_id: int) -> None:
         flat = us_readings(self.readings(lines, verdicts), self.country)
         if self.centroids is not None:
             self._refresh_index(flat)
         index = read_station_index(self.spark, self.index_path)
-        facts = (tag_with_zip(flat, index)
+        facts = (tag_with_zip(flat, index, broadcast=self._index_is_small(index))
                  .withColumn("zip", F.col("zip").cast("int"))
                  .select(*FACT_COLUMNS,
-                         F.concat(F.lit(LOAD_PREFIX), F.col("file_key")).alias("_load")))
-        write_facts(facts, self.facts_path, F.col("_load"))
-        if self.on_facts_written is not None:
-            self.on_facts_written(batch_id)
-        write_mart(self.spark, self.facts_path, self.mart_path,
-                   [LOAD_PREFIX + k for k in accepted], self.zip_code)
+                         F.concat(F.lit(LOAD_PREFIX), F.col("file_key")).alias("load_id"))
+                 .persist())
+        try:
+            write_facts(facts, self.facts_path, F.col("load_id"), clustering="hash")
+            if self.on_facts_written is not None:
+                self.on_facts_written(batch_id)
+            # The mart comes from the batch's own facts: no re-listing of the
+            # growing facts table per file.
+            write_mart_rows(facts.where(F.col("zip") == F.lit(self.zip_code)), self.mart_path)
+        finally:
+            facts.unpersist()
 
     def _refresh_index(self, flat: DataFrame) -> None:
         from airshed.plans.ingest import refresh_station_index_table

@@ -40,7 +40,7 @@ def filled_value(value: Column | str = "value",
 
 def normalize_readings(raw: DataFrame, *, fill_value: float | None = FILL_VALUE,
                        carry: Sequence[str | Column] = (),
-                       check_schema: bool = True) -> DataFrame:
+                       check_schema: bool = True, drop_empty: bool = True) -> DataFrame:
     """Turn nested readings into the 16 flat reading columns.
 
     Steps: check the feed schema (rejecting the whole input on mismatch),
@@ -51,11 +51,17 @@ def normalize_readings(raw: DataFrame, *, fill_value: float | None = FILL_VALUE,
 
     ``carry`` adds further columns (names or expressions over the nested
     input) after the 16, for jobs that need, say, the file key.
+
+    ``drop_empty=False`` skips the all-null check for callers that keep only
+    rows with a non-null field anyway (a country match, a coordinate): the
+    check reads every feed column, so skipping it lets the scan prune to
+    the columns the caller uses.
     """
     if check_schema:
         check_feed_schema(raw)
     time = event_time(F.col("date.local"))
-    flat = drop_empty_rows(raw).select(
+    rows = drop_empty_rows(raw) if drop_empty else raw
+    flat = rows.select(
         "city", "country", "location", "mobile", "parameter", "sourceName",
         "sourceType", "unit",
         filled_value("value", fill_value).cast("double").alias("value"),

@@ -31,7 +31,12 @@ def index_from(readings_df: DataFrame, centroids: DataFrame, *,
 
 
 def us_readings_with_index(spark: SparkSession, tables_dir: str, **kwargs):
-    """(flat readings, US readings, station index) of a tables folder."""
-    flat = readings(spark, tables_dir, **kwargs)
-    (centroids,) = tables(spark, tables_dir, "zip_centroids")
-    return flat, us_readings(flat), index_from(flat, centroids)
+    """(flat readings, US readings, station index) of a tables folder.
+
+    The US readings and the index skip the all-null row check, which a
+    country match makes redundant, so their scans read fewer columns.
+    """
+    (raw, centroids) = tables(spark, tables_dir, "raw_readings", "zip_centroids")
+    flat = normalize_readings(raw, **kwargs)
+    lean = normalize_readings(raw, drop_empty=False, **kwargs)
+    return flat, us_readings(lean), index_from(lean, centroids)

@@ -16,8 +16,7 @@ from airshed.operators.baseline import (
     year_over_year_weekly as _yoy,
 )
 from airshed.plans.common import tables
-from airshed.plans.ingest import backfill, index_stations, mart_table
-from airshed.operators.normalize import normalize_readings
+from airshed.plans.ingest import backfill, index_stations, mart_table, station_readings
 from airshed.session import run_dir
 
 
@@ -48,7 +47,7 @@ def mart_vs_baseline(spark: SparkSession, tables_dir: str, *, zip_code: int = ZI
     """
     (raw, centroids) = tables(spark, tables_dir, "raw_readings", "zip_centroids")
     base = run_dir(spark, "mart_dashboard")
-    index = index_stations(spark, normalize_readings(raw), centroids, f"{base}/index")
+    index = index_stations(spark, station_readings(raw), centroids, f"{base}/index")
     backfill(spark, raw, index, base, "backfill", zip_code=zip_code)
     mart = mart_table(spark, base)
     return readings_vs_baseline(mart, zip_code=None, parameter=parameter, start=start,

@@ -11,7 +11,7 @@ from airshed.config import ACTIVE_AFTER, COUNTRY, FILL_VALUE, ZIP_CODE
 from airshed.operators.enrich import tag_with_zip, to_facts
 from airshed.operators.normalize import normalize_readings, us_readings
 from airshed.operators.station_index import active_stations, new_index_rows, station_index
-from airshed.plans.common import readings, tables
+from airshed.plans.common import tables
 from airshed.schemas import FACT_COLUMNS, FACT_SCHEMA, STATION_INDEX_SCHEMA
 from airshed.session import ensure_utc, run_dir
 from airshed.sources.ndjson import read_ndjson
@@ -23,6 +23,15 @@ from airshed.sources.warehouse import (
 
 # --- station index ---------------------------------------------------------
 
+def station_readings(raw: DataFrame) -> DataFrame:
+    """Flat readings for station extraction.
+
+    A station needs both coordinates, so no all-null row can become one;
+    skipping that check lets the scan read only the columns used here.
+    """
+    return normalize_readings(raw, drop_empty=False)
+
+
 def refresh_station_index_table(spark: SparkSession, index_path: str,
                                 candidate: DataFrame) -> None:
     """Append to the stored index the rows of stations it does not hold yet.
@@ -55,9 +64,9 @@ def build_station_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     the activity cutoff; all tied ZIPs are kept. The index is written to a
     new table and read back.
     """
-    flat = readings(spark, tables_dir)
-    (centroids,) = tables(spark, tables_dir, "zip_centroids")
-    return index_stations(spark, flat, centroids, f"{run_dir(spark, 'station_index')}/index")
+    (raw, centroids) = tables(spark, tables_dir, "raw_readings", "zip_centroids")
+    return index_stations(spark, station_readings(raw), centroids,
+                          f"{run_dir(spark, 'station_index')}/index")
 
 
 def refresh_station_index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,8 +77,8 @@ def refresh_station_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     are added, so earlier rows are never rewritten. Returns the final index
     with a ``since_refresh`` flag on the added rows.
     """
-    flat = readings(spark, tables_dir)
-    (centroids,) = tables(spark, tables_dir, "zip_centroids")
+    (raw, centroids) = tables(spark, tables_dir, "raw_readings", "zip_centroids")
+    flat = station_readings(raw)
     base = run_dir(spark, "station_index")
     path = f"{base}/index"
     early_cut = dt.datetime(2020, 9, 1, tzinfo=dt.timezone.utc)
@@ -101,7 +110,8 @@ def load_facts(spark: SparkSession, raw: DataFrame, index: DataFrame, warehouse:
     :class:`~airshed.operators.schema_check.SchemaMismatchError` is raised and
     nothing is written.
     """
-    flat = normalize_readings(raw, fill_value=fill_value)
+    # Facts keep one country only, so no all-null row can reach them.
+    flat = normalize_readings(raw, fill_value=fill_value, drop_empty=False)
     write_facts(facts_of(flat, index, country=country), f"{warehouse}/facts", load_id)
 
 
@@ -144,7 +154,7 @@ def backfill_facts(spark: SparkSession, tables_dir: str, *, load_id: str = "back
     """
     (raw, centroids) = tables(spark, tables_dir, "raw_readings", "zip_centroids")
     base = run_dir(spark, "backfill")
-    index = index_stations(spark, normalize_readings(raw), centroids, f"{base}/index")
+    index = index_stations(spark, station_readings(raw), centroids, f"{base}/index")
     backfill(spark, raw, index, base, load_id)
     return read_facts(spark, f"{base}/facts").select(*FACT_COLUMNS)
 
@@ -158,7 +168,7 @@ def replay_load_idempotent(spark: SparkSession, tables_dir: str, *, load_id: str
     """
     (raw, centroids) = tables(spark, tables_dir, "raw_readings", "zip_centroids")
     base = run_dir(spark, "replay")
-    index = index_stations(spark, normalize_readings(raw), centroids, f"{base}/index")
+    index = index_stations(spark, station_readings(raw), centroids, f"{base}/index")
     load_facts(spark, raw, index, base, load_id)
     backfill(spark, raw, index, base, load_id)
     backfill(spark, raw, index, base, load_id)

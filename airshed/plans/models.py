@@ -26,5 +26,5 @@ def lockdown_effect_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def station_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stations clustered by the shape of their average weekly profile, per pollutant."""
-    profiles = models.weekly_profiles(readings(spark, tables_dir))
+    profiles = models.weekly_profiles(readings(spark, tables_dir, drop_empty=False))
     return models.profile_clusters(profiles, list(POLLUTANTS))

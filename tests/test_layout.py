@@ -10,6 +10,7 @@ from tests.oracle import assert_same_rows, duck
 
 
 def _plan(df) -> str:
+    df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "100000")
     return df._jdf.queryExecution().executedPlan().toString()
 
 

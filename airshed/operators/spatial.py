@@ -22,17 +22,22 @@ changes.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.geo import manhattan_distance
-from airshed.operators.joins import BROADCAST_ROWS, has_at_most
+from airshed.operators.joins import BROADCAST_ROWS
 from airshed.session import shared_dir
 
-# Cell sizes in degrees tried in turn before the exhaustive fallback.
-CELL_SIZES = (0.25, 1.0, 4.0, 16.0)
+# Smallest first cell, in degrees, and the growth factor between levels.
+MIN_CELL = 1e-4
+CELL_GROWTH = 4.0
+# Targets expected in a first-level cell: the 3x3 block then holds about
+# nine candidates, enough to settle most points at the first level.
+TARGETS_PER_CELL = 2.0
 # Relative safety margin on the cell bound against rounding in floor(x / c).
 _MARGIN = 1e-9
 
@@ -42,6 +47,26 @@ def valid_point(lat: Column, lng: Column) -> Column:
     return lat.isNotNull() & lng.isNotNull() & ~F.isnan(lat) & ~F.isnan(lng)
 
 
+def adaptive_cell_sizes(stats) -> list[float]:
+    """A ladder of cell sizes from the targets' count and bounding box.
+
+    The first cell holds about ``TARGETS_PER_CELL`` targets on average;
+    each next level is ``CELL_GROWTH`` times larger, up to the extent of the
+    targets, beyond which the exhaustive step takes the (rare) rest.
+    """
+    n = stats["n"] or 0
+    if n == 0:
+        return []
+    height = max(stats["lat1"] - stats["lat0"], MIN_CELL)
+    width = max(stats["lng1"] - stats["lng0"], MIN_CELL)
+    first = max(MIN_CELL, math.sqrt(height * width * TARGETS_PER_CELL / n))
+    extent = max(height, width)
+    sizes = [first]
+    while sizes[-1] < extent:
+        sizes.append(sizes[-1] * CELL_GROWTH)
+    return sizes
+
+
 def _offsets() -> Column:
     return F.array(*[F.struct(F.lit(i).alias("di"), F.lit(j).alias("dj"))
                      for i in (-1, 0, 1) for j in (-1, 0, 1)])
@@ -59,7 +84,7 @@ def nearest_targets(points: DataFrame, targets: DataFrame, *,
                     target_cols: Sequence[str] = ("lat", "lng"),
                     target_keys: Sequence[str] = ("zip",),
                     k: int = 1,
-                    cell_sizes: Sequence[float] = CELL_SIZES,
+                    cell_sizes: Sequence[float] | None = None,
                     broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """For each point, the targets in its ``k`` smallest distinct distances.
 
@@ -68,6 +93,9 @@ def nearest_targets(points: DataFrame, targets: DataFrame, *,
     with a null or NaN coordinate are ignored on both sides. The output has
     the point columns, the target keys, ``distance`` and ``rank`` (dense,
     1..k, equal distances share a rank).
+
+    ``cell_sizes`` defaults to a ladder derived from the targets' density
+    (see :func:`adaptive_cell_sizes`); any ladder gives the same result.
     """
     plat, plng = point_cols
     tlat, tlng = target_cols
@@ -75,7 +103,12 @@ def nearest_targets(points: DataFrame, targets: DataFrame, *,
     tgt = (targets.select(*target_keys, F.col(tlat).alias("_tlat"),
                           F.col(tlng).alias("_tlng"))
            .where(valid_point(F.col("_tlat"), F.col("_tlng"))))
-    small = has_at_most(tgt, broadcast_rows)
+    stats = tgt.agg(F.count(F.lit(1)).alias("n"),
+                    F.min("_tlat").alias("lat0"), F.max("_tlat").alias("lat1"),
+                    F.min("_tlng").alias("lng0"), F.max("_tlng").alias("lng1")).first()
+    small = stats["n"] <= broadcast_rows
+    if cell_sizes is None:
+        cell_sizes = adaptive_cell_sizes(stats)
 
     def maybe_broadcast(df: DataFrame) -> DataFrame:
         return F.broadcast(df) if small else df
@@ -109,6 +142,8 @@ def nearest_targets(points: DataFrame, targets: DataFrame, *,
         settled.append(done)
         remaining = remaining.join(done.select(plat, plng).distinct(), [plat, plng],
                                    "left_anti").checkpoint()
+        if remaining.isEmpty():
+            break
     rest = remaining.crossJoin(maybe_broadcast(tgt)).withColumn("distance", dist)
     settled.append(_rank_candidates(rest, [plat, plng], k).select(*out_cols))
     result = settled[0]

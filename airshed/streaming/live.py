@@ -233,7 +233,15 @@ def stream_late_row_counts(spark: SparkSession, landing_glob: str, checkpoint: s
     ensure_utc(spark)
 
     def counts(files: DataFrame) -> DataFrame:
-        return late_rows_per_file(accepted_readings(files), landing_date(F.col("file_key")))
+        lines = file_lines(files)
+        verdicts = landing.file_verdicts(lines)
+        raw = landing.parse_lines(landing.accepted_lines(lines, verdicts))
+        per_file = late_rows_per_file(normalize_readings(raw, carry=["file_key"]),
+                                      landing_date(F.col("file_key")))
+        accepted = verdicts.where("accepted").select("file_key")
+        # Every accepted file gets a row, also when none of its times parse.
+        return (accepted.join(per_file, "file_key", "left")
+                .fillna(0, subset=["rows", "late_rows"]))
 
     (landed_file_stream(spark, landing_glob).writeStream
      .foreachBatch(PartialAggregateWriter(out_path, counts))

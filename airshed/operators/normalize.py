@@ -40,7 +40,8 @@ def filled_value(value: Column | str = "value",
 
 def normalize_readings(raw: DataFrame, *, fill_value: float | None = FILL_VALUE,
                        carry: Sequence[str | Column] = (),
-                       check_schema: bool = True, drop_empty: bool = True) -> DataFrame:
+                       check_schema: bool = True, drop_empty: bool = True,
+                       impl: str = "native") -> DataFrame:
     """Turn nested readings into the 16 flat reading columns.
 
     Steps: check the feed schema (rejecting the whole input on mismatch),
@@ -56,10 +57,20 @@ def normalize_readings(raw: DataFrame, *, fill_value: float | None = FILL_VALUE,
     rows with a non-null field anyway (a country match, a coordinate): the
     check reads every feed column, so skipping it lets the scan prune to
     the columns the caller uses.
+
+    ``impl="pandas"`` computes the instant, week and day with Arrow-batched
+    pandas UDFs instead of built-in expressions; the result is the same,
+    the native default is faster and stays inside whole-stage codegen.
     """
     if check_schema:
         check_feed_schema(raw)
-    time = event_time(F.col("date.local"))
+    if impl == "pandas":
+        from airshed.functions import vectorized as vec
+        time = vec.event_time_pandas(F.col("date.local"))
+        week, day = vec.iso_week_pandas(time), vec.day_of_year_pandas(time)
+    else:
+        time = event_time(F.col("date.local"))
+        week, day = iso_week(time), day_of_year(time)
     rows = drop_empty_rows(raw) if drop_empty else raw
     flat = rows.select(
         "city", "country", "location", "mobile", "parameter", "sourceName",
@@ -70,8 +81,8 @@ def normalize_readings(raw: DataFrame, *, fill_value: float | None = FILL_VALUE,
         F.col("coordinates.longitude").cast("double").alias("longitude"),
         F.col("averagingPeriod.unit").alias("ap_units"),
         F.col("averagingPeriod.value").cast("double").alias("ap_value"),
-        iso_week(time).alias("week"),
-        day_of_year(time).alias("day"),
+        week.alias("week"),
+        day.alias("day"),
         *carry,
     )
     return flat

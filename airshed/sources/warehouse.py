@@ -39,6 +39,20 @@ def create_table_if_absent(spark: SparkSession, path: str, schema: T.StructType,
      .partitionBy(*partition_by).parquet(path))
 
 
+def register_table(spark: SparkSession, name: str, path: str, schema: T.StructType,
+                   partition_by: Sequence[str] = ()) -> None:
+    """Create the typed table in the catalog if absent (CREATE TABLE IF NOT EXISTS).
+
+    The table is a Parquet table at ``path``, so path-based writers and SQL
+    readers see the same data.
+    """
+    create_table_if_absent(spark, path, schema, partition_by)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    partitions = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet"
+              f"{partitions} LOCATION '{path}'")
+
+
 def _overwrite_own_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))

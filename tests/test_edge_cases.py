@@ -141,3 +141,43 @@ def test_grid_search_equals_exhaustive_ranking(spark, stations, centroids, cell,
     grid = nearest_targets(st_df, ce_df, k=k, cell_sizes=(cell,)).collect()
     full = nearest_targets_exhaustive(st_df, ce_df, k=k).collect()
     assert sorted(grid) == sorted(full)
+
+
+def test_near_miss_coordinates_do_not_join(spark):
+    from airshed.operators.enrich import tag_with_zip
+    flat = normalize_readings(raw(spark, [raw_row(lat=33.5), raw_row(lat=33.5 + 1e-9)]))
+    index = spark.createDataFrame([(33.5, -112.0, 85006)], "latitude double, longitude double, zip bigint")
+    assert [r.latitude for r in tag_with_zip(flat, index).collect()] == [33.5]
+
+
+def test_index_rows_added_between_batches_apply_to_later_files(spark):
+    from airshed.session import run_dir
+    from airshed.sources.warehouse import read_facts, write_station_index
+    from airshed.streaming.live import LandedBatchLoader
+    line = ('{"attribution":[{"name":"a","url":"u"}],"averagingPeriod":{"unit":"hours","value":1},'
+            '"city":"c","coordinates":{"latitude":1.5,"longitude":2.5},"country":"US",'
+            '"date":{"local":"2020-12-01T00:00:00-05:00","utc":"2020-12-01T05:00:00Z"},'
+            '"location":"l","mobile":false,"parameter":"pm10","sourceName":"s",'
+            '"sourceType":"t","unit":"u","value":3}\n')
+    base = run_dir(spark, "test_index_between_batches")
+    index_path = f"{base}/index"
+    write_station_index(spark.createDataFrame([(9.0, 9.0, 1)], "latitude double, longitude double, zip bigint"),
+                        index_path)
+    loader = LandedBatchLoader(spark, index_path=index_path, warehouse=f"{base}/wh")
+    files = "value string, file_key string"
+    loader.load(spark.createDataFrame([(line, "2020-12-01/a.ndjson")], files), 0)
+    write_station_index(spark.createDataFrame([(1.5, 2.5, 85006)], "latitude double, longitude double, zip bigint"),
+                        index_path)
+    loader.load(spark.createDataFrame([(line, "2020-12-02/b.ndjson")], files), 1)
+    got = read_facts(spark, f"{base}/wh/facts").select("load_id", "zip").collect()
+    assert [(r.load_id, r.zip) for r in got] == [("live/2020-12-02/b.ndjson", 85006)]
+
+
+def test_register_table_is_queryable_by_name(spark):
+    from airshed.schemas import FACT_SCHEMA
+    from airshed.session import run_dir
+    from airshed.sources.warehouse import register_table
+    path = f"{run_dir(spark, 'test_register')}/facts"
+    register_table(spark, "facts_registered", path, FACT_SCHEMA)
+    register_table(spark, "facts_registered", path, FACT_SCHEMA)
+    assert spark.table("facts_registered").columns == list(FACT_SCHEMA.fieldNames())

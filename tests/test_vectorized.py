@@ -34,3 +34,11 @@ def test_dense_rank_udf_equals_window(spark):
     df = spark.createDataFrame([(1, 3.0), (1, 1.0), (1, 3.0), (2, 5.0), (1, 2.0)], "k int, v double")
     native_rank = df.withColumn("rank", F.dense_rank().over(Window.partitionBy("k").orderBy("v")))
     assert sorted(native_rank.collect()) == sorted(vec.dense_rank_pandas(df, ["k"], "v").collect())
+
+
+def test_normalize_with_pandas_udfs_equals_native(spark, tables_odd):
+    from airshed.operators.normalize import normalize_readings
+    raw = spark.read.parquet(f"{tables_odd}/raw_readings.parquet")
+    native_rows = normalize_readings(raw).select("time", "week", "day").collect()
+    pandas_rows = normalize_readings(raw, impl="pandas").select("time", "week", "day").collect()
+    assert sorted(native_rows, key=str) == sorted(pandas_rows, key=str)

@@ -89,7 +89,7 @@ def daily_parameter_pivot(facts: DataFrame, pollutants: Sequence[str] = POLLUTAN
             .select("zip", "date", *pollutants))
 
 
-def approx_percentiles(facts: DataFrame, *, accuracy: int = 10_000) -> DataFrame:
+def approx_percentiles(facts: DataFrame, *, accuracy: int = 1_000) -> DataFrame:
     """Approximate p50, p95 and p99 per (zip, parameter, year) with exact counts.
 
     Each percentile is a value of the group whose rank is within

@@ -29,8 +29,7 @@ def trailing_24h_mean(facts: DataFrame, keys: Sequence[str] = ("zip", "parameter
     """
     rows = (facts.where(F.col("time").isNotNull())
             .withColumn("_t", F.unix_micros("time"))
-            .withColumn("_day", F.floor(F.col("_t") / _MICROS_PER_DAY))
-            .withColumn("_rid", F.monotonically_increasing_id()))
+            .withColumn("_day", F.floor(F.col("_t") / _MICROS_PER_DAY)))
     own = rows.withColumn("_own", F.lit(True))
     context = (rows.withColumn("_day", F.col("_day") + 1).withColumn("_own", F.lit(False)))
     w = (Window.partitionBy(*keys, "_day").orderBy("_t")
@@ -39,7 +38,7 @@ def trailing_24h_mean(facts: DataFrame, keys: Sequence[str] = ("zip", "parameter
             .withColumn("mean_24h", F.avg("value").over(w))
             .withColumn("rows_24h", F.count(F.lit(1)).over(w))
             .where(F.col("_own"))
-            .drop("_t", "_day", "_rid", "_own"))
+            .drop("_t", "_day", "_own"))
 
 
 def hourly_means(facts: DataFrame, keys: Sequence[str] = ("zip", "parameter")) -> DataFrame:

@@ -59,25 +59,32 @@ def _overwrite_own_partitions(df: DataFrame, path: str, partition_by: Sequence[s
 
 
 def write_facts(facts: DataFrame, path: str, load_id: str | Column, *,
-                clustering: str = "range") -> None:
+                clustering: str = "hash") -> None:
     """Write one load of facts, replacing any earlier attempt of the same load.
 
-    With ``clustering="range"`` (bulk loads) rows are range-partitioned on
-    (year, parameter, zip, time), so each task writes few partition folders
-    and a hot ZIP still spreads over several tasks by time. ``"hash"``
-    (small micro-batches) skips the sampling pass and hashes on (year,
-    parameter). Each file is sorted by zip and time.
+    ``clustering="hash"`` (the default for loads) distributes rows on
+    (year, parameter, zip, day): a single pass over the input, and a busy
+    ZIP still spreads over its days. ``"range"`` range-partitions on
+    (year, parameter, zip, time) for the tightest ZIP ranges per file, at
+    the price of a sampling pass that re-runs the input plan; use it when
+    the input is itself a stored table. Each file is sorted by zip and time.
     """
     create_table_if_absent(facts.sparkSession, path, FACTS_TABLE_SCHEMA, FACT_PARTITIONS)
     load = F.lit(load_id) if isinstance(load_id, str) else load_id
     out = (facts.select(*FACT_COLUMNS, load.alias("load_id"))
            .withColumn("year", utc_year("time")))
+    out = _cluster(out, clustering)
+    _overwrite_own_partitions(out, path, FACT_PARTITIONS)
+
+
+def _cluster(facts: DataFrame, clustering: str) -> DataFrame:
     if clustering == "range":
-        out = out.repartitionByRange("year", "parameter", "zip", "time")
+        out = facts.repartitionByRange("year", "parameter", "zip", "time")
+    elif clustering == "hash":
+        out = facts.repartition("year", "parameter", "zip", "day")
     else:
-        out = out.repartition("year", "parameter")
-    _overwrite_own_partitions(out.sortWithinPartitions("year", "parameter", "zip", "time"),
-                              path, FACT_PARTITIONS)
+        raise ValueError(f"unknown clustering {clustering!r}")
+    return out.sortWithinPartitions("year", "parameter", "zip", "time")
 
 
 def read_facts(spark: SparkSession, path: str) -> DataFrame:
@@ -127,18 +134,17 @@ FACTS_BY_YEAR_SCHEMA = T.StructType(
     + [T.StructField("year", T.IntegerType()), T.StructField("parameter", T.StringType())])
 
 
-def write_facts_by_year(facts: DataFrame, path: str) -> None:
+def write_facts_by_year(facts: DataFrame, path: str, *, clustering: str = "range") -> None:
     """Rewrite facts partitioned by (year, parameter), files sorted by zip and time.
 
     Every row is written once per occurrence; a null time lands in the
-    null-year partition. Range partitioning on (year, parameter, zip, time)
-    keeps a busy ZIP spread over several files while each file covers a
-    narrow ZIP range, so Parquet statistics skip row groups on ZIP lookups.
+    null-year partition. The default range clustering on (year, parameter,
+    zip, time) keeps a busy ZIP spread over several files while each file
+    covers a narrow ZIP range, so Parquet statistics skip row groups on ZIP
+    lookups; its sampling pass re-reads the stored input table.
     """
-    (facts.select(*FACT_COLUMNS).withColumn("year", utc_year("time"))
-     .repartitionByRange("year", "parameter", "zip", "time")
-     .sortWithinPartitions("year", "parameter", "zip", "time")
-     .write.mode("errorifexists").partitionBy("year", "parameter").parquet(path))
+    out = _cluster(facts.select(*FACT_COLUMNS).withColumn("year", utc_year("time")), clustering)
+    out.write.mode("errorifexists").partitionBy("year", "parameter").parquet(path)
 
 
 def read_facts_by_year(spark: SparkSession, path: str) -> DataFrame:

@@ -146,7 +146,7 @@ class LandedBatchLoader:
                          F.concat(F.lit(LOAD_PREFIX), F.col("file_key")).alias("load_id"))
                  .persist())
         try:
-            write_facts(facts, self.facts_path, F.col("load_id"), clustering="hash")
+            write_facts(facts, self.facts_path, F.col("load_id"))
             if self.on_facts_written is not None:
                 self.on_facts_written(batch_id)
             # The mart comes from the batch's own facts: no re-listing of the

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from airshed.plans import dashboards, ingest
@@ -20,7 +22,7 @@ def test_partition_facts_round_trip_and_pruning(spark, tables_odd):
     lookup = out.where((F.col("year") == 2020) & (F.col("parameter") == "pm10")
                        & (F.col("zip") == 85006))
     plan = _plan(lookup)
-    assert "PartitionFilters: [isnotnull(year" in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*\(year#\d+ = 2020\)", plan)
     assert "EqualTo(zip,85006)" in plan
 
 
@@ -36,3 +38,19 @@ def test_backfill_broadcasts_the_small_index(spark, tables_small):
     _, us, index = us_readings_with_index(spark, tables_small)
     plan = _plan(tag_with_zip(us, index))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_dashboard_over_partitioned_layout_prunes_years(spark, tables_small):
+    import datetime as dt
+
+    from airshed.operators.baseline import readings_vs_baseline
+    utc = dt.timezone.utc
+    facts = ingest.partition_facts(spark, tables_small)
+    series = readings_vs_baseline(facts, zip_code=85006, parameter="pm10",
+                                  start=dt.datetime(2020, 1, 1, tzinfo=utc),
+                                  end=dt.datetime(2020, 12, 31, 23, 59, 59, tzinfo=utc))
+    plan = _plan(series)
+    assert re.search(r"PartitionFilters: \[[^\]]*\(year#\d+ = 2019\)", plan)
+    assert re.search(r"PartitionFilters: \[[^\]]*\(year#\d+ >= 2020\)", plan)
+    assert re.search(r"PartitionFilters: \[[^\]]*\(parameter#\d+ = pm10\)", plan)
+    assert_same_rows(series, duck(tables_small), sql.ZIP_VS_BASELINE_SQL, ordered_by=0)

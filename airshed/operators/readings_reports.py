@@ -11,6 +11,7 @@ from airshed.config import ACTIVE_AFTER, COUNTRY
 from airshed.functions.time import event_time, month_start, utc_date
 from airshed.operators.normalize import any_feed_field
 from airshed.schemas import FEED_FIELDS
+from airshed.session import shared_dir
 
 
 def file_quality(raw: DataFrame, *, country: str = COUNTRY) -> DataFrame:
@@ -94,14 +95,17 @@ def approx_distinct_stations(readings: DataFrame, *, rsd: float = 0.01) -> DataF
 def frequent_locations(raw: DataFrame, *, support: float = 0.0075) -> DataFrame:
     """Locations carrying more than ``support`` of the rows that name a location.
 
-    The total is one scalar (a count); counting per location combines
-    map-side, so the shuffle carries one row per location and task. The
+    Counting per location combines map-side, so the shuffle carries one row
+    per location and task; the counts are checkpointed once and the total
+    (one scalar) is summed from them, so the archive is scanned once. The
     counts are exact, which meets any approximate-count bound.
     """
-    named = raw.where(F.col("location").isNotNull())
-    total = named.count()
-    return (named.groupBy("location").agg(F.count(F.lit(1)).alias("readings"))
-            .where(F.col("readings") > F.lit(support * total)))
+    shared_dir(raw.sparkSession)
+    counts = (raw.where(F.col("location").isNotNull())
+              .groupBy("location").agg(F.count(F.lit(1)).alias("readings"))
+              .checkpoint())
+    total = counts.agg(F.sum("readings")).first()[0] or 0
+    return counts.where(F.col("readings") > F.lit(support * total))
 
 
 def mobile_sensor_summary(readings: DataFrame) -> DataFrame:

@@ -200,11 +200,20 @@ def landing_date(file_key: F.Column) -> F.Column:
 
 
 
+def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's rows as partition ``batch=<id>`` of the table at ``path``.
+
+    Dynamic partition overwrite replaces only that batch's partition, so a
+    replayed batch rewrites its own rows and nothing else is removed.
+    """
+    (df.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
+
+
 class PartialAggregateWriter:
-    """Writes one micro-batch's partial aggregate under ``batch=<id>``.
+    """Writes each micro-batch's partial aggregate as its own ``batch`` partition.
 
-    A replayed batch overwrites its own folder, so the stored partials stay
-    exactly-once per checkpoint; readers merge the partials.
+    Stored partials stay exactly-once per checkpoint; readers merge them.
     """
 
     def __init__(self, path: str, compute: Callable[[DataFrame], DataFrame]):
@@ -212,7 +221,7 @@ class PartialAggregateWriter:
         self.compute = compute
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.compute(batch).write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        write_batch_partition(self.compute(batch), self.path, batch_id)
 
 
 def accepted_readings(files: DataFrame) -> DataFrame:

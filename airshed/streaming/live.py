@@ -33,7 +33,7 @@ from airshed.operators.joins import BROADCAST_ROWS, has_at_most
 from airshed.operators.normalize import normalize_readings, us_readings
 from airshed.operators.station_index import active_stations, station_index
 from airshed.schemas import FACT_COLUMNS, QUARANTINE_SCHEMA
-from airshed.session import ensure_utc
+from airshed.session import ensure_utc, session_conf
 from airshed.sources.warehouse import (
     create_table_if_absent, read_station_index, write_facts, write_mart_rows,
 )
@@ -116,6 +116,9 @@ class LandedBatchLoader:
         The verdicts (one small row per file of the batch) are collected
         once; the quarantine write runs only when a file is rejected.
         """
+        # The batch's own session carries the stream's settings (for example
+        # its shuffle-partition count); every query of the batch uses it.
+        self.spark = files.sparkSession
         ensure_utc(self.spark)
         lines = file_lines(files).persist()
         try:
@@ -171,13 +174,20 @@ def landed_file_stream(spark: SparkSession, landing_glob: str, *,
 
 
 def ingest_landed_files(spark: SparkSession, landing_glob: str, checkpoint: str,
-                        loader: LandedBatchLoader, *, max_files_per_trigger: int = 1) -> None:
-    """Ingest every waiting landed file, one per trigger, then stop."""
-    query = (landed_file_stream(spark, landing_glob, max_files_per_trigger=max_files_per_trigger)
-             .writeStream.foreachBatch(loader.load)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
+                        loader: LandedBatchLoader, *, max_files_per_trigger: int = 1,
+                        batch_partitions: int | None = None) -> None:
+    """Ingest every waiting landed file, one per trigger, then stop.
+
+    ``batch_partitions`` sets the shuffle partitions of the per-batch
+    queries (sized to one trigger's files rather than to the archive).
+    """
+    with session_conf(spark, "spark.sql.shuffle.partitions",
+                      None if batch_partitions is None else str(batch_partitions)):
+        query = (landed_file_stream(spark, landing_glob, max_files_per_trigger=max_files_per_trigger)
+                 .writeStream.foreachBatch(loader.load)
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True)
+                 .start())
     query.awaitTermination()
 
 

@@ -66,7 +66,7 @@ def _path_types(v: Column, path: str) -> Column:
     """JSON type names at ``path``: a scalar, or an array for list elements."""
     if path.startswith("attribution."):
         sub = path.split(".", 1)[1]
-        elements = F.expr(f"try_variant_get(_v, '$.attribution', 'array<variant>')")
+        elements = F.try_variant_get(v, "$.attribution", "array<variant>")
         return F.transform(elements, lambda e: F.schema_of_variant(
             F.try_variant_get(e, f"$.{sub}", "variant")))
     return F.schema_of_variant(F.try_variant_get(v, f"$.{path}", "variant"))
@@ -97,7 +97,7 @@ def line_flags(lines: DataFrame) -> DataFrame:
         cols.append(F.coalesce(obj & has, F.lit(False)).alias(f"has:{path}"))
         cols.append(F.coalesce(obj & bad, F.lit(False)).alias(f"bad:{path}"))
     attribution_elements_bad = F.exists(
-        F.expr("try_variant_get(_v, '$.attribution', 'array<variant>')"),
+        F.try_variant_get(F.col("_v"), "$.attribution", "array<variant>"),
         lambda e: _present(F.schema_of_variant(e)) & ~F.schema_of_variant(e).startswith("OBJECT"))
     return out.select("*", *cols,
                       F.coalesce(F.col("is_object") & attribution_elements_bad,

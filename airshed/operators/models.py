@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airshed.config import LOCKDOWN_WEEKS
+from airshed.session import shared_dir
 
 
 def next_day_forecast(daily: DataFrame, *, split_date: str = "2020-01-01") -> DataFrame:
@@ -119,19 +120,29 @@ def weekly_profiles(readings: DataFrame) -> DataFrame:
 
 def profile_clusters(profiles: DataFrame, parameters: list[str], *, k: int = 4,
                      seed: int = 7) -> DataFrame:
-    """K-means clusters of weekly profiles, fitted separately per pollutant."""
-    assembler = VectorAssembler(inputCols=[f"s{i}" for i in range(168)], outputCol="features")
+    """K-means clusters of weekly profiles, fitted separately per pollutant.
+
+    The profiles are checkpointed once (they feed one fit per pollutant),
+    and the distinct profiles per pollutant are counted in one pass so that
+    ``k`` never exceeds them.
+    """
+    shared_dir(profiles.sparkSession)
+    cols = [f"s{i}" for i in range(168)]
+    stored = profiles.checkpoint()
+    distinct = dict(stored.groupBy("parameter")
+                    .agg(F.countDistinct(F.array(*cols)).alias("n")).collect())
+    assembler = VectorAssembler(inputCols=cols, outputCol="features")
     parts = []
     for parameter in parameters:
-        subset = assembler.transform(profiles.where(F.col("parameter") == F.lit(parameter)))
-        distinct = subset.select("features").distinct().count()
-        if distinct == 0:
+        n = distinct.get(parameter, 0)
+        if n == 0:
             continue
-        if distinct == 1:
+        subset = assembler.transform(stored.where(F.col("parameter") == F.lit(parameter)))
+        if n == 1:
             parts.append(subset.select("latitude", "longitude", "parameter",
                                        F.lit(0).alias("cluster"), "readings"))
             continue
-        model = KMeans(k=min(k, distinct), seed=seed, featuresCol="features",
+        model = KMeans(k=min(k, n), seed=seed, featuresCol="features",
                        predictionCol="cluster").fit(subset)
         parts.append(model.transform(subset)
                      .select("latitude", "longitude", "parameter", "cluster", "readings"))

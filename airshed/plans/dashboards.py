@@ -15,7 +15,7 @@ from airshed.operators.baseline import (
     attach_weekly_baseline, readings_vs_baseline, weekly_baseline, window_change,
     year_over_year_weekly as _yoy,
 )
-from airshed.plans.common import tables
+from airshed.plans.common import FACTS_CTE, FLAT_READINGS_CTE, tables
 from airshed.plans.ingest import backfill, index_stations, mart_table, station_readings
 from airshed.session import run_dir
 
@@ -84,3 +84,78 @@ def lockdown_change_by_zip(spark: SparkSession, tables_dir: str, *,
     """Mean level in the lockdown weeks of 2020 against the same weeks of 2019."""
     (facts,) = tables(spark, tables_dir, "aq_facts")
     return window_change(facts, weeks=weeks, years=(2019, 2020))
+
+
+# --- expected results in SQL (DuckDB), compared with the jobs by the tests ---
+
+ZIP_VS_BASELINE_SQL = f"""
+WITH {FACTS_CTE}, scoped AS (
+  SELECT * FROM af WHERE zip = 85006 AND parameter = 'pm10'
+), baseline AS (
+  SELECT week, avg(value) AS weekly_avg FROM scoped
+  WHERE time IS NOT NULL AND year(time) = 2019 GROUP BY week
+)
+SELECT s.time, s.value, b.weekly_avg
+FROM scoped s LEFT JOIN baseline b ON b.week = weekofyear(s.time)
+WHERE s.time BETWEEN TIMESTAMP '2020-01-01 00:00:00' AND TIMESTAMP '2020-12-31 23:59:59'
+ORDER BY s.time
+"""
+
+MART_VS_BASELINE_SQL = f"""
+WITH {FLAT_READINGS_CTE}, scoped AS (
+  SELECT * FROM facts WHERE zip = 85006 AND parameter = 'pm10'
+), baseline AS (
+  SELECT week, avg(value) AS weekly_avg FROM scoped
+  WHERE time IS NOT NULL AND year(time) = 2019 GROUP BY week
+)
+SELECT s.time, s.value, b.weekly_avg
+FROM scoped s LEFT JOIN baseline b ON b.week = weekofyear(s.time)
+WHERE s.time BETWEEN TIMESTAMP '2020-01-01 00:00:00' AND TIMESTAMP '2020-12-31 23:59:59'
+ORDER BY s.time
+"""
+
+WEEKLY_BASELINE_ALL_SQL = f"""
+WITH {FACTS_CTE}
+SELECT zip, parameter, week, avg(value) AS weekly_avg, count(*) AS rows
+FROM af WHERE time IS NOT NULL AND year(time) = 2019
+GROUP BY zip, parameter, week
+"""
+
+NATIONAL_VS_BASELINE_SQL = f"""
+WITH {FACTS_CTE}, baseline AS (
+  SELECT zip, parameter, week, avg(value) AS weekly_avg
+  FROM af WHERE time IS NOT NULL AND year(time) = 2019
+  GROUP BY zip, parameter, week
+)
+SELECT a.time, a.zip, a.parameter, a.value, b.weekly_avg, a.value - b.weekly_avg AS delta
+FROM af a LEFT JOIN baseline b
+  ON a.zip = b.zip AND a.parameter = b.parameter AND b.week = weekofyear(a.time)
+WHERE a.time IS NOT NULL AND year(a.time) = 2020
+"""
+
+YEAR_OVER_YEAR_WEEKLY_SQL = f"""
+WITH {FACTS_CTE}
+SELECT zip, parameter, week,
+  avg(value) FILTER (WHERE year(time) = 2019) AS avg_2019,
+  avg(value) FILTER (WHERE year(time) = 2020) AS avg_2020,
+  avg(value) FILTER (WHERE year(time) = 2020) - avg(value) FILTER (WHERE year(time) = 2019) AS change
+FROM af WHERE time IS NOT NULL AND year(time) IN (2019, 2020)
+GROUP BY zip, parameter, week
+"""
+
+LOCKDOWN_CHANGE_BY_ZIP_SQL = f"""
+WITH {FACTS_CTE}, g AS (
+  SELECT zip, parameter,
+    avg(value) FILTER (WHERE year(time) = 2019) AS mean_2019,
+    avg(value) FILTER (WHERE year(time) = 2020) AS mean_2020,
+    count(*) FILTER (WHERE year(time) = 2019) AS rows_2019,
+    count(*) FILTER (WHERE year(time) = 2020) AS rows_2020
+  FROM af WHERE time IS NOT NULL AND value >= 0 AND week BETWEEN 12 AND 19
+    AND year(time) IN (2019, 2020)
+  GROUP BY zip, parameter
+)
+SELECT zip, parameter, mean_2019, mean_2020,
+  CASE WHEN mean_2019 <> 0 THEN 100 * (mean_2020 - mean_2019) / mean_2019 END AS pct_change,
+  rows_2019, rows_2020
+FROM g WHERE rows_2019 > 0 AND rows_2020 > 0
+"""

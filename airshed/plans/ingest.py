@@ -11,7 +11,7 @@ from airshed.config import ACTIVE_AFTER, COUNTRY, FILL_VALUE, ZIP_CODE
 from airshed.operators.enrich import tag_with_zip, to_facts
 from airshed.operators.normalize import normalize_readings, us_readings
 from airshed.operators.station_index import active_stations, new_index_rows, station_index
-from airshed.plans.common import tables
+from airshed.plans.common import FACTS_CTE, FLAT_READINGS_CTE, tables
 from airshed.schemas import FACT_COLUMNS, FACT_SCHEMA, STATION_INDEX_SCHEMA
 from airshed.session import ensure_utc, run_dir
 from airshed.sources.ndjson import read_ndjson
@@ -199,3 +199,16 @@ def partition_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{run_dir(spark, 'facts_by_year')}/facts"
     write_facts_by_year(facts, path)
     return read_facts_by_year(spark, path).select(*FACT_COLUMNS, "year")
+
+
+# --- expected results in SQL (DuckDB), compared with the jobs by the tests ---
+
+BUILD_STATION_INDEX_SQL = f"WITH {FLAT_READINGS_CTE} SELECT * FROM station_index"
+
+BACKFILL_FACTS_SQL = f"WITH {FLAT_READINGS_CTE} SELECT * FROM facts"
+
+REPLAY_LOAD_IDEMPOTENT_SQL = f"WITH {FLAT_READINGS_CTE} SELECT *, 'L1' AS load_id FROM facts"
+
+ZIP_MART_REFRESH_SQL = f"WITH {FACTS_CTE} SELECT * FROM af WHERE zip = 85006"
+
+PARTITION_FACTS_SQL = f"WITH {FACTS_CTE} SELECT *, CAST(year(time) AS INTEGER) AS year FROM af"

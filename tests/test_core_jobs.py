@@ -5,20 +5,19 @@ from __future__ import annotations
 import pytest
 
 from airshed.plans import dashboards, ingest
-from airshed.plans import oracle_sql as sql
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
-    (dashboards.zip_vs_baseline, sql.ZIP_VS_BASELINE_SQL, 0),
-    (dashboards.mart_vs_baseline, sql.MART_VS_BASELINE_SQL, 0),
-    (dashboards.weekly_baseline_all, sql.WEEKLY_BASELINE_ALL_SQL, None),
-    (dashboards.national_vs_baseline, sql.NATIONAL_VS_BASELINE_SQL, None),
-    (dashboards.year_over_year_weekly, sql.YEAR_OVER_YEAR_WEEKLY_SQL, None),
-    (dashboards.lockdown_change_by_zip, sql.LOCKDOWN_CHANGE_BY_ZIP_SQL, None),
-    (ingest.build_station_index, sql.BUILD_STATION_INDEX_SQL, None),
-    (ingest.backfill_facts, sql.BACKFILL_FACTS_SQL, None),
-    (ingest.replay_load_idempotent, sql.REPLAY_LOAD_IDEMPOTENT_SQL, None),
-    (ingest.zip_mart_refresh, sql.ZIP_MART_REFRESH_SQL, None),
+    (dashboards.zip_vs_baseline, dashboards.ZIP_VS_BASELINE_SQL, 0),
+    (dashboards.mart_vs_baseline, dashboards.MART_VS_BASELINE_SQL, 0),
+    (dashboards.weekly_baseline_all, dashboards.WEEKLY_BASELINE_ALL_SQL, None),
+    (dashboards.national_vs_baseline, dashboards.NATIONAL_VS_BASELINE_SQL, None),
+    (dashboards.year_over_year_weekly, dashboards.YEAR_OVER_YEAR_WEEKLY_SQL, None),
+    (dashboards.lockdown_change_by_zip, dashboards.LOCKDOWN_CHANGE_BY_ZIP_SQL, None),
+    (ingest.build_station_index, ingest.BUILD_STATION_INDEX_SQL, None),
+    (ingest.backfill_facts, ingest.BACKFILL_FACTS_SQL, None),
+    (ingest.replay_load_idempotent, ingest.REPLAY_LOAD_IDEMPOTENT_SQL, None),
+    (ingest.zip_mart_refresh, ingest.ZIP_MART_REFRESH_SQL, None),
 ]
 
 

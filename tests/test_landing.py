@@ -6,13 +6,12 @@ import pytest
 
 from airshed.operators import landing
 from airshed.plans import landing_jobs
-from airshed.plans import oracle_sql as sql
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
-    (landing_jobs.validate_landing_files, sql.VALIDATE_LANDING_FILES_SQL),
-    (landing_jobs.quarantine_rejected_files, sql.QUARANTINE_REJECTED_FILES_SQL),
-    (landing_jobs.notification_object_keys, sql.NOTIFICATION_OBJECT_KEYS_SQL),
+    (landing_jobs.validate_landing_files, landing_jobs.VALIDATE_LANDING_FILES_SQL),
+    (landing_jobs.quarantine_rejected_files, landing_jobs.QUARANTINE_REJECTED_FILES_SQL),
+    (landing_jobs.notification_object_keys, landing_jobs.NOTIFICATION_OBJECT_KEYS_SQL),
 ]
 
 

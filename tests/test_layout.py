@@ -7,7 +7,6 @@ import re
 from pyspark.sql import functions as F
 
 from airshed.plans import dashboards, ingest
-from airshed.plans import oracle_sql as sql
 from tests.oracle import assert_same_rows, duck
 
 
@@ -18,7 +17,7 @@ def _plan(df) -> str:
 
 def test_partition_facts_round_trip_and_pruning(spark, tables_odd):
     out = ingest.partition_facts(spark, tables_odd)
-    assert_same_rows(out, duck(tables_odd), sql.PARTITION_FACTS_SQL)
+    assert_same_rows(out, duck(tables_odd), ingest.PARTITION_FACTS_SQL)
     lookup = out.where((F.col("year") == 2020) & (F.col("parameter") == "pm10")
                        & (F.col("zip") == 85006))
     plan = _plan(lookup)
@@ -53,4 +52,4 @@ def test_dashboard_over_partitioned_layout_prunes_years(spark, tables_small):
     assert re.search(r"PartitionFilters: \[[^\]]*\(year#\d+ = 2019\)", plan)
     assert re.search(r"PartitionFilters: \[[^\]]*\(year#\d+ >= 2020\)", plan)
     assert re.search(r"PartitionFilters: \[[^\]]*\(parameter#\d+ = pm10\)", plan)
-    assert_same_rows(series, duck(tables_small), sql.ZIP_VS_BASELINE_SQL, ordered_by=0)
+    assert_same_rows(series, duck(tables_small), dashboards.ZIP_VS_BASELINE_SQL, ordered_by=0)

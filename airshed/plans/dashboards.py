@@ -63,7 +63,7 @@ def weekly_baseline_all(spark: SparkSession, tables_dir: str, *,
 
 def national_vs_baseline(spark: SparkSession, tables_dir: str, *, year: int = 2020,
                          baseline_year: int = BASELINE_YEAR) -> DataFrame:
-    """Every reading of ``year`` beside its ZIP and pollutant's weekly baseline."""
+    """Every reading of one year (2020 by default) beside its weekly baseline."""
     (facts,) = tables(spark, tables_dir, "aq_facts")
     base = weekly_baseline(facts, baseline_year=baseline_year)
     series = facts.where(in_utc_years("time", year))

@@ -181,3 +181,18 @@ def test_register_table_is_queryable_by_name(spark):
     register_table(spark, "facts_registered", path, FACT_SCHEMA)
     register_table(spark, "facts_registered", path, FACT_SCHEMA)
     assert spark.table("facts_registered").columns == list(FACT_SCHEMA.fieldNames())
+
+
+def test_index_rerun_adds_only_new_stations(spark):
+    from airshed.plans.ingest import index_stations
+    from airshed.session import run_dir
+    path = f"{run_dir(spark, 'test_index_rerun')}/index"
+    early = normalize_readings(raw(spark, [raw_row(lat=1.0, lng=1.0)]))
+    later = normalize_readings(raw(spark, [raw_row(lat=1.0, lng=1.0), raw_row(lat=5.0, lng=5.0)]))
+    first = _centroids(spark, [(1, 1.0, 1.2)])
+    index_stations(spark, early, first, path)
+    # A nearer centroid appears; the stored station keeps its row, the new one is added.
+    both = _centroids(spark, [(1, 1.0, 1.2), (2, 1.0, 1.0), (3, 5.0, 5.0)])
+    out = index_stations(spark, later, both, path)
+    index_stations(spark, later, both, path)
+    assert sorted((r.latitude, r.zip) for r in out.collect()) == [(1.0, 1), (5.0, 3)]

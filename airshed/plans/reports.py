@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.config import PM25_DAILY_LIMIT
 from airshed.operators import facts_reports as fr
-from airshed.operators import stats, timeseries
+from airshed.operators import aqi, stats, timeseries
 from airshed.plans.common import FACTS_CTE, tables
 
 
@@ -75,6 +75,17 @@ def annual_state_zip_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fr.annual_state_zip_rollup(facts, centroids)
 
 
+def daily_aqi_pm25(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily PM2.5 Air Quality Index and category of every ZIP-day.
+
+    Daily means pool units and count measured values only (time set,
+    value >= 0), as the daily alarms do; the index follows the US EPA
+    24-hour PM2.5 breakpoints.
+    """
+    daily = fr.daily_pollutant_means(_facts(spark, tables_dir), "pm25")
+    return aqi.daily_aqi(daily).select("zip", "date", "daily_mean", "rows", "aqi", "category")
+
+
 def rolling_24h_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each fact with the trailing 24-hour mean of its ZIP and pollutant."""
     out = timeseries.trailing_24h_mean(_facts(spark, tables_dir))
@@ -269,3 +280,16 @@ PM25_FROM_PM10_IMPUTATION_SQL = _PAIRED_HOURLY + """, fit AS (
 SELECT p.zip, p.hour, p.pm10, fit.a + fit.b * p.pm10 AS estimate, fit.a, fit.b, fit.fit_hours
 FROM p JOIN fit ON p.zip = fit.zip WHERE p.pm25 IS NULL AND p.pm10 IS NOT NULL
 """
+
+DAILY_AQI_PM25_SQL = _PM25_DAILY + """, t AS (
+  SELECT *, floor(daily_mean * 10 + 1e-9) / 10 AS c FROM d
+), b(c_lo, c_hi, i_lo, i_hi, category) AS (VALUES
+  (0.0, 9.0, 0, 50, 'Good'), (9.1, 35.4, 51, 100, 'Moderate'),
+  (35.5, 55.4, 101, 150, 'Unhealthy for Sensitive Groups'),
+  (55.5, 125.4, 151, 200, 'Unhealthy'), (125.5, 225.4, 201, 300, 'Very Unhealthy'),
+  (225.5, 325.4, 301, 500, 'Hazardous'))
+SELECT t.zip, t.date, t.daily_mean, t.rows,
+  CAST(round((b.i_hi - b.i_lo) / (b.c_hi - b.c_lo) * (t.c - b.c_lo) + b.i_lo) AS INTEGER) AS aqi,
+  b.category
+FROM t LEFT JOIN b ON t.c >= b.c_lo AND (t.c <= b.c_hi OR b.c_lo = 225.5)
+"""

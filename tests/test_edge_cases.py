@@ -196,3 +196,14 @@ def test_index_rerun_adds_only_new_stations(spark):
     out = index_stations(spark, later, both, path)
     index_stations(spark, later, both, path)
     assert sorted((r.latitude, r.zip) for r in out.collect()) == [(1.0, 1), (5.0, 3)]
+
+
+def test_pm25_aqi_breakpoints(spark):
+    from airshed.operators.aqi import pm25_aqi
+    values = [0.0, 9.0, 9.05, 9.1, 35.4, 35.5, 55.49, 125.4, 225.5, 400.0]
+    df = spark.createDataFrame([(v,) for v in values], "c double")
+    index, category = pm25_aqi(F.col("c"))
+    got = [(r.aqi, r.category) for r in df.select(index.alias("aqi"), category.alias("category")).collect()]
+    # Above the table the top segment is extended: 199 / 99.9 * 174.5 + 301 = 648.6.
+    assert [a for a, _ in got] == [0, 50, 50, 51, 100, 101, 150, 200, 301, 649]
+    assert got[0][1] == "Good" and got[3][1] == "Moderate" and got[-1][1] == "Hazardous"

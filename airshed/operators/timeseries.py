@@ -23,22 +23,22 @@ def trailing_24h_mean(facts: DataFrame, keys: Sequence[str] = ("zip", "parameter
     """Each row with the mean and count of its series over (time - 24h, time].
 
     Rows at the same instant (the row itself included) all count. Each row
-    is placed in the bucket of its UTC day and, as context only, in the
-    bucket of the next day; a window over one bucket then sees every row of
-    the trailing 24 hours, so a busy series is split into day-sized pieces.
+    is placed (by one ``explode``, a single scan) in the bucket of its UTC
+    day and, as context only, in the bucket of the next day; a window over
+    one bucket then sees every row of the trailing 24 hours, so a busy
+    series is split into day-sized pieces.
     """
     rows = (facts.where(F.col("time").isNotNull())
             .withColumn("_t", F.unix_micros("time"))
-            .withColumn("_day", F.floor(F.col("_t") / _MICROS_PER_DAY)))
-    own = rows.withColumn("_own", F.lit(True))
-    context = (rows.withColumn("_day", F.col("_day") + 1).withColumn("_own", F.lit(False)))
+            .withColumn("_home", F.floor(F.col("_t") / _MICROS_PER_DAY))
+            .withColumn("_day", F.explode(F.array(F.col("_home"), F.col("_home") + 1))))
     w = (Window.partitionBy(*keys, "_day").orderBy("_t")
          .rangeBetween(-(_MICROS_PER_DAY - 1), 0))
-    return (own.unionByName(context)
+    return (rows
             .withColumn("mean_24h", F.avg("value").over(w))
             .withColumn("rows_24h", F.count(F.lit(1)).over(w))
-            .where(F.col("_own"))
-            .drop("_t", "_day", "_own"))
+            .where(F.col("_day") == F.col("_home"))
+            .drop("_t", "_home", "_day"))
 
 
 def hourly_means(facts: DataFrame, keys: Sequence[str] = ("zip", "parameter")) -> DataFrame:

@@ -48,9 +48,3 @@ def station_index(stations: DataFrame, centroids: DataFrame, **kwargs) -> DataFr
     """The index rows (latitude, longitude, zip): one per station and tied ZIP."""
     return (station_zip_matches(stations, centroids, **kwargs)
             .select("latitude", "longitude", "zip").distinct())
-
-
-def new_index_rows(stored: DataFrame, candidate: DataFrame) -> DataFrame:
-    """Rows of ``candidate`` whose station is not in the ``stored`` index."""
-    return candidate.join(stored.select("latitude", "longitude").distinct(),
-                          ["latitude", "longitude"], "left_anti")

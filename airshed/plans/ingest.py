@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from airshed.config import ACTIVE_AFTER, COUNTRY, FILL_VALUE, ZIP_CODE
 from airshed.operators.enrich import tag_with_zip, to_facts
 from airshed.operators.normalize import normalize_readings, us_readings
-from airshed.operators.station_index import active_stations, new_index_rows, station_index
+from airshed.operators.station_index import active_stations, station_index
 from airshed.plans.common import FACTS_CTE, FLAT_READINGS_CTE, tables
 from airshed.schemas import FACT_COLUMNS, FACT_SCHEMA, STATION_INDEX_SCHEMA
 from airshed.session import ensure_utc, run_dir
@@ -32,16 +32,20 @@ def station_readings(raw: DataFrame) -> DataFrame:
     return normalize_readings(raw, drop_empty=False)
 
 
-def refresh_station_index_table(spark: SparkSession, index_path: str,
-                                candidate: DataFrame) -> None:
-    """Append to the stored index the rows of stations it does not hold yet.
+def add_new_stations(spark: SparkSession, index_path: str, stations: DataFrame,
+                     centroids: DataFrame) -> None:
+    """Index the stations the stored index does not hold yet, and append them.
 
-    Stations already indexed keep their rows unchanged, even if a nearer
-    centroid has appeared since; the table is created when absent.
+    Only new stations go through the nearest-centroid search, so a daily
+    refresh costs in proportion to the new stations. Stations already
+    indexed keep their rows unchanged, even if a nearer centroid has
+    appeared since; the table is created when absent.
     """
     create_table_if_absent(spark, index_path, STATION_INDEX_SCHEMA)
     stored = read_station_index(spark, index_path)
-    (new_index_rows(stored, candidate).select("latitude", "longitude", "zip")
+    new = stations.join(stored.select("latitude", "longitude").distinct(),
+                        ["latitude", "longitude"], "left_anti")
+    (station_index(new, centroids).select("latitude", "longitude", "zip")
      .write.mode("append").parquet(index_path))
 
 
@@ -53,7 +57,7 @@ def index_stations(spark: SparkSession, readings_df: DataFrame, centroids: DataF
     A rerun adds only stations not indexed yet. Returns the stored index.
     """
     stations = active_stations(readings_df, country=country, active_after=active_after)
-    refresh_station_index_table(spark, index_path, station_index(stations, centroids))
+    add_new_stations(spark, index_path, stations, centroids)
     return read_station_index(spark, index_path)
 
 

@@ -31,7 +31,7 @@ from airshed.operators import landing
 from airshed.operators.enrich import tag_with_zip
 from airshed.operators.joins import BROADCAST_ROWS, has_at_most
 from airshed.operators.normalize import normalize_readings, us_readings
-from airshed.operators.station_index import active_stations, station_index
+from airshed.operators.station_index import active_stations
 from airshed.schemas import FACT_COLUMNS, QUARANTINE_SCHEMA
 from airshed.session import ensure_utc, session_conf
 from airshed.sources.warehouse import (
@@ -159,9 +159,8 @@ class LandedBatchLoader:
             facts.unpersist()
 
     def _refresh_index(self, flat: DataFrame) -> None:
-        from airshed.plans.ingest import refresh_station_index_table
-        new = station_index(active_stations(flat), self.centroids)
-        refresh_station_index_table(self.spark, self.index_path, new)
+        from airshed.plans.ingest import add_new_stations
+        add_new_stations(self.spark, self.index_path, active_stations(flat), self.centroids)
 
 
 def landed_file_stream(spark: SparkSession, landing_glob: str, *,

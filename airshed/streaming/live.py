@@ -29,7 +29,7 @@ from airshed.config import COUNTRY, ZIP_CODE
 from airshed.functions.time import utc_date
 from airshed.operators import landing
 from airshed.operators.enrich import tag_with_zip
-from airshed.operators.joins import BROADCAST_ROWS, has_at_most
+from airshed.operators.joins import BROADCAST_ROWS, broadcast_if_small, has_at_most
 from airshed.operators.normalize import normalize_readings, us_readings
 from airshed.operators.station_index import active_stations
 from airshed.schemas import FACT_COLUMNS, QUARANTINE_SCHEMA
@@ -282,7 +282,7 @@ def stream_new_stations(spark: SparkSession, landing_glob: str, checkpoint: str,
         rows = us_readings(accepted_readings(files), country).where(
             valid_point(F.col("latitude"), F.col("longitude")))
         index = read_station_index(spark, index_path).select("latitude", "longitude").distinct()
-        return (rows.join(index, ["latitude", "longitude"], "left_anti")
+        return (rows.join(broadcast_if_small(index), ["latitude", "longitude"], "left_anti")
                 .groupBy("latitude", "longitude")
                 .agg(F.min("time").alias("first_seen"), F.count(F.lit(1)).alias("readings")))
 

@@ -36,3 +36,23 @@ def test_ndjson_backfill_equals_parquet_facts_and_rejects_bad_input(spark, table
     with pytest.raises(SchemaMismatchError):
         backfill_files(spark, f"{base}/bad", f"{base}/index", f"{base}/wh", "L2")
     assert read_facts(spark, f"{base}/wh/facts").where(F.col("load_id") == "L2").count() == 0
+
+
+def test_corrupt_and_empty_lines_drop_but_empty_structs_stay(spark):
+    import os
+    from urllib.parse import urlparse
+
+    from airshed.sources.ndjson import read_ndjson
+    base = run_dir(spark, "test_ndjson_lines")
+    folder = urlparse(base).path if base.startswith("file:") else base
+    os.makedirs(folder, exist_ok=True)
+    # Made-up lines: one valid reading, an empty object, a broken line, a
+    # reading whose coordinates object is empty, and a blank line.
+    lines = ['{"country":"US","value":1,"date":{"local":"2020-01-01T00:00:00-05:00"}}',
+             "{}", "{broken", '{"coordinates":{}}', ""]
+    with open(os.path.join(folder, "f.ndjson"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    flat = normalize_readings(read_ndjson(spark, f"{base}/f.ndjson"))
+    rows = flat.collect()
+    assert len(rows) == 2
+    assert sorted((r.country is None, r.latitude) for r in rows) == [(False, None), (True, None)]

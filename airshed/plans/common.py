@@ -30,16 +30,16 @@ def index_from(readings_df: DataFrame, centroids: DataFrame, *,
     return station_index(stations, centroids)
 
 
-def us_readings_with_index(spark: SparkSession, tables_dir: str, **kwargs):
-    """(flat readings, US readings, station index) of a tables folder.
+def us_readings_with_index(spark: SparkSession, tables_dir: str,
+                           **kwargs) -> tuple[DataFrame, DataFrame]:
+    """(US flat readings, station index) of a tables folder.
 
-    The US readings and the index skip the all-null row check, which a
-    country match makes redundant, so their scans read fewer columns.
+    Both skip the all-null row check, which a country match makes
+    redundant, so their scans read only the columns they use.
     """
     (raw, centroids) = tables(spark, tables_dir, "raw_readings", "zip_centroids")
-    flat = normalize_readings(raw, **kwargs)
     lean = normalize_readings(raw, drop_empty=False, **kwargs)
-    return flat, us_readings(lean), index_from(lean, centroids)
+    return us_readings(lean), index_from(lean, centroids)
 
 
 # --- expected results in SQL ---------------------------------------------

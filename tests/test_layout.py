@@ -34,7 +34,7 @@ def test_flagship_pushes_filters_to_the_scan(spark, tables_small):
 def test_backfill_broadcasts_the_small_index(spark, tables_small):
     from airshed.operators.enrich import tag_with_zip
     from airshed.plans.common import us_readings_with_index
-    _, us, index = us_readings_with_index(spark, tables_small)
+    us, index = us_readings_with_index(spark, tables_small)
     plan = _plan(tag_with_zip(us, index))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 

@@ -96,6 +96,9 @@ def nearest_targets(points: DataFrame, targets: DataFrame, *,
 
     ``cell_sizes`` defaults to a ladder derived from the targets' density
     (see :func:`adaptive_cell_sizes`); any ladder gives the same result.
+
+    The search runs when called: each level is computed and checkpointed
+    then, and the returned DataFrame reads the stored levels.
     """
     plat, plng = point_cols
     tlat, tlng = target_cols

@@ -28,3 +28,18 @@ def test_job_matches_sql(spark, request, which, job, statement, ordered_by):
     n = assert_same_rows(job(spark, tables_dir), duck(tables_dir), statement,
                          ordered_by=ordered_by)
     assert n > 0
+
+
+@pytest.mark.parametrize("which", ["tables_small", "tables_odd"])
+def test_refresh_ends_equal_to_a_full_build(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    out = ingest.refresh_station_index(spark, tables_dir)
+    assert_same_rows(out.select("latitude", "longitude", "zip"), duck(tables_dir),
+                     ingest.BUILD_STATION_INDEX_SQL)
+    early = duck(tables_dir).execute(
+        f"WITH {ingest.FLAT_READINGS_CTE} SELECT count(DISTINCT (latitude, longitude)) FROM flat "
+        "WHERE country = 'US' AND time > TIMESTAMP '2020-06-06 00:00:00' "
+        "AND time <= TIMESTAMP '2020-09-01 00:00:00' AND latitude IS NOT NULL "
+        "AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)").fetchall()[0][0]
+    kept = out.where("NOT since_refresh").select("latitude", "longitude").distinct().count()
+    assert kept == early

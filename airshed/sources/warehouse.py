@@ -62,9 +62,10 @@ def write_facts(facts: DataFrame, path: str, load_id: str | Column, *,
                 clustering: str = "hash") -> None:
     """Write one load of facts, replacing any earlier attempt of the same load.
 
-    ``clustering="hash"`` (the default for loads) distributes rows on
-    (year, parameter, zip, day): a single pass over the input, and a busy
-    ZIP still spreads over its days. ``"range"`` range-partitions on
+    ``clustering="hash"`` (the default for loads) distributes rows on the
+    output folder (year, parameter) plus a (zip, day) salt: a single pass
+    over the input, few files per folder, and a busy ZIP still spreads over
+    its days. ``"range"`` range-partitions on
     (year, parameter, zip, time) for the tightest ZIP ranges per file, at
     the price of a sampling pass that re-runs the input plan; use it when
     the input is itself a stored table. Each file is sorted by zip and time.
@@ -77,11 +78,24 @@ def write_facts(facts: DataFrame, path: str, load_id: str | Column, *,
     _overwrite_own_partitions(out, path, FACT_PARTITIONS)
 
 
+# Shuffle partitions per expected (year, parameter) folder: the salt count of
+# hash clustering is the shuffle-partition count divided by this.
+_PARTITIONS_PER_SALT = 16
+
+
 def _cluster(facts: DataFrame, clustering: str) -> DataFrame:
     if clustering == "range":
         out = facts.repartitionByRange("year", "parameter", "zip", "time")
     elif clustering == "hash":
-        out = facts.repartition("year", "parameter", "zip", "day")
+        # Distribute on the output folder (year, parameter) plus a salt from
+        # (zip, day): a task then mostly writes one folder (few, large
+        # files), while a busy folder or ZIP spreads over many salts. The
+        # salt count follows the shuffle-partition count, which is sized to
+        # the data.
+        partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = max(1, partitions // _PARTITIONS_PER_SALT)
+        salt = F.pmod(F.xxhash64("zip", "day"), F.lit(salts))
+        out = facts.repartition("year", "parameter", salt)
     else:
         raise ValueError(f"unknown clustering {clustering!r}")
     return out.sortWithinPartitions("year", "parameter", "zip", "time")

@@ -117,15 +117,25 @@ def write_mart(spark: SparkSession, facts_path: str, mart_path: str,
     rows = (read_facts(spark, facts_path)
             .where(F.col("load_id").isin(*([load_id] if isinstance(load_id, str) else load_id))
                    & (F.col("zip") == F.lit(zip_code)))
-            .select(*FACT_COLUMNS, "load_id")
-            .sortWithinPartitions("time"))
-    _overwrite_own_partitions(rows, mart_path, MART_PARTITIONS)
+            .select(*FACT_COLUMNS, "load_id"))
+    _overwrite_own_partitions(_cluster_mart(rows), mart_path, MART_PARTITIONS)
+
+
+def _cluster_mart(rows: DataFrame) -> DataFrame:
+    """One load folder per task group, spread over day salts, sorted by time.
+
+    The mart holds one ZIP, which may be the busiest one, so its rows are
+    spread over salts of their day rather than sent to one task per load.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.pmod(F.xxhash64("day"), F.lit(max(1, partitions // _PARTITIONS_PER_SALT)))
+    return rows.repartition("load_id", salt).sortWithinPartitions("time")
 
 
 def write_mart_rows(rows: DataFrame, mart_path: str) -> None:
     """Write mart rows (fact columns plus load_id), replacing their loads' rows."""
     create_table_if_absent(rows.sparkSession, mart_path, _MART_SCHEMA, MART_PARTITIONS)
-    _overwrite_own_partitions(rows.select(*FACT_COLUMNS, "load_id").sortWithinPartitions("time"),
+    _overwrite_own_partitions(_cluster_mart(rows.select(*FACT_COLUMNS, "load_id")),
                               mart_path, MART_PARTITIONS)
 
 

@@ -49,3 +49,18 @@ def test_parse_lines_keeps_text_and_repeats(spark):
     out = landing.parse_lines(_lines(spark, rows)).collect()
     assert len(out) == 2
     assert out[0].city == "Phµ" and out[0].value == 2.0
+
+
+def test_file_lines_numbering_and_final_newline(spark):
+    from airshed.streaming.live import file_lines
+    # Made-up file contents: with and without a final newline, a blank last
+    # line, and a file holding a single blank line.
+    files = spark.createDataFrame([("a\nb\n", "f1"), ("a\nb", "f2"), ("a\n\n", "f3"), ("\n", "f4")],
+                                  "value string, file_key string")
+    got = {}
+    for r in file_lines(files).collect():
+        got.setdefault(r.file_key, []).append((r.line_no, r.line))
+    assert sorted(got["f1"]) == [(1, "a"), (2, "b")]
+    assert sorted(got["f2"]) == [(1, "a"), (2, "b")]
+    assert sorted(got["f3"]) == [(1, "a"), (2, "")]
+    assert sorted(got["f4"]) == [(1, "")]

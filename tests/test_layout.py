@@ -53,3 +53,27 @@ def test_dashboard_over_partitioned_layout_prunes_years(spark, tables_small):
     assert re.search(r"PartitionFilters: \[[^\]]*\(year#\d+ >= 2020\)", plan)
     assert re.search(r"PartitionFilters: \[[^\]]*\(parameter#\d+ = pm10\)", plan)
     assert_same_rows(series, duck(tables_small), dashboards.ZIP_VS_BASELINE_SQL, ordered_by=0)
+
+
+def test_large_side_paths_equal_broadcast_paths(spark, tables_odd):
+    from collections import Counter
+
+    from airshed.operators.enrich import tag_with_zip
+    from airshed.operators.spatial import nearest_targets
+    from airshed.operators.station_index import active_stations, centroid_points
+    from airshed.plans.common import us_readings_with_index
+    from airshed.session import session_conf
+    us, index = us_readings_with_index(spark, tables_odd)
+    small = Counter(tuple(r) for r in tag_with_zip(us, index).collect())
+    # Above the bound no hint is given; with Spark's own size-based choice
+    # off as well, the shuffle join path runs.
+    with session_conf(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        large_join = tag_with_zip(us, index, broadcast_rows=0)
+        plan = _plan(large_join)
+        assert "BroadcastHashJoin" not in plan
+        assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+        assert Counter(tuple(r) for r in large_join.collect()) == small
+    stations = active_stations(us)
+    centroids = centroid_points(spark.read.parquet(f"{tables_odd}/zip_centroids.parquet"))
+    assert (sorted(nearest_targets(stations, centroids, broadcast_rows=0).collect())
+            == sorted(nearest_targets(stations, centroids).collect()))

@@ -62,6 +62,15 @@ def _present(t: Column) -> Column:
     return t.isNotNull() & (t != "VOID")
 
 
+def is_json_object(v: Column) -> Column:
+    """True when a parsed VARIANT is a JSON object (false for null or other JSON).
+
+    A cast to a map succeeds only for objects; it is cheaper than building
+    the value's full schema text.
+    """
+    return F.coalesce(F.try_variant_get(v, "$", "map<string,variant>").isNotNull(), F.lit(False))
+
+
 def _path_types(v: Column, path: str) -> Column:
     """JSON type names at ``path``: a scalar, or an array for list elements."""
     if path.startswith("attribution."):
@@ -82,8 +91,7 @@ def line_flags(lines: DataFrame) -> DataFrame:
     v = F.try_parse_json(F.col("line"))
     out = (lines.withColumn("_v", v)
            .withColumn("is_blank", F.col("line").rlike(r"^\s*$"))
-           .withColumn("is_object", F.coalesce(
-               F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))))
+           .withColumn("is_object", is_json_object(F.col("_v"))))
     cols = []
     for path, kind in REQUIRED_PATHS:
         t = _path_types(F.col("_v"), path)
@@ -132,8 +140,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     JSON escapes are decoded. Lines that are blank, broken, not objects or
     carry no non-null feed field drop; repeated lines stay repeated.
     """
-    objects = lines.where(F.coalesce(
-        F.schema_of_variant(F.try_parse_json("line")).startswith("OBJECT"), F.lit(False)))
+    objects = lines.where(is_json_object(F.try_parse_json("line")))
     parsed = objects.select("file_key", F.from_json("line", FEED_SCHEMA).alias("_r"))
     flat = parsed.select("file_key", "_r.*")
     return drop_all_null_feed(flat)

@@ -77,3 +77,34 @@ def test_large_side_paths_equal_broadcast_paths(spark, tables_odd):
     centroids = centroid_points(spark.read.parquet(f"{tables_odd}/zip_centroids.parquet"))
     assert (sorted(nearest_targets(stations, centroids, broadcast_rows=0).collect())
             == sorted(nearest_targets(stations, centroids).collect()))
+
+
+def test_hot_station_join_is_split_and_exact(spark):
+    from collections import Counter
+    from contextlib import ExitStack
+
+    from airshed.operators.enrich import tag_with_zip
+    from airshed.session import session_conf
+    # Made-up readings: one station carries 300 000 rows, 200 others 1 000 each.
+    hot = spark.range(300_000).select(F.lit(1.0).alias("latitude"), F.lit(1.0).alias("longitude"),
+                                      F.col("id").cast("double").alias("value"))
+    cold = spark.range(200_000).select((F.col("id") % 200 + 2).cast("double").alias("latitude"),
+                                       F.lit(1.0).alias("longitude"),
+                                       F.col("id").cast("double").alias("value"))
+    readings = hot.unionByName(cold)
+    index = spark.range(1, 202).select(F.col("id").cast("double").alias("latitude"),
+                                       F.lit(1.0).alias("longitude"),
+                                       (F.col("id") + 85000).alias("zip"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1MB",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256KB",
+                "spark.sql.shuffle.partitions": "16"}
+    with ExitStack() as stack:
+        for key, value in settings.items():
+            stack.enter_context(session_conf(spark, key, value))
+        joined = tag_with_zip(readings, index, broadcast_rows=0)
+        rows = joined.collect()
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "skew=true" in plan
+    by_zip = Counter(r.zip for r in rows)
+    assert by_zip[85001] == 300_000 and len(by_zip) == 201 and sum(by_zip.values()) == 500_000

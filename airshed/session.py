@@ -13,7 +13,7 @@ import tempfile
 import uuid
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def ensure_utc(spark: SparkSession) -> None:
@@ -49,6 +49,21 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/airshed/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and return it reread.
+
+    This cuts lineage: a lost executor costs a file read, not the work behind
+    the table. The folder is new for each call and Spark's JVM deletes it when
+    the session's process ends.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, job)
+    df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def session_conf(spark: SparkSession, key: str, value: str | None):
     """Set a session setting for the duration of a block (``None`` leaves it).

@@ -214,7 +214,8 @@ def _verified(source: DataFrame, groups: DataFrame, width: int, percent: int) ->
             yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(rows, pa.binary())],
                                              ["class_id", "group", "part", "parts", "shingles"])
 
-    texts = (source.join(placed.withColumnRenamed("class_id", "doc_id"), "doc_id")
+    # The list of candidates grows with the corpus, so it is never broadcast.
+    texts = (source.join(placed.withColumnRenamed("class_id", "doc_id").hint("merge"), "doc_id")
              .select("doc_id", "group", "part", "parts", "text"))
     held = (texts.mapInArrow(sets, "class_id long, group long, part int, parts int, shingles binary")
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))

@@ -123,7 +123,8 @@ def _compared(docs: DataFrame, places: DataFrame) -> DataFrame:
             matches, lambda m: F.coalesce(m["item_id"], F.lit("")))))
     none = F.array().cast("array<string>")
     kept = [c for c in docs.columns if c not in ("_k1", "_k2", "_text")]
-    matched = (docs.join(places, ["_k1", "_k2"], "left")
+    # The places found grow with the corpus, so they are never broadcast.
+    matched = (docs.join(places.hint("merge"), ["_k1", "_k2"], "left")
                .select(*kept, words(F.col("_text")).alias("_words"), "_places")
                .withColumn("_matches", F.transform("_places", windows)))
     exact = F.filter("_matches", lambda m: F.size(m["hit"]) > 0)

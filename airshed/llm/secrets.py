@@ -156,7 +156,8 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     none = F.array().cast(SPANS)
     keyed = docs.select("*", *_keys())
     if indexed:
-        keyed = keyed.join(_candidates(docs, indexed), ["_k1", "_k2"], "left")
+        # The candidates grow with the corpus, so they are never broadcast.
+        keyed = keyed.join(_candidates(docs, indexed).hint("merge"), ["_k1", "_k2"], "left")
     found = []
     for order, rule in enumerate(rules):
         search = (F.array_contains("_kinds", rule.kind) if rule.kind in indexed

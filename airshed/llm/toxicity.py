@@ -23,6 +23,8 @@ LEXICON = ("clown", "disgusting", "dumb", "idiot", "imbecile", "loser", "moron",
            "scum", "stupid", "trash", "vermin", "worthless")
 #: Lengths in bytes of the word beginnings that may become voters.
 PREFIXES = (4, 5, 6)
+#: A voter's weight before training, in log-odds.
+START = 3.0
 
 
 @dataclass(frozen=True)
@@ -118,13 +120,14 @@ def fit(sample: pa.Table, *, support: int = 3, precision: float = 0.9, cover: in
         sets += [np.unique(marks[low:high]) for low, high in zip(at[:-1], at[1:])]
     voters = np.unique(np.concatenate([_lexicon_marks(), _mine(sets, y, support, precision, cover)]))
     if not y.any() or y.all():
-        return ToxicityModel(voters, np.full(len(voters), 3.0), -3.0)
+        return ToxicityModel(voters, np.full(len(voters), START), -START)
     votes = np.stack([np.isin(voters, s, assume_unique=True) for s in sets]).astype(np.float64)
     target = _posteriors(votes, y)
-    weights, bias = np.zeros(len(voters)), 0.0
+    # Voters that the sample never heard keep the weight that voters start with.
+    weights, bias = np.full(len(voters), START), 0.0
     for _ in range(steps):
         error = 1 / (1 + np.exp(-(votes @ weights + bias))) - target
-        weights -= 2.0 * (votes.T @ error / len(votes) + 1e-4 * (weights - 3))
+        weights -= 2.0 * (votes.T @ error / len(votes) + 1e-4 * (weights - START))
         bias -= 2.0 * error.mean()
     return ToxicityModel(voters, weights, float(bias))
 

@@ -15,13 +15,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Date, time and offset of an ISO 8601 instant; a bare cast would also take "12:30" for today.
+_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}([.,]\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$"
+
+
 def event_time(local_text: Column | str) -> Column:
     """The instant named by an ISO 8601 text with offset, or null.
 
     ``'2020-03-15T20:00:00-07:00'`` is 2020-03-16 03:00 UTC. Empty, malformed
     or null text gives null instead of failing the job.
     """
-    return _col(local_text).try_cast("timestamp")
+    text = _col(local_text)
+    return F.when(text.rlike(_INSTANT), text).try_cast("timestamp")
 
 
 def utc_date(ts: Column | str) -> Column:

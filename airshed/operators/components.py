@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.geo import manhattan_distance
+from airshed.operators.graph import connected_components
 from airshed.operators.spatial import valid_point
-from airshed.session import shared_dir
 
 
 def proximity_links(points: DataFrame, radius: float) -> DataFrame:
@@ -32,48 +32,23 @@ def proximity_links(points: DataFrame, radius: float) -> DataFrame:
     return pairs.where(near & differs).select("a_lat", "a_lng", "b_lat", "b_lng")
 
 
-def colocated_groups(readings: DataFrame, *, radius: float = 0.0001,
-                     max_rounds: int = 64) -> DataFrame:
+def colocated_groups(readings: DataFrame, *, radius: float = 0.0001) -> DataFrame:
     """Group positions chained together by links of at most ``radius`` degrees.
 
     Each position is labelled with the smallest (latitude, longitude) point
-    of its connected component. Labels spread by min-propagation over the
-    links, with pointer jumping (a label's own label) to halve chains each
-    round; every round is checkpointed to the shared folder, so lineage
-    stays short and a lost executor recomputes one round at most.
+    of its connected component, however long the chain between them is.
     Output: latitude, longitude, group_lat, group_lng, size.
     """
-    spark = readings.sparkSession
-    shared_dir(spark)
     points = (readings.select("latitude", "longitude")
               .where(valid_point(F.col("latitude"), F.col("longitude"))).distinct())
-    links = proximity_links(points, radius).checkpoint()
-    labels = points.select("latitude", "longitude",
-                           F.struct(F.col("latitude").alias("lat"),
-                                    F.col("longitude").alias("lng")).alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        via_links = (links.join(labels.select(F.col("latitude").alias("b_lat"),
-                                              F.col("longitude").alias("b_lng"), "label"),
-                                ["b_lat", "b_lng"])
-                     .select(F.col("a_lat").alias("latitude"), F.col("a_lng").alias("longitude"),
-                             "label"))
-        spread = (labels.unionByName(via_links)
-                  .groupBy("latitude", "longitude").agg(F.min("label").alias("label")))
-        jumped = (spread.join(spread.select(F.col("latitude").alias("_jl"),
-                                            F.col("longitude").alias("_jg"),
-                                            F.col("label").alias("_jlabel")),
-                              (F.col("label.lat") == F.col("_jl"))
-                              & (F.col("label.lng") == F.col("_jg")), "left")
-                  .select("latitude", "longitude",
-                          F.least(F.col("label"), F.coalesce("_jlabel", "label")).alias("label"))
-                  .checkpoint())
-        changed = (jumped.join(labels.select("latitude", "longitude",
-                                             F.col("label").alias("_old")),
-                               ["latitude", "longitude"])
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
+    links = proximity_links(points, radius).select(
+        F.struct(F.col("a_lat").alias("lat"), F.col("a_lng").alias("lng")).alias("a"),
+        F.struct(F.col("b_lat").alias("lat"), F.col("b_lng").alias("lng")).alias("b"))
+    found = connected_components(links).select(
+        F.col("node.lat").alias("latitude"), F.col("node.lng").alias("longitude"), "component")
+    own = F.struct(F.col("latitude").alias("lat"), F.col("longitude").alias("lng"))
+    labels = (points.join(found, ["latitude", "longitude"], "left")
+              .select("latitude", "longitude", F.coalesce("component", own).alias("label")))
     size = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return (labels.join(size, "label")
             .select("latitude", "longitude", F.col("label.lat").alias("group_lat"),

@@ -162,18 +162,20 @@ def rejected_lines(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
     return lines.join(bad, "file_key").select("file_key", "line_no", "line", "problems")
 
 
-def notification_keys(notifications: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def notification_keys(notifications: DataFrame, carry: tuple[str, ...] = (), *,
+                      distinct: bool = True) -> DataFrame:
     """Object keys named by file-arrival messages: (message_id, pos, key).
 
     The body is JSON whose ``Message`` field is a JSON string holding
     ``Records[].s3.object.key``. Bodies or messages that are not valid JSON
     yield nothing, records without a key are skipped, and redelivered
-    copies of a message yield their rows once.
+    copies of a message yield their rows once unless ``distinct`` is false.
     """
     body = F.try_parse_json(F.col("body"))
     message = F.try_parse_json(F.try_variant_get(body, "$.Message", "string"))
     records = F.try_variant_get(message, "$.Records", "array<variant>")
-    exploded = (notifications.dropDuplicates(["message_id"])
+    once = notifications.dropDuplicates(["message_id"]) if distinct else notifications
+    exploded = (once
                 .select("message_id", *carry, F.posexplode(records).alias("pos", "_rec")))
     return (exploded
             .select("message_id", F.col("pos").cast("int").alias("pos"),

@@ -118,9 +118,8 @@ def weekly_profiles(readings: DataFrame) -> DataFrame:
     return prof.select(*keys, "readings", *scaled)
 
 
-def profile_clusters(profiles: DataFrame, parameters: list[str], *, k: int = 4,
-                     seed: int = 7) -> DataFrame:
-    """K-means clusters of weekly profiles, fitted separately per pollutant.
+def profile_clusters(profiles: DataFrame, *, k: int = 4, seed: int = 7) -> DataFrame:
+    """K-means clusters of weekly profiles, fitted separately per pollutant in them.
 
     The profiles are checkpointed once (they feed one fit per pollutant),
     and the distinct profiles per pollutant are counted in one pass so that
@@ -133,10 +132,7 @@ def profile_clusters(profiles: DataFrame, parameters: list[str], *, k: int = 4,
                     .agg(F.countDistinct(F.array(*cols)).alias("n")).collect())
     assembler = VectorAssembler(inputCols=cols, outputCol="features")
     parts = []
-    for parameter in parameters:
-        n = distinct.get(parameter, 0)
-        if n == 0:
-            continue
+    for parameter, n in sorted(distinct.items()):
         subset = assembler.transform(stored.where(F.col("parameter") == F.lit(parameter)))
         if n == 1:
             parts.append(subset.select("latitude", "longitude", "parameter",

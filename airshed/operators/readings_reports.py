@@ -58,7 +58,7 @@ def dedupe_archive(raw: DataFrame) -> DataFrame:
 
 def late_arrivals(readings_with_file: DataFrame) -> DataFrame:
     """Per (fetch date, parameter): rows, rows over a day late, and the worst lag."""
-    fetch = F.to_date(F.substring("file_key", 1, 10))
+    fetch = F.substring("file_key", 1, 10).try_cast("date")
     lag = F.datediff(F.col("fetch_date"), utc_date("time"))
     return (readings_with_file.where(F.col("time").isNotNull())
             .withColumn("fetch_date", fetch)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.time import hour_start, utc_date
@@ -24,19 +24,25 @@ def trailing_24h_mean(facts: DataFrame, keys: Sequence[str] = ("zip", "parameter
 
     Rows at the same instant (the row itself included) all count. Each row
     is placed (by one ``explode``, a single scan) in the bucket of its UTC
-    day and, as context only, in the bucket of the next day; a window over
-    one bucket then sees every row of the trailing 24 hours, so a busy
-    series is split into day-sized pieces.
+    day and, as context only, in the bucket of the next day, so a busy series
+    is split into day-sized pieces. Within a bucket the trailing sums are the
+    difference of two running totals, up to now and up to 24 hours ago, so
+    the work grows in step with the rows however dense a day is.
     """
     rows = (facts.where(F.col("time").isNotNull())
             .withColumn("_t", F.unix_micros("time"))
             .withColumn("_home", F.floor(F.col("_t") / _MICROS_PER_DAY))
             .withColumn("_day", F.explode(F.array(F.col("_home"), F.col("_home") + 1))))
-    w = (Window.partitionBy(*keys, "_day").orderBy("_t")
-         .rangeBetween(-(_MICROS_PER_DAY - 1), 0))
+    ordered = Window.partitionBy(*keys, "_day").orderBy("_t")
+    now = ordered.rangeBetween(Window.unboundedPreceding, 0)
+    before = ordered.rangeBetween(Window.unboundedPreceding, -_MICROS_PER_DAY)
+
+    def trailing(total: Column) -> Column:
+        return total.over(now) - F.coalesce(total.over(before), F.lit(0))
+    values = trailing(F.count("value"))
     return (rows
-            .withColumn("mean_24h", F.avg("value").over(w))
-            .withColumn("rows_24h", F.count(F.lit(1)).over(w))
+            .withColumn("mean_24h", F.when(values > 0, trailing(F.sum("value")) / values))
+            .withColumn("rows_24h", trailing(F.count(F.lit(1))))
             .where(F.col("_day") == F.col("_home"))
             .drop("_t", "_home", "_day"))
 

@@ -18,6 +18,7 @@ from airshed.operators.baseline import (
 from airshed.plans.common import FACTS_CTE, FLAT_READINGS_CTE, tables
 from airshed.plans.ingest import backfill, index_stations, mart_table, station_readings
 from airshed.session import run_dir
+from airshed.sources.warehouse import read_facts_by_year, write_facts_by_year
 
 
 def zip_vs_baseline(spark: SparkSession, tables_dir: str, *, zip_code: int = ZIP_CODE,
@@ -35,6 +36,22 @@ def zip_vs_baseline(spark: SparkSession, tables_dir: str, *, zip_code: int = ZIP
                                 start=start, end=end, baseline_year=baseline_year)
 
 
+def zip_vs_baseline_partitioned(spark: SparkSession, tables_dir: str, *, zip_code: int = ZIP_CODE,
+                                parameter: str = PARAMETER, start: dt.datetime = RANGE_START,
+                                end: dt.datetime = RANGE_END,
+                                baseline_year: int = BASELINE_YEAR) -> DataFrame:
+    """``zip_vs_baseline`` answered from facts stored by year and pollutant.
+
+    Only the folders of the two years and the one pollutant are read.
+    """
+    (facts,) = tables(spark, tables_dir, "aq_facts")
+    path = f"{run_dir(spark, 'dashboard_by_year')}/facts"
+    write_facts_by_year(facts, path)
+    return readings_vs_baseline(read_facts_by_year(spark, path), zip_code=zip_code,
+                                parameter=parameter, start=start, end=end,
+                                baseline_year=baseline_year)
+
+
 def mart_vs_baseline(spark: SparkSession, tables_dir: str, *, zip_code: int = ZIP_CODE,
                      parameter: str = PARAMETER, start: dt.datetime = RANGE_START,
                      end: dt.datetime = RANGE_END,

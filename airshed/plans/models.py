@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.config import POLLUTANTS
 from airshed.operators import models
 from airshed.operators.timeseries import daily_means
 from airshed.plans.common import readings, tables
@@ -27,4 +26,4 @@ def lockdown_effect_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def station_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stations clustered by the shape of their average weekly profile, per pollutant."""
     profiles = models.weekly_profiles(readings(spark, tables_dir, drop_empty=False))
-    return models.profile_clusters(profiles, list(POLLUTANTS))
+    return models.profile_clusters(profiles)

@@ -1,33 +1,33 @@
 """Parquet warehouse tables: facts, the one-ZIP mart and the station index.
 
-Layout of the fact table: Hive-style partitions ``year=/parameter=/load_id=``
-with files range-clustered and sorted by (zip, time) inside each partition,
-so that a dashboard lookup prunes on year and pollutant and skips row groups
-by ZIP statistics. Every load writes under its own ``load_id`` with dynamic
-partition overwrite: re-running a load replaces exactly its own rows and
-never touches other loads, while repeated readings inside a load stay
-repeated.
+Layout of the fact table: Hive-style partitions ``load_id=/year=/parameter=``
+with files clustered and sorted by (zip, time) inside each partition, so that
+a dashboard lookup prunes on year and pollutant and skips row groups by ZIP
+statistics. Every load owns its ``load_id`` folder and overwrites it whole:
+re-running a load replaces all its earlier rows, also those of years and
+pollutants that the new attempt no longer has, and never touches other loads,
+while repeated readings inside a load stay repeated.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airshed.functions.time import utc_year
 from airshed.schemas import FACT_COLUMNS, FACT_SCHEMA, STATION_INDEX_SCHEMA
 
-FACT_PARTITIONS = ("year", "parameter", "load_id")
+FACT_PARTITIONS = ("load_id", "year", "parameter")
 MART_PARTITIONS = ("load_id",)
 
 FACTS_TABLE_SCHEMA = T.StructType(
     [f for f in FACT_SCHEMA.fields if f.name != "parameter"]
-    + [T.StructField("year", T.IntegerType()),
-       T.StructField("parameter", T.StringType()),
-       T.StructField("load_id", T.StringType())])
+    + [T.StructField("load_id", T.StringType()),
+       T.StructField("year", T.IntegerType()),
+       T.StructField("parameter", T.StringType())])
 _MART_SCHEMA = T.StructType(list(FACT_SCHEMA.fields)
                             + [T.StructField("load_id", T.StringType())])
 
@@ -53,12 +53,14 @@ def register_table(spark: SparkSession, name: str, path: str, schema: T.StructTy
               f"{partitions} LOCATION '{path}'")
 
 
-def _overwrite_own_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+def load_folder(path: str, load_id: str) -> str:
+    """The folder of one load in a table whose first partition is ``load_id``."""
+    escaped = "".join(c if c.isalnum() or c in "-_." or ord(c) > 127 else f"%{ord(c):02X}"
+                      for c in load_id)
+    return f"{path.rstrip('/')}/load_id={escaped}"
 
 
-def write_facts(facts: DataFrame, path: str, load_id: str | Column, *,
+def write_facts(facts: DataFrame, path: str, load_id: str, *,
                 clustering: str = "hash") -> None:
     """Write one load of facts, replacing any earlier attempt of the same load.
 
@@ -71,11 +73,9 @@ def write_facts(facts: DataFrame, path: str, load_id: str | Column, *,
     the input is itself a stored table. Each file is sorted by zip and time.
     """
     create_table_if_absent(facts.sparkSession, path, FACTS_TABLE_SCHEMA, FACT_PARTITIONS)
-    load = F.lit(load_id) if isinstance(load_id, str) else load_id
-    out = (facts.select(*FACT_COLUMNS, load.alias("load_id"))
-           .withColumn("year", utc_year("time")))
-    out = _cluster(out, clustering)
-    _overwrite_own_partitions(out, path, FACT_PARTITIONS)
+    out = _cluster(facts.select(*FACT_COLUMNS).withColumn("year", utc_year("time")), clustering)
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("year", "parameter").parquet(load_folder(path, load_id)))
 
 
 # Shuffle partitions per expected (year, parameter) folder: the salt count of
@@ -107,36 +107,33 @@ def read_facts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_mart(spark: SparkSession, facts_path: str, mart_path: str,
-               load_id: str | Sequence[str], zip_code: int) -> None:
+               load_id: str, zip_code: int) -> None:
     """Materialise one load's rows of ``zip_code`` from the written facts.
 
     Reading the facts table back (pruned to the load, filtered on zip)
     avoids recomputing or caching the load's whole input.
     """
-    create_table_if_absent(spark, mart_path, _MART_SCHEMA, MART_PARTITIONS)
-    rows = (read_facts(spark, facts_path)
-            .where(F.col("load_id").isin(*([load_id] if isinstance(load_id, str) else load_id))
-                   & (F.col("zip") == F.lit(zip_code)))
-            .select(*FACT_COLUMNS, "load_id"))
-    _overwrite_own_partitions(_cluster_mart(rows), mart_path, MART_PARTITIONS)
+    rows = read_facts(spark, facts_path).where(
+        (F.col("load_id") == F.lit(load_id)) & (F.col("zip") == F.lit(zip_code)))
+    write_mart_rows(rows, mart_path, load_id)
 
 
 def _cluster_mart(rows: DataFrame) -> DataFrame:
-    """One load folder per task group, spread over day salts, sorted by time.
+    """Spread over day salts, sorted by time.
 
     The mart holds one ZIP, which may be the busiest one, so its rows are
-    spread over salts of their day rather than sent to one task per load.
+    spread over salts of their day rather than sent to one task.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salt = F.pmod(F.xxhash64("day"), F.lit(max(1, partitions // _PARTITIONS_PER_SALT)))
-    return rows.repartition("load_id", salt).sortWithinPartitions("time")
+    return rows.repartition(salt).sortWithinPartitions("time")
 
 
-def write_mart_rows(rows: DataFrame, mart_path: str) -> None:
-    """Write mart rows (fact columns plus load_id), replacing their loads' rows."""
+def write_mart_rows(rows: DataFrame, mart_path: str, load_id: str) -> None:
+    """Write one load's mart rows, replacing all its earlier ones, also by none."""
     create_table_if_absent(rows.sparkSession, mart_path, _MART_SCHEMA, MART_PARTITIONS)
-    _overwrite_own_partitions(_cluster_mart(rows.select(*FACT_COLUMNS, "load_id")),
-                              mart_path, MART_PARTITIONS)
+    (_cluster_mart(rows.select(*FACT_COLUMNS)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").parquet(load_folder(mart_path, load_id)))
 
 
 def read_mart(spark: SparkSession, path: str) -> DataFrame:

@@ -9,17 +9,19 @@ inside ``foreachBatch``:
 3. parses accepted lines, normalizes them, keeps one country and tags them
    with ZIP codes through a fresh read of the station index, so index rows
    added between files apply to later files;
-4. writes the facts, then the one-ZIP mart, both under ``load_id`` = the
-   file key with dynamic partition overwrite.
+4. writes the facts, then the one-ZIP mart, both as one load named after
+   the batch's first accepted file, replacing that load whole.
 
 The checkpoint commits a batch only after ``foreachBatch`` returns, i.e.
-after both writes; a batch replayed after a crash rewrites exactly its own
-partitions, so a restart converges to an uninterrupted run.
+after both writes; a batch replayed after a crash has the same files and
+rewrites exactly its own load, so a restart converges to an uninterrupted run.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,10 +49,19 @@ VERDICT_SCHEMA = T.StructType([
 ])
 
 
-def file_key_of(path: F.Column, segments: int = 2) -> F.Column:
-    """The last ``segments`` path components: the object key of a landed file."""
-    pattern = "([^/]+" + "/[^/]+" * (segments - 1) + ")$"
-    return F.regexp_extract(path, pattern, 1)
+def landing_root(landing_glob: str) -> str:
+    """The folder above the first wildcard of a glob."""
+    parts = landing_glob.split("/")
+    wild = next((i for i, p in enumerate(parts) if re.search(r"[*?\[{]", p)), len(parts) - 1)
+    return "/".join(parts[:wild])
+
+
+def file_key_of(path: F.Column, root: str) -> F.Column:
+    """The object key of a landed file: its decoded path below the landing root."""
+    # A plus sign stands for itself in a path, unlike in a query string.
+    plain = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    folder = unquote(urlparse(root).path).rstrip("/") + "/"
+    return F.substring(plain, F.instr(plain, folder) + len(folder), F.length(plain))
 
 
 def file_lines(files: DataFrame) -> DataFrame:
@@ -145,16 +156,15 @@ class LandedBatchLoader:
         index = read_station_index(self.spark, self.index_path)
         facts = (tag_with_zip(flat, index, broadcast=self._index_is_small(index))
                  .withColumn("zip", F.col("zip").cast("int"))
-                 .select(*FACT_COLUMNS,
-                         F.concat(F.lit(LOAD_PREFIX), F.col("file_key")).alias("load_id"))
-                 .persist())
+                 .select(*FACT_COLUMNS).persist())
+        load_id = LOAD_PREFIX + min(accepted)
         try:
-            write_facts(facts, self.facts_path, F.col("load_id"))
+            write_facts(facts, self.facts_path, load_id)
             if self.on_facts_written is not None:
                 self.on_facts_written(batch_id)
             # The mart comes from the batch's own facts: no re-listing of the
             # growing facts table per file.
-            write_mart_rows(facts.where(F.col("zip") == F.lit(self.zip_code)), self.mart_path)
+            write_mart_rows(facts.where(F.col("zip") == F.lit(self.zip_code)), self.mart_path, load_id)
         finally:
             facts.unpersist()
 
@@ -169,7 +179,8 @@ def landed_file_stream(spark: SparkSession, landing_glob: str, *,
     return (spark.readStream.format("text").option("wholetext", "true")
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .load(landing_glob)
-            .select("value", file_key_of(F.col("_metadata.file_path")).alias("file_key")))
+            .select("value", file_key_of(F.col("_metadata.file_path"), landing_root(landing_glob))
+                    .alias("file_key")))
 
 
 def ingest_landed_files(spark: SparkSession, landing_glob: str, checkpoint: str,
@@ -204,9 +215,8 @@ def late_rows_per_file(readings: DataFrame, landed_on: F.Column) -> DataFrame:
 
 
 def landing_date(file_key: F.Column) -> F.Column:
-    """The date prefix (YYYY-MM-DD) of a landed file's key."""
-    return F.to_date(F.substring(file_key, 1, 10))
-
+    """The date prefix (YYYY-MM-DD) of a landed file's key, or null without one."""
+    return F.substring(file_key, 1, 10).try_cast("date")
 
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:

@@ -65,7 +65,7 @@ def test_profile_clusters_separate_two_shapes(spark):
             peak = (t.weekday() < 5 and 7 <= t.hour <= 9) if morning else (t.weekday() >= 5 and t.hour >= 20)
             rows.append((10.0 + s, -100.0, "pm25", t, 30.0 if peak else 5.0))
     df = spark.createDataFrame(rows, "latitude double, longitude double, parameter string, time timestamp, value double")
-    out = models.profile_clusters(models.weekly_profiles(df), ["pm25"], k=2).collect()
+    out = models.profile_clusters(models.weekly_profiles(df), k=2).collect()
     cluster = {r.latitude: r.cluster for r in out}
     assert len({cluster[10.0], cluster[11.0], cluster[12.0]}) == 1
     assert len({cluster[13.0], cluster[14.0], cluster[15.0]}) == 1

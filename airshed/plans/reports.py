@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from airshed.config import PM25_DAILY_LIMIT
 from airshed.operators import facts_reports as fr
 from airshed.operators import aqi, stats, timeseries
+from airshed.operators.onset import level_shift
+from airshed.operators.units import in_common_units
 from airshed.plans.common import FACTS_CTE, tables
+from airshed.session import written
 
 
 def _facts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,6 +116,17 @@ def pm25_from_pm10_imputation(spark: SparkSession, tables_dir: str) -> DataFrame
     return stats.impute_pm25_from_pm10(_facts(spark, tables_dir))
 
 
+def facts_in_common_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact table rewritten with one spelling and one unit per pollutant."""
+    return written(in_common_units(_facts(spark, tables_dir)), "common-units")
+
+
+def lockdown_onset_by_zip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The date in spring 2020 on which each ZIP's level of each pollutant shifted."""
+    return level_shift(_facts(spark, tables_dir))
+
+
+
 # --- expected results in SQL (DuckDB), compared with the jobs by the tests ---
 
 DAILY_ZIP_MEANS_SQL = f"""
@@ -293,3 +307,45 @@ SELECT t.zip, t.date, t.daily_mean, t.rows,
   b.category
 FROM t LEFT JOIN b ON t.c >= b.c_lo AND (t.c <= b.c_hi OR b.c_lo = 225.5)
 """
+
+FACTS_IN_COMMON_UNITS_SQL = f"""
+WITH {FACTS_CTE}, named AS (
+  SELECT *, trim(lower(parameter)) AS p, trim(lower(unit)) AS u,
+    CASE WHEN trim(lower(unit)) = 'ppm' THEN CASE trim(lower(parameter))
+      WHEN 'o3' THEN 48.00::DOUBLE WHEN 'no2' THEN 46.01 WHEN 'so2' THEN 64.07 WHEN 'co' THEN 28.01 END END AS mass
+  FROM af
+)
+SELECT time, week, day, zip, p AS parameter,
+  CASE WHEN mass IS NOT NULL OR u IN ('\u00b5g/m\u00b3', '\u03bcg/m\u00b3', 'ug/m3')
+       THEN '\u00b5g/m\u00b3' ELSE unit END AS unit,
+  CASE WHEN mass IS NULL OR value = -999 THEN value ELSE value * 1000 * mass / 24.45::DOUBLE END AS value
+FROM named
+"""
+
+LOCKDOWN_ONSET_BY_ZIP_SQL = f"""
+WITH {FACTS_CTE}, d AS (
+  SELECT zip, parameter, unit, CAST(time AS DATE) AS date, avg(value) AS level
+  FROM af WHERE value >= 0 AND NOT isnan(value)
+    AND CAST(time AS DATE) BETWEEN DATE '2020-02-01' AND DATE '2020-05-10' GROUP BY ALL
+), splits AS (
+  SELECT a.zip, a.parameter, a.unit, a.date,
+    avg(b.level) FILTER (b.date < a.date) AS mean_before, avg(b.level) FILTER (b.date >= a.date) AS mean_after,
+    var_pop(b.level) FILTER (b.date < a.date) * count(*) FILTER (b.date < a.date)
+      + var_pop(b.level) FILTER (b.date >= a.date) * count(*) FILTER (b.date >= a.date) AS error
+  FROM d a JOIN d b ON a.zip IS NOT DISTINCT FROM b.zip AND a.parameter IS NOT DISTINCT FROM b.parameter
+    AND a.unit IS NOT DISTINCT FROM b.unit
+  GROUP BY ALL
+  HAVING count(*) FILTER (b.date < a.date) >= 7 AND count(*) FILTER (b.date >= a.date) >= 7
+    AND max(b.level) - min(b.level) > 1e-9
+), best AS (
+  SELECT zip, parameter, unit, min(error) * (1 + 1e-9) AS most FROM splits GROUP BY ALL
+), onset AS (
+  SELECT s.* FROM splits s JOIN best b ON s.zip IS NOT DISTINCT FROM b.zip
+    AND s.parameter IS NOT DISTINCT FROM b.parameter AND s.unit IS NOT DISTINCT FROM b.unit AND error <= most
+  QUALIFY row_number() OVER (PARTITION BY s.zip, s.parameter, s.unit ORDER BY date) = 1
+), n AS (SELECT zip, parameter, unit, count(*) AS days FROM d GROUP BY ALL)
+SELECT n.*, o.date AS onset, mean_before, mean_after,
+  CASE WHEN mean_before <> 0 THEN 100 * (mean_after - mean_before) / mean_before END AS pct_change
+FROM n LEFT JOIN onset o ON n.zip IS NOT DISTINCT FROM o.zip
+  AND n.parameter IS NOT DISTINCT FROM o.parameter AND n.unit IS NOT DISTINCT FROM o.unit
+"""

@@ -73,7 +73,7 @@ def write_facts(facts: DataFrame, path: str, load_id: str, *,
     the input is itself a stored table. Each file is sorted by zip and time.
     """
     create_table_if_absent(facts.sparkSession, path, FACTS_TABLE_SCHEMA, FACT_PARTITIONS)
-    out = _cluster(facts.select(*FACT_COLUMNS).withColumn("year", utc_year("time")), clustering)
+    out = _cluster(_folder_columns(facts), clustering)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("year", "parameter").parquet(load_folder(path, load_id)))
 
@@ -101,9 +101,33 @@ def _cluster(facts: DataFrame, clustering: str) -> DataFrame:
     return out.sortWithinPartitions("year", "parameter", "zip", "time")
 
 
+def _folder_columns(facts: DataFrame) -> DataFrame:
+    """The stored columns of facts partitioned by year and pollutant.
+
+    A partition folder cannot tell an empty pollutant name from a missing one,
+    so ``empty_parameter`` keeps the difference in the files.
+    """
+    return (facts.select(*FACT_COLUMNS).withColumn("year", utc_year("time"))
+            .withColumn("empty_parameter", F.col("parameter") == ""))
+
+
+def _read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Facts as written by ``_folder_columns``, with exact pollutant names.
+
+    Named and nameless folders are read apart, so that filters on the
+    pollutant still select folders.
+    """
+    stored = spark.read.schema(T.StructType(
+        [T.StructField("empty_parameter", T.BooleanType()), *schema.fields])).parquet(path)
+    nameless = stored.where("parameter IS NULL").withColumn(
+        "parameter", F.when(F.col("empty_parameter"), F.lit("")))
+    return (stored.where("parameter IS NOT NULL").unionByName(nameless)
+            .select(*schema.fieldNames()))
+
+
 def read_facts(spark: SparkSession, path: str) -> DataFrame:
     """The fact table with its partition columns (year, parameter, load_id)."""
-    return spark.read.schema(FACTS_TABLE_SCHEMA).parquet(path)
+    return _read_partitioned(spark, path, FACTS_TABLE_SCHEMA)
 
 
 def write_mart(spark: SparkSession, facts_path: str, mart_path: str,
@@ -164,9 +188,9 @@ def write_facts_by_year(facts: DataFrame, path: str, *, clustering: str = "range
     covers a narrow ZIP range, so Parquet statistics skip row groups on ZIP
     lookups; its sampling pass re-reads the stored input table.
     """
-    out = _cluster(facts.select(*FACT_COLUMNS).withColumn("year", utc_year("time")), clustering)
+    out = _cluster(_folder_columns(facts), clustering)
     out.write.mode("errorifexists").partitionBy("year", "parameter").parquet(path)
 
 
 def read_facts_by_year(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(FACTS_BY_YEAR_SCHEMA).parquet(path)
+    return _read_partitioned(spark, path, FACTS_BY_YEAR_SCHEMA)

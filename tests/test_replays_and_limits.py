@@ -13,7 +13,9 @@ from airshed.operators.graph import connected_components
 from airshed.operators.timeseries import trailing_24h_mean
 from airshed.schemas import FACT_SCHEMA
 from airshed.session import run_dir
-from airshed.sources.warehouse import read_facts, read_mart, write_facts, write_mart
+from airshed.sources.warehouse import (
+    read_facts, read_facts_by_year, read_mart, write_facts, write_facts_by_year, write_mart,
+)
 from airshed.streaming import aggregates
 
 NOON = dt.datetime(2020, 3, 1, 12)
@@ -96,3 +98,15 @@ def test_message_a_month_late_is_counted(spark):
             1).write.mode("append").parquet(f"{base}/queue")
     got = aggregates.dedupe_notified_keys(spark, f"{base}/queue", f"{base}/ck", f"{base}/out").collect()
     assert sorted((r.key, r.messages) for r in got) == [("f1", 1), ("f2", 1), ("f3", 1), ("f4", 1)]
+
+
+def test_empty_and_missing_pollutants_stay_apart(spark):
+    rows = [(None, None, None, 1, name, "", 1.0) for name in ("", None, "pm10", " ")]
+    facts = spark.createDataFrame(rows, "time timestamp, week int, day int, zip int, parameter string, "
+                                        "unit string, value double")
+    base = run_dir(spark, "test_empty")
+    write_facts(facts, f"{base}/loads", "L")
+    write_facts_by_year(facts, f"{base}/years")
+    for table in (read_facts(spark, f"{base}/loads"), read_facts_by_year(spark, f"{base}/years")):
+        assert {r.parameter for r in table.collect()} == {"", None, "pm10", " "}
+        assert table.where("parameter = ''").count() == 1

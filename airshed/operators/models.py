@@ -55,16 +55,19 @@ _EFFECT_SCHEMA = T.StructType([
 ])
 
 
-def _fit_effect(weeks: tuple[int, int]):
+def _fit_effect(weeks: tuple[int, int], min_days: int):
     lo, hi = weeks
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+    def fit(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        zip_code, parameter = (None if pd.isna(k) else k for k in key)
         dates = pd.to_datetime(pdf["date"])
         iso = dates.dt.isocalendar()
         lockdown = ((dates.dt.year == 2020) & iso["week"].between(lo, hi)).astype(float)
         n_lock = int(lockdown.sum())
-        if n_lock == 0 or n_lock == len(pdf):
-            return pd.DataFrame(columns=[f.name for f in _EFFECT_SCHEMA.fields])
+        row = {"zip": zip_code, "parameter": parameter, "days": len(pdf), "lockdown_days": n_lock,
+               "effect": None, "baseline_level": None, "effect_pct": None}
+        if len(pdf) < min_days or n_lock in (0, len(pdf)):
+            return pd.DataFrame([row])
         season = pd.get_dummies(iso["week"].astype(int), prefix="w", drop_first=True, dtype=float)
         weekday = pd.get_dummies(dates.dt.dayofweek, prefix="d", drop_first=True, dtype=float)
         x = pd.concat([pd.Series(1.0, index=pdf.index, name="const"),
@@ -73,11 +76,8 @@ def _fit_effect(weeks: tuple[int, int]):
         coef, *_ = np.linalg.lstsq(x, y, rcond=None)
         effect = float(coef[1])
         base = float(y[lockdown.to_numpy() == 0].mean())
-        return pd.DataFrame([{
-            "zip": int(pdf["zip"].iloc[0]), "parameter": pdf["parameter"].iloc[0],
-            "days": len(pdf), "lockdown_days": n_lock, "effect": effect,
-            "baseline_level": base, "effect_pct": 100 * effect / base if base else None,
-        }])
+        return pd.DataFrame([row | {"effect": effect, "baseline_level": base,
+                                    "effect_pct": 100 * effect / base if base else None}])
     return fit
 
 
@@ -88,11 +88,10 @@ def lockdown_effect(daily: DataFrame, *, weeks: tuple[int, int] = LOCKDOWN_WEEKS
     Fits daily mean ~ 1 + lockdown + ISO-week dummies + weekday dummies by
     least squares per series (one bounded group of daily rows per series,
     via ``applyInPandas``). ``effect`` is the lockdown coefficient and
-    ``effect_pct`` it relative to the mean level outside the lockdown.
+    ``effect_pct`` it relative to the mean level outside the lockdown. Both are
+    null for series of fewer than ``min_days`` days, or with days on one side only.
     """
-    counted = daily.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("zip", "parameter")))
-    return (counted.where(F.col("_n") >= min_days).drop("_n")
-            .groupBy("zip", "parameter").applyInPandas(_fit_effect(weeks), _EFFECT_SCHEMA))
+    return daily.groupBy("zip", "parameter").applyInPandas(_fit_effect(weeks, min_days), _EFFECT_SCHEMA)
 
 
 def weekly_profiles(readings: DataFrame) -> DataFrame:

@@ -99,7 +99,8 @@ def test_models_produce_rows(spark, tables_small):
     fc = models.forecast_daily_pm25(spark, tables_small)
     assert fc.where(F.col("abs_error") < 0).count() == 0
     eff = models.lockdown_effect_model(spark, tables_small).collect()
-    assert all(r.lockdown_days > 0 for r in eff)
+    assert len(eff) == len({(r.zip, r.parameter) for r in eff}) > 0
+    assert all(r.effect is None for r in eff if r.lockdown_days in (0, r.days))
     clusters = models.station_profile_clusters(spark, tables_small)
     keys = Counter((r.latitude, r.longitude, r.parameter) for r in clusters.collect())
     assert keys and max(keys.values()) == 1

@@ -49,7 +49,10 @@ def test_lockdown_effect_recovers_a_known_shift(spark):
         rows.append((85006, "pm10", day, float(level)))
         day += dt.timedelta(days=1)
     daily = spark.createDataFrame(rows, "zip int, parameter string, date date, daily_mean double")
-    (out,) = models.lockdown_effect(daily).collect()
+    short = spark.createDataFrame(rows[:30] + [(None, None, *rows[0][2:])], daily.schema).withColumn(
+        "parameter", F.lit("o3"))
+    out, *others = models.lockdown_effect(daily.unionByName(short)).orderBy(F.desc("days")).collect()
+    assert [(r.zip, r.days, r.effect) for r in others] == [(85006, 30, None), (None, 1, None)]
     assert abs(out.effect - 5.0) < 1e-6
     assert out.lockdown_days == 56
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from airshed.plans import dashboards, ingest
+from airshed.plans import catalog, dashboards, ingest
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
@@ -17,6 +17,7 @@ CASES = [
     (ingest.build_station_index, ingest.BUILD_STATION_INDEX_SQL, None),
     (ingest.backfill_facts, ingest.BACKFILL_FACTS_SQL, None),
     (ingest.replay_load_idempotent, ingest.REPLAY_LOAD_IDEMPOTENT_SQL, None),
+    (catalog.warehouse_by_name, catalog.WAREHOUSE_BY_NAME_SQL, None),
     (ingest.zip_mart_refresh, ingest.ZIP_MART_REFRESH_SQL, None),
 ]
 

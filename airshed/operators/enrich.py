@@ -5,27 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.operators.joins import BROADCAST_ROWS, broadcast_if_small
 from airshed.schemas import FACT_COLUMNS
 
 
-def tag_with_zip(readings: DataFrame, index: DataFrame, *,
-                 broadcast_rows: int = BROADCAST_ROWS,
-                 broadcast: bool | None = None) -> DataFrame:
+def tag_with_zip(readings: DataFrame, index: DataFrame) -> DataFrame:
     """Inner join on exact (latitude, longitude): one row per reading and ZIP.
 
-    Readings of unindexed stations (or with null coordinates) drop; a
-    station indexed to k tied ZIPs yields k rows. The index is broadcast when
-    its size is proven small; otherwise a shuffle join is planned, whose
-    skewed station keys adaptive execution splits. ``broadcast`` forces the
-    choice when the caller already knows the index size.
+    Readings of unindexed stations (or with null coordinates) drop; a station
+    indexed to k tied ZIPs yields k rows. The join carries no hint: Spark sends
+    the index to all tasks while its bytes allow that, and otherwise shuffles and
+    splits busy stations.
     """
-    idx = index.select("latitude", "longitude", "zip")
-    if broadcast is None:
-        idx = broadcast_if_small(idx, broadcast_rows)
-    elif broadcast:
-        idx = F.broadcast(idx)
-    return readings.join(idx, ["latitude", "longitude"], "inner")
+    return readings.join(index.select("latitude", "longitude", "zip"), ["latitude", "longitude"])
 
 
 def to_facts(tagged: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from airshed.config import PM25_DAILY_LIMIT, POLLUTANTS
 from airshed.functions.time import hour_start, month_start, utc_date, utc_year
-from airshed.operators.joins import broadcast_if_small
 
 
 def measured(facts: DataFrame) -> DataFrame:
@@ -108,10 +107,10 @@ def approx_percentiles(facts: DataFrame, *, accuracy: int = 1_000) -> DataFrame:
 def with_state(facts: DataFrame, centroids: DataFrame) -> DataFrame:
     """Facts joined to their ZIP's centroid rows (state_id added; unmatched drop).
 
-    The ZIP dimension is bounded, so it is broadcast when its size allows.
+    Two narrow columns of the ZIP dimension are joined, which Spark broadcasts by size.
     """
     dim = centroids.select(F.col("zip").alias("_czip"), "state_id")
-    return (facts.join(broadcast_if_small(dim), F.col("zip") == F.col("_czip"), "inner")
+    return (facts.join(dim, F.col("zip") == F.col("_czip"), "inner")
             .drop("_czip"))
 
 

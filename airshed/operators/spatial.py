@@ -7,7 +7,7 @@ grid equi-join:
 
 1. Both sides are bucketed into square cells of ``c`` degrees.
 2. Each point probes the 3x3 block of cells around its own cell (an
-   equi-join on the cell id, broadcast when the target side is proven small).
+   equi-join on the cell id, broadcast by Spark when the targets are small).
 3. Any target outside that block is more than ``c`` away, so when the
    ``k``-th smallest distinct distance found in the block is below ``c``,
    the point's ranks 1..k are final, ties included.
@@ -29,7 +29,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.geo import manhattan_distance
-from airshed.operators.joins import BROADCAST_ROWS
 from airshed.session import shared_dir
 
 # Smallest first cell, in degrees, and the growth factor between levels.
@@ -84,8 +83,7 @@ def nearest_targets(points: DataFrame, targets: DataFrame, *,
                     target_cols: Sequence[str] = ("lat", "lng"),
                     target_keys: Sequence[str] = ("zip",),
                     k: int = 1,
-                    cell_sizes: Sequence[float] | None = None,
-                    broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+                    cell_sizes: Sequence[float] | None = None) -> DataFrame:
     """For each point, the targets in its ``k`` smallest distinct distances.
 
     ``points`` holds distinct positions in ``point_cols``; ``targets`` holds
@@ -109,13 +107,9 @@ def nearest_targets(points: DataFrame, targets: DataFrame, *,
     stats = tgt.agg(F.count(F.lit(1)).alias("n"),
                     F.min("_tlat").alias("lat0"), F.max("_tlat").alias("lat1"),
                     F.min("_tlng").alias("lng0"), F.max("_tlng").alias("lng1")).first()
-    small = stats["n"] <= broadcast_rows
     if cell_sizes is None:
         cell_sizes = adaptive_cell_sizes(stats)
 
-    def maybe_broadcast(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
-
     out_cols = [plat, plng, *target_keys, "distance", "rank"]
     dist = manhattan_distance(F.col(plat), F.col(plng), F.col("_tlat"), F.col("_tlng"))
     # Each level's settled and open points are checkpointed to the shared
@@ -133,7 +127,7 @@ def nearest_targets(points: DataFrame, targets: DataFrame, *,
                  .withColumn("_ci", F.floor(F.col(plat) / c) + F.col("_o.di"))
                  .withColumn("_cj", F.floor(F.col(plng) / c) + F.col("_o.dj"))
                  .drop("_o"))
-        cand = probe.join(maybe_broadcast(cells), ["_ci", "_cj"]).withColumn("distance", dist)
+        cand = probe.join(cells, ["_ci", "_cj"]).withColumn("distance", dist)
         ranked = _rank_candidates(cand, [plat, plng], k)
         w = Window.partitionBy(plat, plng)
         done = (ranked
@@ -147,7 +141,7 @@ def nearest_targets(points: DataFrame, targets: DataFrame, *,
                                    "left_anti").checkpoint()
         if remaining.isEmpty():
             break
-    rest = remaining.crossJoin(maybe_broadcast(tgt)).withColumn("distance", dist)
+    rest = remaining.crossJoin(tgt).withColumn("distance", dist)
     settled.append(_rank_candidates(rest, [plat, plng], k).select(*out_cols))
     result = settled[0]
     for part in settled[1:]:

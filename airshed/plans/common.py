@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airshed.config import ACTIVE_AFTER, COUNTRY
 from airshed.operators.normalize import normalize_readings, us_readings
 from airshed.operators.station_index import active_stations, station_index
-from airshed.session import ensure_utc
+from airshed.session import ensure_utc, written
 from airshed.sources.tables import read_table
 
 
@@ -25,9 +25,12 @@ def readings(spark: SparkSession, tables_dir: str, **kwargs) -> DataFrame:
 
 def index_from(readings_df: DataFrame, centroids: DataFrame, *,
                country: str = COUNTRY, active_after=ACTIVE_AFTER) -> DataFrame:
-    """The station index built from flat readings and ZIP centroids."""
+    """The station index built from flat readings and ZIP centroids.
+
+    It is stored, so that Spark knows its size when it plans a join with it.
+    """
     stations = active_stations(readings_df, country=country, active_after=active_after)
-    return station_index(stations, centroids)
+    return written(station_index(stations, centroids), "station-index")
 
 
 def us_readings_with_index(spark: SparkSession, tables_dir: str,

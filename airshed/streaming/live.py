@@ -1,11 +1,12 @@
 """Live ingest: landed NDJSON files into the facts and the mart, file by file.
 
-The stream reads each landed file whole (``wholetext``), one file per
-trigger, and drains what is waiting (``availableNow``). Every micro-batch,
-inside ``foreachBatch``:
+The stream takes landed files one per trigger and drains what is waiting
+(``availableNow``). A file is read by line, so several tasks share a large one.
+Every micro-batch, inside ``foreachBatch``:
 
-1. splits files into numbered lines and judges each file (schema verdict);
-2. appends the lines of rejected files to the quarantine table, once;
+1. judges each file (schema verdict);
+2. numbers the lines of rejected files and appends them to the quarantine
+   table, once;
 3. parses accepted lines, normalizes them, keeps one country and tags them
    with ZIP codes through a fresh read of the station index, so index rows
    added between files apply to later files;
@@ -23,7 +24,7 @@ import re
 from collections.abc import Callable
 from urllib.parse import unquote, urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,7 +32,6 @@ from airshed.config import COUNTRY, ZIP_CODE
 from airshed.functions.time import utc_date
 from airshed.operators import landing
 from airshed.operators.enrich import tag_with_zip
-from airshed.operators.joins import BROADCAST_ROWS, broadcast_if_small, has_at_most
 from airshed.operators.normalize import normalize_readings, us_readings
 from airshed.operators.station_index import active_stations
 from airshed.schemas import FACT_COLUMNS, QUARANTINE_SCHEMA
@@ -64,15 +64,30 @@ def file_key_of(path: F.Column, root: str) -> F.Column:
     return F.substring(plain, F.instr(plain, folder) + len(folder), F.length(plain))
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """Whole files (value, file_key) as numbered lines (file_key, line_no, line).
+def landed_lines(text: DataFrame, root: str) -> DataFrame:
+    """Lines of landed files: line, file_key, and the block of the file they stand in.
 
-    A final newline ends the last line rather than starting an empty one.
+    ``text`` is a text source read with ``lineSep`` set to a newline.
     """
-    text = F.col("value")
-    body = F.when(text.endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(text)
-    return (files.select("file_key", F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line"))
-            .select("file_key", (F.col("_pos") + 1).cast("int").alias("line_no"), "line"))
+    return text.select(F.col("value").alias("line"),
+                       file_key_of(F.col("_metadata.file_path"), root).alias("file_key"),
+                       F.col("_metadata.file_block_start").alias("block"))
+
+
+def numbered(lines: DataFrame) -> DataFrame:
+    """``lines`` of whole files as (file_key, line_no, line), numbered from 1 in each file.
+
+    One task reads a block in order, so the row ids of its lines are gapless. With
+    the number of lines in the blocks before it they give the place in the file,
+    and no task has to gather a file.
+    """
+    rows = lines.withColumn("_id", F.monotonically_increasing_id())
+    before = Window.partitionBy("file_key").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = (rows.groupBy("file_key", "block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+              .select("file_key", "block",
+                      (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift")))
+    return (rows.join(shifts, ["file_key", "block"])
+            .select("file_key", (F.col("_id") + F.col("_shift")).cast("int").alias("line_no"), "line"))
 
 
 class LandedBatchLoader:
@@ -95,7 +110,6 @@ class LandedBatchLoader:
         self.zip_code = zip_code
         self.centroids = centroids
         self.on_facts_written = on_facts_written
-        self._small_index: bool | None = None
 
     @property
     def facts_path(self) -> str:
@@ -121,42 +135,39 @@ class LandedBatchLoader:
         raw = landing.parse_lines(landing.accepted_lines(lines, verdicts))
         return normalize_readings(raw, carry=["file_key"])
 
-    def load(self, files: DataFrame, batch_id: int) -> None:
-        """Judge, quarantine and load the files of one micro-batch.
+    def load(self, lines: DataFrame, batch_id: int) -> dict[str, tuple[bool, int, int]]:
+        """Judge, quarantine and load the files of one micro-batch, given by line.
 
         The verdicts (one small row per file of the batch) are collected
-        once; the quarantine write runs only when a file is rejected.
+        once; the quarantine write runs only when a file is rejected. Returns
+        for each file whether it was accepted and its rows in facts and mart.
         """
         # The batch's own session carries the stream's settings (for example
         # its shuffle-partition count); every query of the batch uses it.
-        self.spark = files.sparkSession
+        self.spark = lines.sparkSession
         ensure_utc(self.spark)
-        lines = file_lines(files).persist()
+        lines = lines.persist()
         try:
             rows = landing.file_verdicts(lines).collect()
             verdicts = self.spark.createDataFrame(rows, VERDICT_SCHEMA)
-            if any(not r.accepted for r in rows):
-                self.quarantine(lines, verdicts)
             accepted = [r.file_key for r in rows if r.accepted]
-            if accepted:
-                self._load_accepted(lines, verdicts, accepted, batch_id)
+            rejected = [r.file_key for r in rows if not r.accepted]
+            if rejected:
+                self.quarantine(numbered(lines.where(F.col("file_key").isin(rejected))), verdicts)
+            loaded = self._load_accepted(lines, verdicts, accepted, batch_id) if accepted else {}
+            return {r.file_key: (r.accepted, *loaded.get(r.file_key, (0, 0))) for r in rows}
         finally:
             lines.unpersist()
 
-    def _index_is_small(self, index: DataFrame) -> bool:
-        if self._small_index is None or self.centroids is not None:
-            self._small_index = has_at_most(index, BROADCAST_ROWS)
-        return self._small_index
-
     def _load_accepted(self, lines: DataFrame, verdicts: DataFrame, accepted: list[str],
-                       batch_id: int) -> None:
+                       batch_id: int) -> dict[str, tuple[int, int]]:
         flat = us_readings(self.readings(lines, verdicts), self.country)
         if self.centroids is not None:
             self._refresh_index(flat)
         index = read_station_index(self.spark, self.index_path)
-        facts = (tag_with_zip(flat, index, broadcast=self._index_is_small(index))
-                 .withColumn("zip", F.col("zip").cast("int"))
-                 .select(*FACT_COLUMNS).persist())
+        facts = (tag_with_zip(flat, index).withColumn("zip", F.col("zip").cast("int"))
+                 .select("file_key", *FACT_COLUMNS).persist())
+        in_mart = F.col("zip") == F.lit(self.zip_code)
         load_id = LOAD_PREFIX + min(accepted)
         try:
             write_facts(facts, self.facts_path, load_id)
@@ -164,7 +175,10 @@ class LandedBatchLoader:
                 self.on_facts_written(batch_id)
             # The mart comes from the batch's own facts: no re-listing of the
             # growing facts table per file.
-            write_mart_rows(facts.where(F.col("zip") == F.lit(self.zip_code)), self.mart_path, load_id)
+            write_mart_rows(facts.where(in_mart), self.mart_path, load_id)
+            counts = facts.groupBy("file_key").agg(F.count(F.lit(1)).alias("facts"),
+                                                   F.count_if(in_mart).alias("mart_facts"))
+            return {r.file_key: (r.facts, r.mart_facts) for r in counts.collect()}
         finally:
             facts.unpersist()
 
@@ -175,12 +189,10 @@ class LandedBatchLoader:
 
 def landed_file_stream(spark: SparkSession, landing_glob: str, *,
                        max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream of whole landed files: (value, file_key), oldest first."""
-    return (spark.readStream.format("text").option("wholetext", "true")
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .load(landing_glob)
-            .select("value", file_key_of(F.col("_metadata.file_path"), landing_root(landing_glob))
-                    .alias("file_key")))
+    """Stream of the lines of landed files, oldest file first; a batch holds whole files."""
+    return landed_lines(spark.readStream.format("text").option("lineSep", "\n")
+                        .option("maxFilesPerTrigger", max_files_per_trigger).load(landing_glob),
+                        landing_root(landing_glob))
 
 
 def ingest_landed_files(spark: SparkSession, landing_glob: str, checkpoint: str,
@@ -243,9 +255,8 @@ class PartialAggregateWriter:
         write_batch_partition(self.compute(batch), self.path, batch_id)
 
 
-def accepted_readings(files: DataFrame) -> DataFrame:
-    """Flat readings (with file_key) of the accepted files among whole files."""
-    lines = file_lines(files)
+def accepted_readings(lines: DataFrame) -> DataFrame:
+    """Flat readings (with file_key) of the accepted ones among whole files."""
     verdicts = landing.file_verdicts(lines)
     raw = landing.parse_lines(landing.accepted_lines(lines, verdicts))
     return normalize_readings(raw, carry=["file_key"])
@@ -260,8 +271,7 @@ def stream_late_row_counts(spark: SparkSession, landing_glob: str, checkpoint: s
     """
     ensure_utc(spark)
 
-    def counts(files: DataFrame) -> DataFrame:
-        lines = file_lines(files)
+    def counts(lines: DataFrame) -> DataFrame:
         verdicts = landing.file_verdicts(lines)
         raw = landing.parse_lines(landing.accepted_lines(lines, verdicts))
         per_file = late_rows_per_file(normalize_readings(raw, carry=["file_key"]),
@@ -288,11 +298,11 @@ def stream_new_stations(spark: SparkSession, landing_glob: str, checkpoint: str,
     ensure_utc(spark)
     from airshed.operators.spatial import valid_point
 
-    def unknown(files: DataFrame) -> DataFrame:
-        rows = us_readings(accepted_readings(files), country).where(
+    def unknown(lines: DataFrame) -> DataFrame:
+        rows = us_readings(accepted_readings(lines), country).where(
             valid_point(F.col("latitude"), F.col("longitude")))
         index = read_station_index(spark, index_path).select("latitude", "longitude").distinct()
-        return (rows.join(broadcast_if_small(index), ["latitude", "longitude"], "left_anti")
+        return (rows.join(index, ["latitude", "longitude"], "left_anti")
                 .groupBy("latitude", "longitude")
                 .agg(F.min("time").alias("first_seen"), F.count(F.lit(1)).alias("readings")))
 

@@ -158,17 +158,18 @@ def test_index_rows_added_between_batches_apply_to_later_files(spark):
             '"city":"c","coordinates":{"latitude":1.5,"longitude":2.5},"country":"US",'
             '"date":{"local":"2020-12-01T00:00:00-05:00","utc":"2020-12-01T05:00:00Z"},'
             '"location":"l","mobile":false,"parameter":"pm10","sourceName":"s",'
-            '"sourceType":"t","unit":"u","value":3}\n')
+            '"sourceType":"t","unit":"u","value":3}')
     base = run_dir(spark, "test_index_between_batches")
     index_path = f"{base}/index"
     write_station_index(spark.createDataFrame([(9.0, 9.0, 1)], "latitude double, longitude double, zip bigint"),
                         index_path)
     loader = LandedBatchLoader(spark, index_path=index_path, warehouse=f"{base}/wh")
-    files = "value string, file_key string"
-    loader.load(spark.createDataFrame([(line, "2020-12-01/a.ndjson")], files), 0)
+    lines = "line string, file_key string, block long"
+    loader.load(spark.createDataFrame([(line, "2020-12-01/a.ndjson", 0)], lines), 0)
     write_station_index(spark.createDataFrame([(1.5, 2.5, 85006)], "latitude double, longitude double, zip bigint"),
                         index_path)
-    loader.load(spark.createDataFrame([(line, "2020-12-02/b.ndjson")], files), 1)
+    loaded = loader.load(spark.createDataFrame([(line, "2020-12-02/b.ndjson", 0)], lines), 1)
+    assert loaded == {"2020-12-02/b.ndjson": (True, 1, 1)}
     got = read_facts(spark, f"{base}/wh/facts").select("load_id", "zip").collect()
     assert [(r.load_id, r.zip) for r in got] == [("live/2020-12-02/b.ndjson", 85006)]
 

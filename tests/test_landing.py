@@ -51,16 +51,23 @@ def test_parse_lines_keeps_text_and_repeats(spark):
     assert out[0].city == "Phµ" and out[0].value == 2.0
 
 
-def test_file_lines_numbering_and_final_newline(spark):
-    from airshed.streaming.live import file_lines
-    # Made-up file contents: with and without a final newline, a blank last
-    # line, and a file holding a single blank line.
-    files = spark.createDataFrame([("a\nb\n", "f1"), ("a\nb", "f2"), ("a\n\n", "f3"), ("\n", "f4")],
-                                  "value string, file_key string")
-    got = {}
-    for r in file_lines(files).collect():
-        got.setdefault(r.file_key, []).append((r.line_no, r.line))
-    assert sorted(got["f1"]) == [(1, "a"), (2, "b")]
-    assert sorted(got["f2"]) == [(1, "a"), (2, "b")]
-    assert sorted(got["f3"]) == [(1, "a"), (2, "")]
-    assert sorted(got["f4"]) == [(1, "")]
+def test_lines_are_numbered_across_splits(spark, tmp_path):
+    from airshed.session import session_conf
+    from airshed.streaming.live import landed_lines, numbered
+    # Made-up file contents: with and without a final newline, blank lines, a
+    # carriage return, and a file of many splits.
+    texts = {"a b": "a\nb\n", "c": "a\nb", "d": "a\r\n\n", "e": "\n",
+             "f": "".join(f"line {k}\n" for k in range(1, 5001))}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    with session_conf(spark, "spark.sql.files.maxPartitionBytes", "4096"):
+        lines = landed_lines(spark.read.format("text").option("lineSep", "\n").load(str(tmp_path)),
+                             str(tmp_path))
+        assert lines.where("file_key = 'f'").select("block").distinct().count() > 5
+        got = {}
+        for r in numbered(lines).orderBy("line_no").collect():
+            got.setdefault(r.file_key, []).append((r.line_no, r.line))
+    assert got["a b"] == got["c"] == [(1, "a"), (2, "b")]
+    assert got["d"] == [(1, "a\r"), (2, "")]
+    assert got["e"] == [(1, "")]
+    assert got["f"] == [(k, f"line {k}") for k in range(1, 5001)]

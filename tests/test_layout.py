@@ -65,18 +65,18 @@ def test_large_side_paths_equal_broadcast_paths(spark, tables_odd):
     from airshed.session import session_conf
     us, index = us_readings_with_index(spark, tables_odd)
     small = Counter(tuple(r) for r in tag_with_zip(us, index).collect())
-    # Above the bound no hint is given; with Spark's own size-based choice
-    # off as well, the shuffle join path runs.
+    # With Spark's size-based choice off, the shuffle join path runs.
     with session_conf(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
-        large_join = tag_with_zip(us, index, broadcast_rows=0)
+        large_join = tag_with_zip(us, index)
         plan = _plan(large_join)
         assert "BroadcastHashJoin" not in plan
         assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
         assert Counter(tuple(r) for r in large_join.collect()) == small
     stations = active_stations(us)
     centroids = centroid_points(spark.read.parquet(f"{tables_odd}/zip_centroids.parquet"))
-    assert (sorted(nearest_targets(stations, centroids, broadcast_rows=0).collect())
-            == sorted(nearest_targets(stations, centroids).collect()))
+    nearest = sorted(nearest_targets(stations, centroids).collect())
+    with session_conf(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert sorted(nearest_targets(stations, centroids).collect()) == nearest
 
 
 def test_hot_station_join_is_split_and_exact(spark):
@@ -102,7 +102,7 @@ def test_hot_station_join_is_split_and_exact(spark):
     with ExitStack() as stack:
         for key, value in settings.items():
             stack.enter_context(session_conf(spark, key, value))
-        joined = tag_with_zip(readings, index, broadcast_rows=0)
+        joined = tag_with_zip(readings, index)
         rows = joined.collect()
         plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "skew=true" in plan

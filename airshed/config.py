@@ -1,8 +1,7 @@
 """Default parameters of the warehouse jobs.
 
-Every job takes these as keyword arguments; the values here are the defaults
-of the original deployment (a US network, a Phoenix dashboard ZIP and a
-pre-pandemic baseline year).
+Every job takes these as keyword arguments; the defaults describe a US network,
+a dashboard for a Phoenix ZIP and a pre-pandemic baseline year.
 """
 
 from __future__ import annotations

@@ -40,9 +40,10 @@ def _items(benchmark: DataFrame) -> DataFrame:
 
 
 def _anchors(terms: DataFrame, found: DataFrame) -> DataFrame:
-    """The rarest terms of every window of every item: item, place, term.
+    """The rarest terms of every window of every item: item, place, term, mates.
 
-    Windows with a term that no document has cannot occur and get no anchors.
+    ``mates`` are the places of all rarest terms that share a window with this
+    one, its own included. Windows with a term that no document has cannot occur and get no anchors.
     """
     ranked = (terms.join(found, "term", "left").groupBy("item")
               .agg(F.array_sort(F.collect_list(F.struct("place", F.coalesce("n", F.lit(0)).alias("n"),
@@ -56,8 +57,22 @@ def _anchors(terms: DataFrame, found: DataFrame) -> DataFrame:
         ordered = F.array_sort(window)
         return F.when(ordered[0]["n"] > 0, F.slice(ordered, 1, ANCHORS))
     return (ranked.select("item", F.explode(F.transform(starts, rarest)).alias("some"))
-            .select("item", F.explode("some").alias("t"))
-            .select("item", F.col("t.place").alias("place"), F.col("t.term").alias("term")).distinct())
+            .select("item", F.col("some.place").alias("mates"), F.explode("some").alias("t"))
+            .groupBy("item", F.col("t.place").alias("place"), F.col("t.term").alias("term"))
+            .agg(F.array_distinct(F.flatten(F.collect_set("mates"))).alias("mates")))
+
+
+def _standing() -> Column:
+    """The terms met at one start: their places in the item and in the document."""
+    return F.transform("met", lambda t: F.struct(t["place"].alias("place"),
+                                                 (F.col("start") + t["place"]).alias("at")))
+
+
+def _mates_near() -> Column:
+    """Whether a term met here has a mate around it, each being a word of its own."""
+    return F.exists("met", lambda t: F.exists("others", lambda o: (
+        F.array_contains(t["mates"], o["place"]) & (o["place"] != t["place"])
+        & (o["at"] != F.col("start") + t["place"]))))
 
 
 def _sized(side: DataFrame, rows: int) -> DataFrame:
@@ -70,8 +85,9 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, columns: list[str],
 
     ``n_hit`` counts the document's words inside any copied window of 13 item
     words (a shorter item is one window); ``item_ids`` lists the items with such
-    windows, sorted as strings; ``near_ids`` the items of which the rare terms
-    stand within ``slack`` words of their places without an exact phrase. Null
+    windows, sorted as strings; ``near_ids`` the items without an exact phrase of
+    which two rare terms of one window, or four of any, stand within ``slack``
+    words of their places, or two of any exactly at them. Null
     texts have no words; items without words are never found; repeated rows get
     equal answers. Nothing is cut short, however long a text is.
     """
@@ -88,12 +104,15 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, columns: list[str],
     postings = (docs.select(*keys, F.posexplode(words(F.col("text"))).alias("at", "term"))
                 .join(_sized(anchors, n_terms), "term")
                 .groupBy("_k1", "_k2", "item", (F.col("at") - F.col("place")).alias("start"))
-                .agg(F.count(F.lit(1)).alias("terms"))
+                .agg(F.count(F.lit(1)).alias("terms"), F.collect_list(F.struct("place", "mates")).alias("met"))
                 .join(items.select("item", "item_id", "words"), "item"))
     need = F.least(F.lit(ANCHORS), F.size("words"))
     near = Window.partitionBy("_k1", "_k2", "item").orderBy("start").rangeBetween(-slack, slack)
+    # Most rare terms stand alone; only the others are compared with those around them.
     places = (postings.withColumn("around", F.sum("terms").over(near))
-              .where((F.col("terms") >= need) | (F.col("around") >= 2 * ANCHORS))
+              .where((F.col("terms") >= need) | (F.col("around") >= ANCHORS))
+              .withColumn("others", F.flatten(F.collect_list(_standing()).over(near)))
+              .where((F.col("terms") >= need) | (F.col("around") >= 2 * ANCHORS) | _mates_near())
               .groupBy("_k1", "_k2")
               .agg(F.collect_list(F.struct("item_id", "start", (F.col("terms") >= need).alias("exact"),
                                            F.when(F.col("terms") >= need, F.col("words"))

@@ -27,19 +27,24 @@ _ASCII_LETTER = byte_class((0x41, 0x5A), (0x61, 0x7A))
 @dataclass(frozen=True)
 class LanguageModel:
     languages: list[str]
-    table: np.ndarray  # subword bucket x language
+    table: np.ndarray  # subword bucket x language, and a last row of zeros
     temperature: float
     reject_below: float  # calibrated probability under which an answer is unsure
 
 
-def _subwords(data: np.ndarray) -> list[np.ndarray]:
-    """Buckets of the subwords that begin at each byte, for both lengths."""
+def _subwords(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    """Buckets of the subwords that begin at each byte, for both lengths.
+
+    Where the text ends before the subword does, the bucket is ``BUCKETS``.
+    """
     codes = ASCII_LOWER[data].astype(np.uint64)
     codes = np.concatenate([codes, np.zeros(3, np.uint64)])
     n = len(data)
     three = codes[:n] | codes[1:n + 1] << np.uint64(8) | codes[2:n + 2] << np.uint64(16)
     four = three | codes[3:n + 3] << np.uint64(24) | np.uint64(1 << 40)
-    return [(mix(x) % np.uint64(BUCKETS)).astype(np.int64) for x in (three, four)]
+    left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(n)
+    return [np.where(left >= size, (mix(x) % np.uint64(BUCKETS)).astype(np.int64), BUCKETS)
+            for size, x in ((3, three), (4, four))]
 
 
 def fit(sample: pa.Table, *, epochs: int = 12, step: float = 20.0,
@@ -53,15 +58,15 @@ def fit(sample: pa.Table, *, epochs: int = 12, step: float = 20.0,
     labels = np.array(sample["label"].to_pylist(), dtype=object)
     languages = sorted(set(labels))
     if not languages:
-        return LanguageModel([], np.zeros((BUCKETS, 0)), 1.0, 1.0)
+        return LanguageModel([], np.zeros((BUCKETS + 1, 0)), 1.0, 1.0)
     y = np.searchsorted(languages, labels)
     x = np.zeros((len(y), BUCKETS), dtype=np.float32)
     row = 0
     for data, offsets in text_blocks(sample["text"]):
-        found = _subwords(data)
+        found = _subwords(data, offsets)
         for low, high in zip(offsets[:-1], offsets[1:]):
             for buckets in found:
-                x[row] += np.bincount(buckets[low:high], minlength=BUCKETS)
+                x[row] += np.bincount(buckets[low:high], minlength=BUCKETS + 1)[:BUCKETS]
             x[row] /= max(1.0, x[row].sum())
             row += 1
     rng = np.random.default_rng(seed)
@@ -89,14 +94,14 @@ def fit(sample: pa.Table, *, epochs: int = 12, step: float = 20.0,
     exact = np.cumsum(right[order]) / np.arange(1, len(order) + 1)
     good = np.flatnonzero(exact >= precision)
     floor = float(best.max(axis=1)[order[good[-1]]]) if len(good) else 1.0
-    return LanguageModel(languages, table, t, floor)
+    return LanguageModel(languages, np.vstack([table, np.zeros(len(languages))]), t, floor)
 
 
 def identify(docs: DataFrame, model: LanguageModel, columns: list[str]) -> DataFrame:
     """``columns`` of ``docs`` with lang_pred, score and rejected.
 
-    The whole ``text`` is read. Null texts and texts without any letter give
-    ``und`` with score 0. ``rejected`` marks answers whose calibrated
+    The whole ``text`` is read. Null texts, texts without any letter and
+    texts of fewer than three bytes give ``und`` with score 0. ``rejected`` marks answers whose calibrated
     probability is under the model's bound; a caller that wants only sure
     answers takes them as ``und``.
     """
@@ -109,11 +114,14 @@ def identify(docs: DataFrame, model: LanguageModel, columns: list[str]) -> DataF
             n = len(offsets) - 1
             best, p = np.full(n, len(names) - 1), np.zeros(n)
             if len(names) > 1:
-                three, four = _subwords(data)
+                three, four = _subwords(data, offsets)
+                size = np.diff(offsets)
+                count = np.maximum(size - 2, 0) + np.maximum(size - 3, 0)
                 logits = row_sums(model.table[three] + model.table[four], offsets)
-                logits /= np.maximum(1, 2 * np.diff(offsets))[:, None]
+                logits /= np.maximum(1, count)[:, None]
                 chances = softmax(logits / model.temperature)
-                best, p = chances.argmax(axis=1), chances.max(axis=1)
+                best = np.where(count > 0, chances.argmax(axis=1), len(names) - 1)
+                p = np.where(count > 0, chances.max(axis=1), 0.0)
             letters = row_sums(_ASCII_LETTER[data], offsets) > 0
             for k in np.flatnonzero(~letters):
                 text = texts[row + int(k)].as_py()

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.llm import (bpe, decontamination, language, near_dedup, neighbours, quality, secrets,
+from airshed.llm import (alignment, bpe, decontamination, language, near_dedup, neighbours, quality, secrets,
                          sharding, toxicity)
 from airshed.llm.scoring import labelled_sample
 from airshed.sources.tables import read_table
@@ -106,6 +106,16 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
                       adds="n_tokens long, ids_sha256 string, decoded_sha256 string", finish=digests)
 
 
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies overlap in every document, and across all of them."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return alignment.align_tokens(
+        read_table(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+        os.path.join(folder, "piece_bpe_32k.model"), ["doc_id"],
+        groups=lambda text: hashlib.sha256(text).hexdigest(),
+    ).documents.withColumnRenamed("groups", "groups_sha256")
+
+
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))

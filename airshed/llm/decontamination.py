@@ -104,7 +104,8 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, columns: list[str],
     postings = (docs.select(*keys, F.posexplode(words(F.col("text"))).alias("at", "term"))
                 .join(_sized(anchors, n_terms), "term")
                 .groupBy("_k1", "_k2", "item", (F.col("at") - F.col("place")).alias("start"))
-                .agg(F.count(F.lit(1)).alias("terms"), F.collect_list(F.struct("place", "mates")).alias("met"))
+                # A set, as repeated rows list each place again.
+                .agg(F.collect_set(F.struct("place", "mates")).alias("met")).withColumn("terms", F.size("met"))
                 .join(items.select("item", "item_id", "words"), "item"))
     need = F.least(F.lit(ANCHORS), F.size("words"))
     near = Window.partitionBy("_k1", "_k2", "item").orderBy("start").rangeBetween(-slack, slack)

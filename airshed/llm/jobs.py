@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from airshed.llm import (alignment, bpe, decontamination, language, near_dedup, neighbours, quality, secrets,
                          sharding, toxicity)
-from airshed.llm.scoring import labelled_sample
+from airshed.llm.scoring import labelled_sample, labelled_texts
 from airshed.sources.tables import read_table
 
 #: Labelled documents from which a classifier learns, at most.
@@ -40,7 +40,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """The toxicity model learnt from three quarters of the labelled documents."""
     known = labels.where(~_held_out(4, 2)).select("doc_id", F.col("toxic").alias("label"))
-    return toxicity.fit(labelled_sample(docs, known, LABEL_ROWS))
+    return toxicity.fit(labelled_texts(docs, known, LABEL_ROWS))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

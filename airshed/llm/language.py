@@ -8,6 +8,7 @@ table look-up.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +20,8 @@ from airshed.llm.words import ASCII_LOWER, byte_class, mix, row_sums, text_block
 
 #: Subword buckets and embedding width.
 BUCKETS, WIDTH = 8192, 16
+#: Bytes of text scored at a time.
+SLICE = 1 << 20
 #: What the model answers where it can't or won't name a language.
 UNKNOWN = "und"
 _ASCII_LETTER = byte_class((0x41, 0x5A), (0x61, 0x7A))
@@ -32,19 +35,26 @@ class LanguageModel:
     reject_below: float  # calibrated probability under which an answer is unsure
 
 
-def _subwords(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
-    """Buckets of the subwords that begin at each byte, for both lengths.
+def _subwords(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Buckets of the three- and four-byte subwords, and the row offsets between them.
 
-    Where the text ends before the subword does, the bucket is ``BUCKETS``.
+    Each text has a zero byte at both ends, so the shortest one has a subword.
+    Where the text ends before a subword does, its bucket is ``BUCKETS``. A long
+    text comes in several slices.
     """
-    codes = ASCII_LOWER[data].astype(np.uint64)
-    codes = np.concatenate([codes, np.zeros(3, np.uint64)])
-    n = len(data)
-    three = codes[:n] | codes[1:n + 1] << np.uint64(8) | codes[2:n + 2] << np.uint64(16)
-    four = three | codes[3:n + 3] << np.uint64(24) | np.uint64(1 << 40)
-    left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(n)
-    return [np.where(left >= size, (mix(x) % np.uint64(BUCKETS)).astype(np.int64), BUCKETS)
-            for size, x in ((3, three), (4, four))]
+    data = np.insert(ASCII_LOWER[data], np.concatenate([offsets[:-1], offsets[1:]]), 0)
+    offsets = offsets + 2 * np.arange(len(offsets))
+    for low in range(0, len(data), SLICE):
+        n = min(SLICE, len(data) - low)
+        codes = np.zeros(n + 3, np.uint64)
+        part = data[low:low + n + 3]
+        codes[:len(part)] = part
+        three = codes[:n] | codes[1:n + 1] << np.uint64(8) | codes[2:n + 2] << np.uint64(16)
+        four = three | codes[3:] << np.uint64(24) | np.uint64(1 << 40)
+        edges = np.clip(offsets, low, low + n) - low
+        left = np.repeat(offsets[1:] - low, np.diff(edges)) - np.arange(n)
+        yield edges, *(np.where(left >= size, (mix(x) % np.uint64(BUCKETS)).astype(np.int64), BUCKETS)
+                       for size, x in ((3, three), (4, four)))
 
 
 def fit(sample: pa.Table, *, epochs: int = 12, step: float = 20.0,
@@ -63,12 +73,12 @@ def fit(sample: pa.Table, *, epochs: int = 12, step: float = 20.0,
     x = np.zeros((len(y), BUCKETS), dtype=np.float32)
     row = 0
     for data, offsets in text_blocks(sample["text"]):
-        found = _subwords(data, offsets)
-        for low, high in zip(offsets[:-1], offsets[1:]):
-            for buckets in found:
-                x[row] += np.bincount(buckets[low:high], minlength=BUCKETS + 1)[:BUCKETS]
-            x[row] /= max(1.0, x[row].sum())
-            row += 1
+        for edges, *found in _subwords(data, offsets):
+            for k in np.flatnonzero(np.diff(edges)):
+                for buckets in found:
+                    x[row + k] += np.bincount(buckets[edges[k]:edges[k + 1]], minlength=BUCKETS + 1)[:BUCKETS]
+        row += len(offsets) - 1
+    x /= np.maximum(1, x.sum(axis=1, keepdims=True))
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(y))
     held, train = order[:len(y) // 5], order[len(y) // 5:]
@@ -100,10 +110,10 @@ def fit(sample: pa.Table, *, epochs: int = 12, step: float = 20.0,
 def identify(docs: DataFrame, model: LanguageModel, columns: list[str]) -> DataFrame:
     """``columns`` of ``docs`` with lang_pred, score and rejected.
 
-    The whole ``text`` is read. Null texts, texts without any letter and
-    texts of fewer than three bytes give ``und`` with score 0. ``rejected`` marks answers whose calibrated
-    probability is under the model's bound; a caller that wants only sure
-    answers takes them as ``und``.
+    The whole ``text`` is read, a slice at a time if it is long. Null texts and
+    texts without any letter give ``und`` with score 0. ``rejected`` marks answers
+    whose calibrated probability is under the model's bound; a caller that wants
+    only sure answers takes them as ``und``.
     """
     names = np.array([*model.languages, UNKNOWN], dtype=object)
 
@@ -114,10 +124,10 @@ def identify(docs: DataFrame, model: LanguageModel, columns: list[str]) -> DataF
             n = len(offsets) - 1
             best, p = np.full(n, len(names) - 1), np.zeros(n)
             if len(names) > 1:
-                three, four = _subwords(data, offsets)
                 size = np.diff(offsets)
-                count = np.maximum(size - 2, 0) + np.maximum(size - 3, 0)
-                logits = row_sums(model.table[three] + model.table[four], offsets)
+                count = size + np.maximum(size - 1, 0)
+                logits = sum(row_sums(model.table[three] + model.table[four], edges)
+                             for edges, three, four in _subwords(data, offsets))
                 logits /= np.maximum(1, count)[:, None]
                 chances = softmax(logits / model.temperature)
                 best = np.where(count > 0, chances.argmax(axis=1), len(names) - 1)

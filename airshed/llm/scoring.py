@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> pa.Table:
+def labelled_texts(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
     """Texts and labels of at most ``rows`` labelled documents, fairly drawn.
 
     ``labels`` has the columns doc_id and label. The rows with the smallest
@@ -22,7 +22,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> pa.Table:
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).select("doc_id", "label"))
     # At most ``rows`` pairs of numbers: the broadcast cannot grow with the data.
     return (docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-            .select("text", "label").toArrow())
+            .select("text", "label"))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> pa.Table:
+    """The rows of :func:`labelled_texts`, fetched."""
+    return labelled_texts(docs, labels, rows).toArrow()
 
 
 def with_scores(docs: DataFrame, columns: list[str], scores: str,

@@ -9,6 +9,7 @@ rule without mandatory trigrams searches every document.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import product
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 
 #: Most strings that a part of a pattern may stand for and still be spelt out.
 SPELLINGS = 64
+#: Matches of a text that are placed together.
+PART = 128
 SPANS = "array<struct<start:int,order:int,kind:string,end:int>>"
 _parse, _ops = re._parser.parse, re._constants
 
@@ -122,25 +125,51 @@ def _candidates(docs: DataFrame, queries: dict[str, list]) -> DataFrame:
     return held.select("_k1", "_k2", kinds.alias("_kinds")).where(F.size("_kinds") > 0)
 
 
+def _in_parts(items: Column, walk: Callable[[Column, Column], Column], kind: str) -> Column:
+    """The ``out`` of each part of an array that is walked from its start.
+
+    ``walk`` takes the struct (at, ...) that the part before left and a part. Appending
+    copies what is there, so parts keep the work on a long array from growing with its square.
+    """
+    def join(acc: Column, part: Column) -> Column:
+        return _named(walk(acc, part), lambda w: F.struct(
+            w["at"].alias("at"), F.concat(acc["parts"], F.array(w["out"])).alias("parts")))
+
+    def run(items: Column) -> Column:
+        last = F.greatest(F.floor((F.size(items) - 1) / PART), F.lit(0)).cast("int")
+        parts = F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(items, k * PART + 1, PART))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{kind}>").alias("parts"))
+        return F.aggregate(parts, start, join)["parts"]
+    return _named(items, run)
+
+
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _spans(rule: Rule, order: int) -> Column:
     """Matches of a rule as structs (start, order, kind, end) in code points."""
     pattern = F.lit(rule.pattern)
     found = F.regexp_extract_all("text", pattern, F.lit(0))
     value = F.regexp_extract_all("text", pattern, F.lit(rule.group))
     gaps = F.split("text", rule.pattern, -1)
-    steps = F.zip_with(F.slice(gaps, 1, F.size(found)), found,
-                       lambda gap, match: F.struct(F.length(gap).alias("gap"),
-                                                   F.length(match).alias("size")))
+    sizes = F.zip_with(found, value, lambda match, v: F.struct(
+        F.length(match).alias("size"), (F.length(v) >= rule.least).alias("counts")))
+    steps = F.zip_with(F.slice(gaps, 1, F.size(found)), sizes, lambda gap, s: F.struct(
+        F.length(gap).alias("gap"), s["size"].alias("size"), s["counts"].alias("counts")))
+
     def step(acc: Column, s: Column) -> Column:
         start = acc["at"] + s["gap"]
         span = F.struct(start.alias("start"), F.lit(order).alias("order"),
                         F.lit(rule.kind).alias("kind"), (start + s["size"]).alias("end"))
         return F.struct((start + s["size"]).alias("at"),
-                        F.concat(acc["spans"], F.array(span).cast(SPANS)).alias("spans"))
-    walked = F.aggregate(steps, F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")),
-                         step)["spans"]
-    long_enough = F.transform(value, lambda v: F.length(v) >= rule.least)
-    return F.filter(walked, lambda s, k: F.element_at(long_enough, k + 1))
+                        F.when(s["counts"], F.concat(acc["out"], F.array(span).cast(SPANS)))
+                        .otherwise(acc["out"]).alias("out"))
+
+    def walk(acc: Column, part: Column) -> Column:
+        return F.aggregate(part, F.struct(acc["at"].alias("at"), F.array().cast(SPANS).alias("out")), step)
+    return F.flatten(_in_parts(steps, walk, SPANS))
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -163,7 +192,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         search = (F.array_contains("_kinds", rule.kind) if rule.kind in indexed
                   else F.col("text").rlike(rule.pattern))
         found.append(F.when(search, _spans(rule, order)).otherwise(none))
-    return (keyed.withColumn("spans", F.array_sort(F.concat(*[F.coalesce(f, none) for f in found])))
+    return (keyed.withColumn("spans", F.sort_array(F.concat(*[F.coalesce(f, none) for f in found])))
             .drop("_k1", "_k2", "_kinds"))
 
 
@@ -174,13 +203,18 @@ def listed(spans: Column) -> Column:
 
 def redacted(mask: str = "[SECRET]") -> Column:
     """The text with every span, or group of overlapping spans, replaced by ``mask``."""
-    text = F.col("text")
-    walked = F.aggregate(
-        "spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        lambda acc, s: F.struct(
-            F.greatest(acc["at"], s["end"]).alias("at"),
-            F.when(s["start"] < acc["at"], acc["out"]).otherwise(F.concat(
-                acc["out"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit(mask)))
-            .alias("out")))
+    def walk(acc: Column, part: Column) -> Column:
+        # Only the stretch of text under this part is cut up.
+        end = F.greatest(F.array_max(F.transform(part, lambda s: s["end"])), acc["at"])
+        text = F.substring("text", acc["at"] + 1, end - acc["at"])
+
+        def step(done: Column, s: Column) -> Column:
+            between = F.substring(done["text"], done["at"] - acc["at"] + 1, s["start"] - done["at"])
+            return F.struct(F.greatest(done["at"], s["end"]).alias("at"), done["text"].alias("text"),
+                            F.when(s["start"] < done["at"], done["out"])
+                            .otherwise(F.concat(done["out"], between, F.lit(mask))).alias("out"))
+        return F.aggregate(part, F.struct(acc["at"].alias("at"), text.alias("text"), F.lit("").alias("out")), step)
+    last = F.array_max(F.transform("spans", lambda s: s["end"]))
     return F.when(F.size("spans") > 0, F.concat(
-        walked["out"], F.substring(text, walked["at"] + 1, F.length(text)))).otherwise(text)
+        F.array_join(_in_parts(F.col("spans"), walk, "string"), ""),
+        F.substring("text", last + 1, F.length("text")))).otherwise(F.col("text"))

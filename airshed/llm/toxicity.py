@@ -9,14 +9,17 @@ trained on those posteriors scores every text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airshed.llm.scoring import with_scores
 from airshed.llm.words import ASCII_LOWER, WORD, byte_runs, run_hashes, text_blocks
+from airshed.session import written
 
 #: Common English insults, as starting voters.
 LEXICON = ("clown", "disgusting", "dumb", "idiot", "imbecile", "loser", "moron", "pathetic",
@@ -50,37 +53,69 @@ def _lexicon_marks() -> np.ndarray:
     return np.concatenate([_marks(*block)[0][:, 0] for block in text_blocks(words)])
 
 
-def _mine(sets: list[np.ndarray], y: np.ndarray, support: int, precision: float,
-          cover: int) -> np.ndarray:
-    """Marks that tell labelled toxic texts from clean ones.
-
-    Voters are taken greedily by how many toxic texts they add that fewer than
+def _mark_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, np.ndarray]]:
+    """Label and distinct marks of each (text, label)."""
+    for batch in batches:
+        labels = iter(batch.column(1).to_pylist())
+        for data, offsets in text_blocks(batch.column(0)):
+            marks, at = _marks(data, offsets)
+            for low, high in zip(at[:-1], at[1:]):
+                yield next(labels) > 0, np.unique(marks[low:high])
+
+
+def _telling_marks(sample: DataFrame, support: int, precision: float) -> np.ndarray:
+    """Marks of at least ``support`` toxic texts, ``precision`` of whose texts are toxic."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, batch.num_rows, 500):
+                found = list(_mark_sets([batch.slice(low, 500)]))
+                marks, at = np.unique(np.concatenate([s for _, s in found]), return_inverse=True)
+                toxic = np.repeat([label for label, _ in found], [len(s) for _, s in found])
+                hits = np.bincount(at[toxic], minlength=len(marks))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(marks.view(np.int64)), pa.array(hits), pa.array(np.bincount(at) - hits)],
+                    ["mark", "hits", "misses"])
+    telling = (sample.mapInArrow(count, "mark long, hits long, misses long").groupBy("mark")
+               .agg(F.sum("hits").alias("hits"), F.sum("misses").alias("misses"))
+               .where((F.col("hits") >= support) & (F.col("hits") >= precision * (F.col("hits") + F.col("misses")))))
+    return np.sort(telling.select("mark").toArrow()["mark"].to_numpy().view(np.uint64))
+
+
+def _held_marks(sample: DataFrame, wanted: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Labels of the sample's texts and which of the ``wanted`` marks each holds."""
+    def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for label, marks in _mark_sets(batches):
+            held = np.intersect1d(marks, wanted, assume_unique=True)
+            yield pa.RecordBatch.from_arrays([pa.array([label]), pa.array([held.tobytes()], pa.binary())],
+                                             ["label", "held"])
+    rows = sample.mapInArrow(hold, "label boolean, held binary").toArrow().sort_by([("label", "ascending"),
+                                                                                     ("held", "ascending")])
+    return (np.array(rows["label"].to_pylist(), dtype=bool),
+            [np.frombuffer(held, np.uint64) for held in rows["held"].to_pylist()])
+
+
+def _mine(toxic: list[np.ndarray], telling: np.ndarray, support: int, cover: int) -> np.ndarray:
+    """The ``telling`` marks that become voters.
+
+    They are taken greedily by how many toxic texts they add that fewer than
     ``cover`` earlier voters cover, so words that merely repeat in copies of
     one toxic text add nothing and stay out.
     """
-    toxic = [s for s, label in zip(sets, y) if label]
-    if not toxic:
-        return np.zeros(0, dtype=np.uint64)
-    marks, at = np.unique(np.concatenate(toxic), return_inverse=True)
-    owner = np.repeat(np.arange(len(toxic)), [len(s) for s in toxic])
-    hits = np.bincount(at, minlength=len(marks))
-    misses = np.zeros(len(marks))
-    for s, label in zip(sets, y):
-        if not label:
-            misses[np.searchsorted(marks, s[np.isin(s, marks, assume_unique=True)])] += 1
-    good = (hits >= support) & (hits >= precision * (hits + misses))
-    keep = good[at]
-    at, owner = at[keep], owner[keep]
+    if not toxic or not len(telling):
+        return telling[:0]
+    held = [np.intersect1d(s, telling, assume_unique=True) for s in toxic]
+    at = np.searchsorted(telling, np.concatenate(held))
+    owner = np.repeat(np.arange(len(toxic)), [len(s) for s in held])
     covered, chosen = np.zeros(len(toxic), dtype=int), []
     while len(at):
-        gains = np.bincount(at[covered[owner] < cover], minlength=len(marks))
+        gains = np.bincount(at[covered[owner] < cover], minlength=len(telling))
         best = int(gains.argmax())
         if gains[best] < support:
             break
         chosen.append(best)
         covered[owner[at == best]] += 1
         owner, at = owner[at != best], at[at != best]
-    return marks[chosen]
+    return telling[chosen]
 
 
 def _posteriors(votes: np.ndarray, y: np.ndarray, rounds: int = 20) -> np.ndarray:
@@ -107,18 +142,18 @@ def _posteriors(votes: np.ndarray, y: np.ndarray, rounds: int = 20) -> np.ndarra
     return chance
 
 
-def fit(sample: pa.Table, *, support: int = 3, precision: float = 0.9, cover: int = 8,
+def fit(sample: DataFrame, *, support: int = 3, precision: float = 0.9, cover: int = 8,
         steps: int = 400) -> ToxicityModel:
     """Mine voters, estimate the label model and train the linear classifier.
 
-    ``sample`` has text and label (1: toxic). Without rows only the lexicon votes.
+    ``sample`` has text and label (1: toxic), without nulls. Its texts are read by
+    Spark tasks; only marks that may become voters are fetched. Without rows only
+    the lexicon votes.
     """
-    y = np.array(sample["label"].to_pylist(), dtype=int) > 0
-    sets = []
-    for data, offsets in text_blocks(sample["text"]):
-        marks, at = _marks(data, offsets)
-        sets += [np.unique(marks[low:high]) for low, high in zip(at[:-1], at[1:])]
-    voters = np.unique(np.concatenate([_lexicon_marks(), _mine(sets, y, support, precision, cover)]))
+    sample = written(sample, "toxicity-sample")
+    telling = _telling_marks(sample, support, precision)
+    y, sets = _held_marks(sample, np.union1d(_lexicon_marks(), telling))
+    voters = np.union1d(_lexicon_marks(), _mine([s for s, toxic in zip(sets, y) if toxic], telling, support, cover))
     if not y.any() or y.all():
         return ToxicityModel(voters, np.full(len(voters), START), -START)
     votes = np.stack([np.isin(voters, s, assume_unique=True) for s in sets]).astype(np.float64)

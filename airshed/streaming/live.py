@@ -135,12 +135,15 @@ class LandedBatchLoader:
         raw = landing.parse_lines(landing.accepted_lines(lines, verdicts))
         return normalize_readings(raw, carry=["file_key"])
 
-    def load(self, lines: DataFrame, batch_id: int) -> dict[str, tuple[bool, int, int]]:
+    def load(self, lines: DataFrame, batch_id: int,
+             load_id: str | None = None) -> dict[str, tuple[bool, int, int]]:
         """Judge, quarantine and load the files of one micro-batch, given by line.
 
         The verdicts (one small row per file of the batch) are collected
         once; the quarantine write runs only when a file is rejected. Returns
         for each file whether it was accepted and its rows in facts and mart.
+        The load is named ``load_id``, or after its first accepted file; a repeated
+        load of one name replaces the earlier one.
         """
         # The batch's own session carries the stream's settings (for example
         # its shuffle-partition count); every query of the batch uses it.
@@ -154,12 +157,13 @@ class LandedBatchLoader:
             rejected = [r.file_key for r in rows if not r.accepted]
             if rejected:
                 self.quarantine(numbered(lines.where(F.col("file_key").isin(rejected))), verdicts)
-            loaded = self._load_accepted(lines, verdicts, accepted, batch_id) if accepted else {}
+            loaded = (self._load_accepted(lines, verdicts, load_id or LOAD_PREFIX + min(accepted), batch_id)
+                      if accepted else {})
             return {r.file_key: (r.accepted, *loaded.get(r.file_key, (0, 0))) for r in rows}
         finally:
             lines.unpersist()
 
-    def _load_accepted(self, lines: DataFrame, verdicts: DataFrame, accepted: list[str],
+    def _load_accepted(self, lines: DataFrame, verdicts: DataFrame, load_id: str,
                        batch_id: int) -> dict[str, tuple[int, int]]:
         flat = us_readings(self.readings(lines, verdicts), self.country)
         if self.centroids is not None:
@@ -168,20 +172,23 @@ class LandedBatchLoader:
         facts = (tag_with_zip(flat, index).withColumn("zip", F.col("zip").cast("int"))
                  .select("file_key", *FACT_COLUMNS).persist())
         in_mart = F.col("zip") == F.lit(self.zip_code)
-        load_id = LOAD_PREFIX + min(accepted)
         try:
-            write_facts(facts, self.facts_path, load_id)
-            if self.on_facts_written is not None:
-                self.on_facts_written(batch_id)
-            # The mart comes from the batch's own facts: no re-listing of the
-            # growing facts table per file.
-            write_mart_rows(facts.where(in_mart), self.mart_path, load_id)
+            self.store(facts, load_id, batch_id)
             counts = facts.groupBy("file_key").agg(F.count(F.lit(1)).alias("facts"),
                                                    F.count_if(in_mart).alias("mart_facts"))
             return {r.file_key: (r.facts, r.mart_facts) for r in counts.collect()}
         finally:
             facts.unpersist()
 
+    def store(self, facts: DataFrame, load_id: str, batch_id: int) -> None:
+        """Write one load's facts, and those of the mart's ZIP to the mart."""
+        write_facts(facts, self.facts_path, load_id)
+        if self.on_facts_written is not None:
+            self.on_facts_written(batch_id)
+        # The mart comes from the batch's own facts: no re-listing of the
+        # growing facts table per file.
+        write_mart_rows(facts.where(F.col("zip") == F.lit(self.zip_code)), self.mart_path, load_id)
+
     def _refresh_index(self, flat: DataFrame) -> None:
         from airshed.plans.ingest import add_new_stations
         add_new_stations(self.spark, self.index_path, active_stations(flat), self.centroids)

@@ -12,6 +12,8 @@ import datetime as _dt
 COUNTRY = "US"
 # A station is indexed only if it reported strictly after this UTC instant.
 ACTIVE_AFTER = _dt.datetime(2020, 6, 6, 0, 0, 0, tzinfo=_dt.timezone.utc)
+# From this UTC instant on, the revised ZIP centroids hold.
+REVISED_FROM = _dt.datetime(2020, 7, 1, 0, 0, 0, tzinfo=_dt.timezone.utc)
 # ZIP code materialised in the one-ZIP mart and shown on the dashboard.
 ZIP_CODE = 85006
 # Pollutant shown on the dashboard.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,3 +49,16 @@ def station_index(stations: DataFrame, centroids: DataFrame, **kwargs) -> DataFr
     """The index rows (latitude, longitude, zip): one per station and tied ZIP."""
     return (station_zip_matches(stations, centroids, **kwargs)
             .select("latitude", "longitude", "zip").distinct())
+
+
+def index_history(stations: DataFrame, editions: list[tuple[dt.datetime | None, DataFrame]]) -> DataFrame:
+    """The index of each edition of the centroids, with the period in which it holds.
+
+    ``editions`` lists (start, centroids) in order of time; the first start is ``None``.
+    Adds valid_from (inclusive) and valid_to (exclusive), null where a period is open.
+    """
+    ends = [start for start, _ in editions[1:]] + [None]
+    parts = [station_index(stations, centroids).select(
+        "*", F.lit(start).cast("timestamp").alias("valid_from"), F.lit(end).cast("timestamp").alias("valid_to"))
+        for (start, centroids), end in zip(editions, ends)]
+    return reduce(DataFrame.unionByName, parts)

@@ -39,9 +39,12 @@ def trailing_24h_mean(facts: DataFrame, keys: Sequence[str] = ("zip", "parameter
 
     def trailing(total: Column) -> Column:
         return total.over(now) - F.coalesce(total.over(before), F.lit(0))
+    # A NaN in a running total would stay in it for good, so NaNs are counted instead.
+    nan = F.isnan("value")
+    total = trailing(F.sum(F.when(~nan, F.col("value"))))
     values = trailing(F.count("value"))
-    return (rows
-            .withColumn("mean_24h", F.when(values > 0, trailing(F.sum("value")) / values))
+    mean = F.when(trailing(F.count_if(nan)) > 0, float("nan")).when(values > 0, F.coalesce(total, F.lit(0.0)) / values)
+    return (rows.withColumn("mean_24h", mean)
             .withColumn("rows_24h", trailing(F.count(F.lit(1))))
             .where(F.col("_day") == F.col("_home"))
             .drop("_t", "_home", "_day"))

@@ -7,13 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.config import ACTIVE_AFTER, COUNTRY, FILL_VALUE, ZIP_CODE
-from airshed.operators.enrich import tag_with_zip, to_facts
+from airshed.config import ACTIVE_AFTER, COUNTRY, FILL_VALUE, REVISED_FROM, ZIP_CODE
+from airshed.operators.enrich import tag_with_zip, tag_with_zip_at_time, to_facts
 from airshed.operators.normalize import normalize_readings, us_readings
-from airshed.operators.station_index import active_stations, station_index
+from airshed.operators.station_index import active_stations, index_history, station_index
 from airshed.plans.common import FACTS_CTE, FLAT_READINGS_CTE, tables
 from airshed.schemas import FACT_COLUMNS, FACT_SCHEMA, STATION_INDEX_SCHEMA
-from airshed.session import ensure_utc, run_dir
+from airshed.session import ensure_utc, run_dir, written
 from airshed.sources.ndjson import read_ndjson
 from airshed.sources.warehouse import (
     create_table_if_absent, read_facts, read_facts_by_year, read_mart, read_station_index,
@@ -163,6 +163,22 @@ def backfill_facts(spark: SparkSession, tables_dir: str, *, load_id: str = "back
     return read_facts(spark, f"{base}/facts").select(*FACT_COLUMNS)
 
 
+def facts_with_zip_history(spark: SparkSession, tables_dir: str, *,
+                           revised_from: dt.datetime = REVISED_FROM) -> DataFrame:
+    """Back-fill the archive with the ZIP that each station had when it was measured.
+
+    The index is stored with the period in which each entry holds, so a later revision
+    of the centroids leaves the ZIPs of earlier readings as they were.
+    """
+    raw, old, new = tables(spark, tables_dir, "raw_readings", "zip_centroids", "zip_centroids_revised")
+    us = us_readings(station_readings(raw))
+    stations = written(active_stations(us), "active-stations")
+    history = written(index_history(stations, [(None, old), (revised_from, new)]), "index-history")
+    facts = f"{run_dir(spark, 'zip_history')}/facts"
+    write_facts(to_facts(tag_with_zip_at_time(us, history)), facts, "backfill")
+    return read_facts(spark, facts).select(*FACT_COLUMNS)
+
+
 def replay_load_idempotent(spark: SparkSession, tables_dir: str, *, load_id: str = "L1") -> DataFrame:
     """Load the archive, fail after the facts write, replay twice; read back.
 

@@ -15,8 +15,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# Date, time and offset of an ISO 8601 instant; a bare cast would also take "12:30" for today.
-_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}([.,]\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$"
+def _is_instant(text: Column) -> Column:
+    """Whether a text has the places of an ISO 8601 date, time and offset.
+
+    A bare cast would also take "12:30" for today. Tests of single places cost far
+    less than a pattern, and the cast judges the rest.
+    """
+    def signed(from_end: int) -> Column:
+        return F.substring(text, -from_end, 1).isin("+", "-")
+    offset = text.endswith("Z") | signed(6) | signed(3)
+    return (F.substring(text, 11, 1) == "T") & (F.length(text) >= len("2020-01-01T00:00Z")) & offset
 
 
 def event_time(local_text: Column | str) -> Column:
@@ -26,7 +34,7 @@ def event_time(local_text: Column | str) -> Column:
     or null text gives null instead of failing the job.
     """
     text = _col(local_text)
-    return F.when(text.rlike(_INSTANT), text).try_cast("timestamp")
+    return F.when(_is_instant(text), text).try_cast("timestamp")
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 @F.pandas_udf(T.TimestampType())
 def event_time_pandas(local_text: pd.Series) -> pd.Series:
     """Instant of an ISO 8601 text with offset; unparseable text gives null."""
-    return pd.to_datetime(local_text, utc=True, errors="coerce", format="ISO8601")
+    instant = local_text.str.match(r"\d{4}-\d\d-\d\dT\d\d:\d\d.*(Z|[+-]\d\d(:\d\d)?)$", na=False)
+    return pd.to_datetime(local_text.where(instant), utc=True, errors="coerce", format="ISO8601")
 
 
 @F.pandas_udf(T.IntegerType())

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airshed.functions.time import event_time
+from airshed.functions.vectorized import event_time_pandas
 from airshed.operators.components import colocated_groups
 from airshed.operators.graph import connected_components
 from airshed.operators.timeseries import trailing_24h_mean
@@ -80,10 +81,13 @@ def test_trailing_mean_of_a_dense_day(spark):
 
 @pytest.mark.parametrize("text, valid", [
     ("2020-03-15T20:00:00-07:00", True), ("2020-03-15T20:00:00Z", True), ("12:30", False),
+    ("2020-03-15T20:00-0700", False), ("2020-03-15T20:00:00.5+01", True), ("2020-03-15T20:00:00", False),
+    ("2020-03-15T20", False), ("2020-03-15T20:00:00.123456", False), ("T20:00:00-07:00", False),
     ("2020", False), ("2020-03-15", False), ("x", False), ("", False), ("2020-13-01T00:00:00Z", False)])
 def test_only_iso_instants_are_times(spark, text, valid):
-    row = spark.createDataFrame([(text,)], "t string").select(event_time("t").alias("t")).first()
-    assert (row.t is not None) == valid
+    row = spark.createDataFrame([(text,)], "t string").select(
+        event_time("t").alias("t"), event_time_pandas("t").alias("p")).first()
+    assert (row.t is not None) == valid and row.p == row.t
 
 
 def test_message_a_month_late_is_counted(spark):

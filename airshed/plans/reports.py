@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airshed.config import PM25_DAILY_LIMIT
 from airshed.operators import facts_reports as fr
-from airshed.operators import aqi, stats, timeseries
+from airshed.operators import aqi, episodes, stats, timeseries
 from airshed.operators.onset import level_shift
+from airshed.operators.peers import nearest_peers, weekly_profiles
 from airshed.operators.units import in_common_units
 from airshed.plans.common import FACTS_CTE, tables
-from airshed.session import written
+from airshed.session import shared_dir, written
 
 
 def _facts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,6 +123,20 @@ def facts_in_common_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     return written(in_common_units(_facts(spark, tables_dir)), "common-units")
 
 
+def pollution_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Episodes of high PM2.5 that spread over neighbouring ZIPs and days."""
+    facts, centroids = tables(spark, tables_dir, "aq_facts", "zip_centroids")
+    return episodes.pollution_episodes(episodes.polluted_zip_days(facts), centroids).withColumn(
+        "first_zip", F.col("first_zip").cast("int"))
+
+
+def peer_zips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ZIP's five ZIPs in other states whose weekly PM2.5 ran most alike in 2019."""
+    facts, centroids = tables(spark, tables_dir, "aq_facts", "zip_centroids")
+    shared_dir(spark)
+    return nearest_peers(weekly_profiles(facts), centroids)
+
+
 def lockdown_onset_by_zip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The date in spring 2020 on which each ZIP's level of each pollutant shifted."""
     return level_shift(_facts(spark, tables_dir))

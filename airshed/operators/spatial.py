@@ -1,44 +1,40 @@
 """Exact nearest-neighbour matching by Manhattan distance in degrees.
 
 A station is matched to the ZIP centroid(s) at the smallest distance
-``|lat1 - lat2| + |lng1 - lng2|``; every tie is kept. Instead of pairing
-every point with every target and ranking the product, the match runs as a
-grid equi-join:
-
-1. Both sides are bucketed into square cells of ``c`` degrees.
-2. Each point probes the 3x3 block of cells around its own cell (an
-   equi-join on the cell id, broadcast by Spark when the targets are small).
-3. Any target outside that block is more than ``c`` away, so when the
-   ``k``-th smallest distinct distance found in the block is below ``c``,
-   the point's ranks 1..k are final, ties included.
-4. Points not settled that way retry with larger cells, and whatever is
-   still open is ranked against all targets (a broadcast nested-loop join
-   over the bounded target side). Each level is checkpointed to the shared
-   folder, which keeps plans short and recovery local.
-
-The result is identical to ranking the full product; only the amount of work
-changes.
+``|lat1 - lat2| + |lng1 - lng2|``; every tie is kept. Instead of pairing every
+point with every target and ranking the product, the targets are put into a tree
+of cells that split until few targets remain, so cells are small in a dense city
+and large elsewhere:
+
+1. Every point starts at the root and steps down level by level (an equi-join on
+   the cell), knowing the least and the greatest distance to each cell's targets.
+2. A cell holds at least one target, so its greatest distance is a bound: cells
+   that lie wholly beyond it are dropped. For ``k`` distances the bound is taken
+   over ``k`` cells whose distance ranges do not overlap.
+3. The targets of the few last cells are ranked.
+
+The result is identical to ranking the full product, and a point meets a bounded
+number of targets however uneven their density is. All steps group by point, so
+the points are shuffled once.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.geo import manhattan_distance
-from airshed.session import shared_dir
+from airshed.session import written
 
-# Smallest first cell, in degrees, and the growth factor between levels.
-MIN_CELL = 1e-4
-CELL_GROWTH = 4.0
-# Targets expected in a first-level cell: the 3x3 block then holds about
-# nine candidates, enough to settle most points at the first level.
-TARGETS_PER_CELL = 2.0
-# Relative safety margin on the cell bound against rounding in floor(x / c).
-_MARGIN = 1e-9
+#: Targets up to which a cell is not split.
+LEAF = 32
+# Levels of the tree; each splits a cell into 4 x 4.
+_LEVELS = 10
+_SIDE = 4 ** _LEVELS
+#: Cells up to which the tree is sent to every executor (under 100 bytes each).
+BROADCAST_CELLS = 500_000
 
 
 def valid_point(lat: Column, lng: Column) -> Column:
@@ -46,29 +42,40 @@ def valid_point(lat: Column, lng: Column) -> Column:
     return lat.isNotNull() & lng.isNotNull() & ~F.isnan(lat) & ~F.isnan(lng)
 
 
-def adaptive_cell_sizes(stats) -> list[float]:
-    """A ladder of cell sizes from the targets' count and bounding box.
+def _cell(level: Column) -> Column:
+    """The cell of a target at a level; a parent's number follows from its child's place."""
+    shift = (4 ** (_LEVELS - level)).cast("long")
+    return ((level * _SIDE + F.floor(F.col("_i") / shift)) * _SIDE + F.floor(F.col("_j") / shift)).cast("long")
 
-    The first cell holds about ``TARGETS_PER_CELL`` targets on average;
-    each next level is ``CELL_GROWTH`` times larger, up to the extent of the
-    targets, beyond which the exhaustive step takes the (rare) rest.
-    """
-    n = stats["n"] or 0
-    if n == 0:
-        return []
-    height = max(stats["lat1"] - stats["lat0"], MIN_CELL)
-    width = max(stats["lng1"] - stats["lng0"], MIN_CELL)
-    first = max(MIN_CELL, math.sqrt(height * width * TARGETS_PER_CELL / n))
-    extent = max(height, width)
-    sizes = [first]
-    while sizes[-1] < extent:
-        sizes.append(sizes[-1] * CELL_GROWTH)
-    return sizes
+
+def _splits(n: Column, low_lat: Column, high_lat: Column, low_lng: Column, high_lng: Column, leaf: int) -> Column:
+    return (n > leaf) & ((low_lat < high_lat) | (low_lng < high_lng))
 
 
-def _offsets() -> Column:
-    return F.array(*[F.struct(F.lit(i).alias("di"), F.lit(j).alias("dj"))
-                     for i in (-1, 0, 1) for j in (-1, 0, 1)])
+def _cell_tree(targets: DataFrame, leaf: int) -> tuple[DataFrame, DataFrame]:
+    """The tree's cells with the bounds of their targets, and the targets with their last cell."""
+    low = targets.agg(F.min("_tlat").alias("lat"), F.min("_tlng").alias("lng"),
+                      F.greatest(F.max("_tlat") - F.min("_tlat"), F.max("_tlng") - F.min("_tlng"),
+                                 F.lit(1e-9)).alias("span")).first()
+
+    def place(at: str, start: float | None) -> Column:
+        return F.least(F.floor((F.col(at) - F.lit(start or 0.0)) / F.lit(low["span"] or 1.0) * _SIDE),
+                       F.lit(_SIDE - 1))
+    level = F.col("level")
+    paths = (targets.withColumns({"_i": place("_tlat", low["lat"]), "_j": place("_tlng", low["lng"])})
+             .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_LEVELS))))
+             .withColumns({"cell": _cell(level), "parent": F.when(level > 0, _cell(level - 1))}).drop("_i", "_j"))
+    bounds = ["low_lat", "high_lat", "low_lng", "high_lng"]
+    cells = paths.groupBy("level", "parent", "cell").agg(
+        F.count(F.lit(1)).alias("n"), F.min("_tlat").alias("low_lat"), F.max("_tlat").alias("high_lat"),
+        F.min("_tlng").alias("low_lng"), F.max("_tlng").alias("high_lng"))
+    family = Window.partitionBy("parent")
+    whole = [F.sum("n").over(family), *[(F.min if b.startswith("low") else F.max)(b).over(family) for b in bounds]]
+    tree = written(
+        cells.withColumn("_kept", (level == 0) | _splits(*whole, leaf)).where("_kept").drop("_kept")
+        .withColumn("last", (level == _LEVELS) | ~_splits(*[F.col(c) for c in ["n", *bounds]], leaf)), "cell-tree")
+    members = paths.drop("level", "parent").join(tree.where("last").select("cell"), "cell")
+    return tree, members
 
 
 def _rank_candidates(cand: DataFrame, keys: list[str], k: int) -> DataFrame:
@@ -78,12 +85,47 @@ def _rank_candidates(cand: DataFrame, keys: list[str], k: int) -> DataFrame:
             .where(F.col("rank") <= k))
 
 
+def _sides(points: DataFrame, targets: DataFrame, point_cols: Sequence[str], target_cols: Sequence[str],
+           target_keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The usable points, and the usable targets at ``_tlat``, ``_tlng``."""
+    tlat, tlng = target_cols
+    return (points.select(*point_cols).where(valid_point(*[F.col(c) for c in point_cols])),
+            targets.select(*target_keys, F.col(tlat).alias("_tlat"), F.col(tlng).alias("_tlng"))
+            .where(valid_point(F.col("_tlat"), F.col("_tlng"))))
+
+
+def candidates(points: DataFrame, targets: DataFrame, point_cols: Sequence[str], k: int, leaf: int) -> DataFrame:
+    """Each point with the targets of all cells that may hold one of its ``k`` nearest."""
+    lat, lng = (F.col(c) for c in point_cols)
+    tree, members = _cell_tree(targets, leaf)
+    size = tree.agg(F.max("level").alias("depth"), F.count(F.lit(1)).alias("cells")).first()
+    children = tree.where("level > 0").select(
+        F.col("parent").alias("cell"), F.col("cell").alias("child"), "low_lat", "high_lat", "low_lng", "high_lng")
+    if size["cells"] <= BROADCAST_CELLS:
+        children = F.broadcast(children)
+    least = (F.greatest(F.col("low_lat") - lat, lat - F.col("high_lat"), F.lit(0.0))
+             + F.greatest(F.col("low_lng") - lng, lng - F.col("high_lng"), F.lit(0.0)))
+    most = (F.greatest(F.abs(lat - F.col("low_lat")), F.abs(lat - F.col("high_lat")))
+            + F.greatest(F.abs(lng - F.col("low_lng")), F.abs(lng - F.col("high_lng"))))
+    point = Window.partitionBy(*point_cols)
+    # The root's number is 0; it is the last cell where the targets are few.
+    at = points.withColumns({"cell": F.lit(0).cast("long"), "least": F.lit(0.0), "most": F.lit(float("inf"))})
+    for _ in range(size["depth"] or 0):
+        at = at.join(children, "cell", "left").select(
+            *point_cols, F.coalesce("child", "cell").alias("cell"),
+            F.coalesce(least, "least").alias("least"), F.coalesce(most, "most").alias("most"))
+        at = at.withColumn("bound", F.min("most").over(point))
+        for _ in range(k - 1):
+            at = at.withColumn("bound", F.min(F.when(F.col("least") > F.col("bound"), F.col("most"))).over(point))
+        at = at.where(F.col("bound").isNull() | (F.col("least") <= F.col("bound"))).drop("bound")
+    return at.select(*point_cols, "cell").join(members, "cell").drop("cell")
+
+
 def nearest_targets(points: DataFrame, targets: DataFrame, *,
                     point_cols: Sequence[str] = ("latitude", "longitude"),
                     target_cols: Sequence[str] = ("lat", "lng"),
                     target_keys: Sequence[str] = ("zip",),
-                    k: int = 1,
-                    cell_sizes: Sequence[float] | None = None) -> DataFrame:
+                    k: int = 1, leaf: int = LEAF) -> DataFrame:
     """For each point, the targets in its ``k`` smallest distinct distances.
 
     ``points`` holds distinct positions in ``point_cols``; ``targets`` holds
@@ -92,61 +134,15 @@ def nearest_targets(points: DataFrame, targets: DataFrame, *,
     the point columns, the target keys, ``distance`` and ``rank`` (dense,
     1..k, equal distances share a rank).
 
-    ``cell_sizes`` defaults to a ladder derived from the targets' density
-    (see :func:`adaptive_cell_sizes`); any ladder gives the same result.
-
-    The search runs when called: each level is computed and checkpointed
-    then, and the returned DataFrame reads the stored levels.
+    Cells of the search tree with more than ``leaf`` targets are split; any
+    value gives the same result. The tree is built and stored when called.
     """
-    plat, plng = point_cols
-    tlat, tlng = target_cols
-    pts = points.select(plat, plng).where(valid_point(F.col(plat), F.col(plng)))
-    tgt = (targets.select(*target_keys, F.col(tlat).alias("_tlat"),
-                          F.col(tlng).alias("_tlng"))
-           .where(valid_point(F.col("_tlat"), F.col("_tlng"))))
-    stats = tgt.agg(F.count(F.lit(1)).alias("n"),
-                    F.min("_tlat").alias("lat0"), F.max("_tlat").alias("lat1"),
-                    F.min("_tlng").alias("lng0"), F.max("_tlng").alias("lng1")).first()
-    if cell_sizes is None:
-        cell_sizes = adaptive_cell_sizes(stats)
-
-    out_cols = [plat, plng, *target_keys, "distance", "rank"]
-    dist = manhattan_distance(F.col(plat), F.col(plng), F.col("_tlat"), F.col("_tlng"))
-    # Each level's settled and open points are checkpointed to the shared
-    # folder: later levels then plan over short lineages instead of
-    # re-deriving every earlier level, and a lost executor recomputes one
-    # level at most.
-    shared_dir(points.sparkSession)
-    settled: list[DataFrame] = []
-    remaining = pts.checkpoint()
-    for c in cell_sizes:
-        cells = (tgt.withColumn("_ci", F.floor(F.col("_tlat") / c))
-                 .withColumn("_cj", F.floor(F.col("_tlng") / c)))
-        probe = (remaining
-                 .withColumn("_o", F.explode(_offsets()))
-                 .withColumn("_ci", F.floor(F.col(plat) / c) + F.col("_o.di"))
-                 .withColumn("_cj", F.floor(F.col(plng) / c) + F.col("_o.dj"))
-                 .drop("_o"))
-        cand = probe.join(cells, ["_ci", "_cj"]).withColumn("distance", dist)
-        ranked = _rank_candidates(cand, [plat, plng], k)
-        w = Window.partitionBy(plat, plng)
-        done = (ranked
-                .withColumn("_levels", F.max("rank").over(w))
-                .withColumn("_far", F.max("distance").over(w))
-                .where((F.col("_levels") == k) & (F.col("_far") < c * (1 - _MARGIN)))
-                .select(*out_cols)
-                .checkpoint())
-        settled.append(done)
-        remaining = remaining.join(done.select(plat, plng).distinct(), [plat, plng],
-                                   "left_anti").checkpoint()
-        if remaining.isEmpty():
-            break
-    rest = remaining.crossJoin(tgt).withColumn("distance", dist)
-    settled.append(_rank_candidates(rest, [plat, plng], k).select(*out_cols))
-    result = settled[0]
-    for part in settled[1:]:
-        result = result.unionByName(part)
-    return result
+    pts, tgt = _sides(points, targets, point_cols, target_cols, target_keys)
+    # A key may be called as a point column is, so keys travel in a struct.
+    tgt = written(tgt.select(F.struct(*target_keys).alias("_keys"), "_tlat", "_tlng"), "targets")
+    dist = manhattan_distance(*[F.col(c) for c in point_cols], F.col("_tlat"), F.col("_tlng"))
+    near = candidates(pts, tgt, point_cols, k, leaf).withColumn("distance", dist)
+    return _rank_candidates(near, list(point_cols), k).select(*point_cols, "_keys.*", "distance", "rank")
 
 
 def nearest_targets_exhaustive(points: DataFrame, targets: DataFrame, *,
@@ -158,6 +154,7 @@ def nearest_targets_exhaustive(points: DataFrame, targets: DataFrame, *,
 
     Costs points x targets; kept as the reference form for small inputs.
     """
-    return nearest_targets(points, targets, point_cols=point_cols,
-                           target_cols=target_cols, target_keys=target_keys,
-                           k=k, cell_sizes=())
+    pts, tgt = _sides(points, targets, point_cols, target_cols, target_keys)
+    dist = manhattan_distance(*[F.col(c) for c in point_cols], F.col("_tlat"), F.col("_tlng"))
+    return (_rank_candidates(pts.crossJoin(tgt).withColumn("distance", dist), list(point_cols), k)
+            .select(*point_cols, *target_keys, "distance", "rank"))

@@ -8,7 +8,7 @@ day or hour, whose count is bounded by the calendar, not by data volume.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,29 +25,31 @@ def trailing_24h_mean(facts: DataFrame, keys: Sequence[str] = ("zip", "parameter
     Rows at the same instant (the row itself included) all count. Each row
     is placed (by one ``explode``, a single scan) in the bucket of its UTC
     day and, as context only, in the bucket of the next day, so a busy series
-    is split into day-sized pieces. Within a bucket the trailing sums are the
-    difference of two running totals, up to now and up to 24 hours ago, so
+    is split into day-sized pieces. A row's trailing day is its own day so far and
+    the last part of the day before. Both are running totals, one forward and one
+    backward, so nothing is subtracted: no value leaves a trace in later means, and
     the work grows in step with the rows however dense a day is.
     """
     rows = (facts.where(F.col("time").isNotNull())
             .withColumn("_t", F.unix_micros("time"))
             .withColumn("_home", F.floor(F.col("_t") / _MICROS_PER_DAY))
-            .withColumn("_day", F.explode(F.array(F.col("_home"), F.col("_home") + 1))))
-    ordered = Window.partitionBy(*keys, "_day").orderBy("_t")
-    now = ordered.rangeBetween(Window.unboundedPreceding, 0)
-    before = ordered.rangeBetween(Window.unboundedPreceding, -_MICROS_PER_DAY)
-
-    def trailing(total: Column) -> Column:
-        return total.over(now) - F.coalesce(total.over(before), F.lit(0))
-    # A NaN in a running total would stay in it for good, so NaNs are counted instead.
-    nan = F.isnan("value")
-    total = trailing(F.sum(F.when(~nan, F.col("value"))))
-    values = trailing(F.count("value"))
-    mean = F.when(trailing(F.count_if(nan)) > 0, float("nan")).when(values > 0, F.coalesce(total, F.lit(0.0)) / values)
-    return (rows.withColumn("mean_24h", mean)
-            .withColumn("rows_24h", trailing(F.count(F.lit(1))))
-            .where(F.col("_day") == F.col("_home"))
-            .drop("_t", "_home", "_day"))
+            .withColumn("_day", F.explode(F.array(F.col("_home"), F.col("_home") + 1)))
+            .withColumn("_own", F.col("_day") == F.col("_home"))
+            # The moment at which a row of the day before drops out, or an own row comes in.
+            .withColumn("_at", F.when(F.col("_own"), F.col("_t")).otherwise(F.col("_t") + _MICROS_PER_DAY)))
+    bucket = Window.partitionBy(*keys, "_day")
+    so_far = bucket.orderBy("_at").rangeBetween(Window.unboundedPreceding, 0)
+    still_in = bucket.orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, -1)
+
+    def trailing(total: Callable[[Column], Column], of: Column) -> Column:
+        own, before = F.when(F.col("_own"), of), F.when(~F.col("_own"), of)
+        return (F.coalesce(total(own).over(so_far), F.lit(0))
+                + F.coalesce(total(before).over(still_in), F.lit(0)))
+    values = trailing(F.count, F.col("value"))
+    return (rows.withColumn("mean_24h", F.when(values > 0, trailing(F.sum, F.col("value")) / values))
+            .withColumn("rows_24h", trailing(F.count, F.lit(1)))
+            .where("_own")
+            .drop("_t", "_home", "_day", "_own", "_at"))
 
 
 def hourly_means(facts: DataFrame, keys: Sequence[str] = ("zip", "parameter")) -> DataFrame:

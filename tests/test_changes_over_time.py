@@ -86,6 +86,15 @@ def test_a_nan_leaves_the_trailing_mean_after_a_day(spark):
     assert got[0] == 1 and math.isnan(got[1]) and math.isnan(got[2]) and got[3:] == [4, 4, None]
 
 
+def test_a_huge_value_leaves_the_trailing_mean_after_a_day(spark):
+    start = dt.datetime(2020, 1, 1, 12)
+    rows = spark.createDataFrame([(start + dt.timedelta(hours=h), 1, "pm10", v)
+                                  for h, v in [(0, 1e17), (24, 5.0), (47, 6.0), (48, 8.0)]],
+                                 "time timestamp, zip int, parameter string, value double")
+    got = [(r.mean_24h, r.rows_24h) for r in trailing_24h_mean(rows).orderBy("time").collect()]
+    assert got == [(1e17, 1), (5.0, 1), (5.5, 2), (7.0, 2)]
+
+
 def test_stations_gained_and_lost_each_month(spark, tables_small):
     found = station_turnover_monthly(spark, tables_small).collect()
     months, counts = defaultdict(set), defaultdict(int)

@@ -97,7 +97,7 @@ def test_null_points_never_match(spark):
 
 def test_grid_search_finds_a_target_outside_the_block(spark):
     cents = _centroids(spark, [(1, -0.9, 0.5), (2, 2.1, 0.5)])
-    got = nearest_targets(_stations(spark, [(0.9, 0.5)]), cents, cell_sizes=(1.0,)).collect()
+    got = nearest_targets(_stations(spark, [(0.9, 0.5)]), cents, leaf=1).collect()
     assert [r.zip for r in got] == [2]
 
 
@@ -133,16 +133,33 @@ points = st.lists(st.tuples(st.integers(-400, 400), st.integers(-400, 400)),
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(stations=points, centroids=points, cell=st.sampled_from([0.05, 0.5, 2.0]),
+@given(stations=points, centroids=points, leaf=st.sampled_from([1, 2, 5]),
        k=st.integers(1, 3))
-def test_grid_search_equals_exhaustive_ranking(spark, stations, centroids, cell, k):
+def test_grid_search_equals_exhaustive_ranking(spark, stations, centroids, leaf, k):
     st_df = _stations(spark, [(a / 64, b / 64) for a, b in stations])
     ce_df = _centroids(spark, [(i, a / 64, b / 64) for i, (a, b) in enumerate(centroids)])
-    grid = nearest_targets(st_df, ce_df, k=k, cell_sizes=(cell,)).collect()
+    grid = nearest_targets(st_df, ce_df, k=k, leaf=leaf).collect()
     full = nearest_targets_exhaustive(st_df, ce_df, k=k).collect()
     assert sorted(grid) == sorted(full)
 
 
+def test_candidates_stay_few_beside_a_dense_city(spark):
+    from airshed.operators.spatial import candidates
+    # Made-up points: 20 000 centroids within a hundredth of a degree, 500 spread over the land.
+    city = spark.range(20_000).select(F.col("id").alias("zip"), (F.rand(1) / 100).alias("_tlat"),
+                                      (F.rand(2) / 100).alias("_tlng"))
+    land = spark.range(500).select((F.col("id") + 20_000).alias("zip"), (F.rand(3) * 50 - 25).alias("_tlat"),
+                                   (F.rand(4) * 50 - 25).alias("_tlng"))
+    targets = city.unionByName(land).checkpoint()
+    stations = _stations(spark, [(0.005, 0.005), (0.02, 0.005), (0.5, -0.7), (3.0, 3.0), (20.0, -20.0), (90.0, 0.0)])
+    for k in (1, 3):
+        met = candidates(stations, targets, ("latitude", "longitude"), k, 12).groupBy("latitude", "longitude").count()
+        assert met.count() == 6 and max(r["count"] for r in met.collect()) < 400
+        renamed = targets.withColumnsRenamed({"_tlat": "lat", "_tlng": "lng"})
+        assert (sorted(nearest_targets(stations, renamed, k=k).collect())
+                == sorted(nearest_targets_exhaustive(stations, renamed, k=k).collect()))
+
+
 def test_near_miss_coordinates_do_not_join(spark):
     from airshed.operators.enrich import tag_with_zip
     flat = normalize_readings(raw(spark, [raw_row(lat=33.5), raw_row(lat=33.5 + 1e-9)]))

@@ -46,8 +46,9 @@ FAN_IN = 256
 REMEMBERED = 200_000
 
 _COUNTS = "n_a long, n_b long, n_groups long, n_links long, groups string"
-# A space after a visible character starts a new token in both tokenizers.
-_UNIT = re.compile(r"\s*\S+(?:[^\S ]\s*\S*)*|\s+")
+# A space after a visible character starts a new token in both tokenizers. A last
+# single space stays with its word: alone it would be an empty text after one space.
+_UNIT = re.compile(r"\s*\S+(?:[^\S ]\s*\S*)*(?: \Z)?|\s+")
 _WHOLE = re.compile(r"(?s).+")
 
 

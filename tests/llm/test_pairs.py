@@ -159,6 +159,7 @@ def test_alignment_equals_brute_force(spark, monkeypatch, chunk, fan_in):
     texts = ["The quick brown fox, isn't it?", "the quick  brown\n fox \t", " leading", "", None, "a  b\r\n\r\n c;\r d",
              "Übergrößenträger 漢字 😀 naïve", "<|endoftext|> and <s> </s> <0x0A>", "a ▁ b", "   ", "\n", "x\n  y\n\n   z",
              "The quick brown fox, isn't it?", "\x1c a\x00b", "é 1234567 https://ex.org/a_b?c=1", "　 wide   line",
+             "ends in a space ", "one ", "line\n end ", "two  ",
              *(" ".join(np.random.default_rng(k).choice(["tokenization", "of", "Words", "42", "don't", "re-use,"], 60))
                for k in range(12))]
     docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id int, text string, n_a string")

@@ -16,6 +16,7 @@ from airshed.operators.baseline import readings_vs_baseline
 from airshed.operators.normalize import normalize_readings
 from airshed.operators.schema_check import SchemaMismatchError, check_feed_schema
 from airshed.operators.spatial import nearest_targets, nearest_targets_exhaustive
+from airshed.operators.stats import pair_correlation
 from airshed.operators.station_index import active_stations, station_index
 from airshed.schemas import ARCHIVE_SCHEMA, FACT_SCHEMA
 
@@ -225,3 +226,11 @@ def test_pm25_aqi_breakpoints(spark):
     # Above the table the top segment is extended: 199 / 99.9 * 174.5 + 301 = 648.6.
     assert [a for a, _ in got] == [0, 50, 50, 51, 100, 101, 150, 200, 301, 649]
     assert got[0][1] == "Good" and got[3][1] == "Moderate" and got[-1][1] == "Hazardous"
+
+
+def test_correlation_is_null_where_a_pollutant_never_changes(spark):
+    rows = [(dt.datetime(2020, 1, 1, hour, tzinfo=UTC), 1, 1, zip_code, parameter, "ug/m3", value)
+            for hour in range(4) for zip_code, parameter, value in [
+                (1, "pm25", 5.0), (1, "pm10", float(hour)), (2, "pm25", float(hour)), (2, "pm10", -2.0 * hour + 9)]]
+    found = {r.zip: (r.pairs, r.pearson) for r in pair_correlation(_facts(spark, rows)).collect()}
+    assert found == {1: (4, None), 2: (4, pytest.approx(-1.0))}

@@ -4,9 +4,9 @@ Texts are cut into small chunks where a rolling window of two bytes says so,
 so equal passages give equal chunks wherever they stand. A chunk is known by
 its rolling hash and encoded once by each worker; a text's tokens are the
 tokens of its chunks. That holds only if chunks encode alone as they do
-together, so every kind of join (its two-byte window) is tried on real
-neighbours first: where re-encoding them together disagrees, the join is
-closed, its chunks grow together, and the text is cut anew.
+together, so the tokenizer's definition decides which joins are open: those at
+which it always ends a word, and none that can stand inside an added token.
+With a definition that gives no such promise every text is one chunk.
 """
 
 from __future__ import annotations
@@ -25,8 +25,11 @@ from airshed.llm.words import byte_class, run_hashes, text_blocks
 
 #: Chunks that a worker remembers; then it starts afresh, which costs time only.
 REMEMBERED = 2_000_000
-#: Neighbours on which a new kind of join is tried.
-TRIALS = 3
+#: A pre-tokenizer that keeps runs of letters, single digits and runs of signs apart.
+WORDS_APART = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: Normalizers that change no character because of the ones before or after a join.
+_LOCAL = ({"type": "NFC"}, {"type": "Lowercase"},
+          {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "})
 
 _BLANK = byte_class((0x20, 0x20), (0x09, 0x0D))
 _LETTER = byte_class((0x41, 0x5A), (0x61, 0x7A))
@@ -36,12 +39,28 @@ _SIGN = byte_class((0x21, 0x7E)) & ~_LETTER & ~_DIGIT
 _SIGN[[ord(c) for c in "'|<>"]] = False
 
 
-def _first_cuts() -> np.ndarray:
-    """Byte pairs between which a text may be cut: before blanks, and where
-    letters, digits and signs meet."""
+def _open_joins(definition: dict) -> np.ndarray:
+    """Byte pairs between which any text may be cut and keep its tokens: before
+    blanks, and where letters, digits and signs meet."""
+    def steps(part: str, several: str) -> list[dict]:
+        found = definition.get(part) or {}
+        return found.get(several, [found] if found else [])
+
+    split, *rest = steps("pre_tokenizer", "pretokenizers") or [{}]
+    added = definition.get("added_tokens") or []
+    if not (split.get("type") == "Split" and split["pattern"] == {"Regex": WORDS_APART}
+            and split["behavior"] == "Removed" and split["invert"]
+            and all(s["type"] == "ByteLevel" and not s["use_regex"] and not s["add_prefix_space"] for s in rest)
+            and all(s in _LOCAL for s in steps("normalizer", "normalizers"))
+            and not any(t["single_word"] or t["normalized"] for t in added)):
+        return np.zeros(1 << 16, dtype=bool)
     kind = _LETTER * 1 + _DIGIT * 2 + _SIGN * 3
     meet = (kind[:, None] != kind[None, :]) & (kind[:, None] > 0) & (kind[None, :] > 0)
-    return (meet | (~_BLANK[:, None] & _BLANK[None, :])).ravel()
+    joins = meet | (~_BLANK[:, None] & _BLANK[None, :])
+    for token in added:
+        inside = np.frombuffer(token["content"].encode(), np.uint8)
+        joins[inside[:-1], inside[1:]] = False
+    return joins.ravel()
 
 
 def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -59,9 +78,9 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.joined_by_blanks = json.loads(definition).get("decoder") is None
-        self.cuts = _first_cuts()
-        self.tried = np.zeros(1 << 16, dtype=bool)
+        parsed = json.loads(definition)
+        self.joined_by_blanks = parsed.get("decoder") is None
+        self.cuts = _open_joins(parsed)
         self._forget()
         names = self.tokenizer.get_vocab(with_added_tokens=True)
         texts = [b" "] * (max(names.values(), default=-1) + 1)
@@ -81,28 +100,13 @@ class ChunkEncoder:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _chunks(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Starts and ends of chunks whose joins agree with encoding them together."""
+        """Starts and ends of the chunks of all texts."""
         window = np.zeros(len(data), dtype=np.uint16)
         window[1:] = data[:-1].astype(np.uint16) << 8 | data[1:]
         edge = np.zeros(len(data) + 1, dtype=bool)
         edge[offsets] = True
-        while True:
-            cut = self.cuts[window] & ~edge[:-1]
-            bounds = np.flatnonzero(np.append(cut, False) | edge)
-            joins = np.flatnonzero(cut & ~self.tried[window])
-            if not len(joins):
-                return bounds[:-1], bounds[1:]
-            kinds, first = np.unique(window[joins], return_index=True)
-            for kind, at in zip(kinds, first):
-                own = joins[at:at + 1] if TRIALS == 1 else joins[window[joins] == kind][:TRIALS]
-                for place in own:
-                    k = int(np.searchsorted(bounds, place))
-                    left = data[bounds[k - 1]:place].tobytes().decode()
-                    right = data[place:bounds[k + 1]].tobytes().decode()
-                    alone, other, both = self._tokens([left, right, left + right])
-                    if alone + other != both:
-                        self.cuts[kind] = False
-                self.tried[kind] = True
+        bounds = np.flatnonzero(np.append(self.cuts[window] & ~edge[:-1], False) | edge)
+        return bounds[:-1], bounds[1:]
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts of a block, and the n + 1 offsets of the texts."""

@@ -13,7 +13,7 @@ from airshed.llm import (alignment, bpe, decontamination, language, near_dedup,
 from airshed.llm.scoring import labelled_sample, labelled_texts
 from airshed.sources.tables import read_table
 
-#: Labelled documents from which a classifier learns, at most.
+#: Labelled documents from which the language and quality models learn, at most.
 LANGUAGE_ROWS, LABEL_ROWS = 3_000, 10_000
 
 
@@ -40,7 +40,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """The toxicity model learnt from three quarters of the labelled documents."""
     known = labels.where(~_held_out(4, 2)).select("doc_id", F.col("toxic").alias("label"))
-    return toxicity.fit(labelled_texts(docs, known, LABEL_ROWS))
+    return toxicity.fit(labelled_texts(docs.where(~_held_out(4, 2)), known))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What the text classifiers share: bounded training samples and batch scoring."""
+"""What the text classifiers share: labelled texts to learn from and batch scoring."""
 
 from __future__ import annotations
 
@@ -11,23 +11,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
-    """Texts and labels of at most ``rows`` labelled documents, fairly drawn.
+def _labelled(labels: DataFrame) -> DataFrame:
+    return (labels.where("doc_id IS NOT NULL AND label IS NOT NULL").dropDuplicates(["doc_id"])
+            .select("doc_id", "label"))
 
-    ``labels`` has the columns doc_id and label. The rows with the smallest
-    hashes of their id are taken, so a rerun draws the same ones. Only the ids
-    are sorted; the texts are read for the drawn ids alone.
-    """
-    drawn = (labels.where("doc_id IS NOT NULL AND label IS NOT NULL").dropDuplicates(["doc_id"])
-             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).select("doc_id", "label"))
-    # At most ``rows`` pairs of numbers: the broadcast cannot grow with the data.
-    return (docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Texts and labels of all labelled documents; ``labels`` has doc_id and label."""
+    return (docs.where("text IS NOT NULL").select("doc_id", "text").join(_labelled(labels), "doc_id")
             .select("text", "label"))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> pa.Table:
-    """The rows of :func:`labelled_texts`, fetched."""
-    return labelled_texts(docs, labels, rows).toArrow()
+    """Texts and labels of at most ``rows`` labelled documents, fairly drawn and fetched.
+
+    The rows with the smallest hashes of their id are taken, so a rerun draws the
+    same ones. Only the ids are sorted; the texts are read for the drawn ids alone.
+    """
+    drawn = _labelled(labels).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    # At most ``rows`` pairs of numbers: the broadcast cannot grow with the data.
+    return labelled_texts(docs, F.broadcast(drawn)).toArrow()
 
 
 def with_scores(docs: DataFrame, columns: list[str], scores: str,

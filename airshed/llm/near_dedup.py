@@ -18,7 +18,6 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +33,8 @@ BANDS, ROWS = 24, 5
 SPACING = 1.0005
 #: Shingles in a block of a large candidate group.
 BLOCK_SHINGLES = 1_000_000
+#: Shingles that are compared at once.
+SLICE = 100_000
 
 _SEEDS = np.random.default_rng(11).integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint64).astype(
     np.uint32) | np.uint32(1)
@@ -99,6 +100,19 @@ def _may_reach(rows: np.ndarray, sizes: np.ndarray, one: np.ndarray, size: int,
     return (x > 0) & (y > 0) & ~(slope < 0)
 
 
+def _common(mark: np.ndarray, flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Marked shingles in each run (start, length) of ``flat``; few runs at a time, to bound memory."""
+    ends = np.cumsum(lengths)
+    cuts = np.unique(np.searchsorted(ends, np.arange(SLICE, ends[-1], SLICE)))
+    found = []
+    for first, n in zip(np.split(starts, cuts), np.split(lengths, cuts)):
+        if len(n):
+            at = np.cumsum(n) - n
+            places = np.arange(n.sum()) + np.repeat(first - at, n)
+            found.append(np.add.reduceat(mark[flat[places]], at, dtype=np.int64))
+    return np.concatenate(found)
+
+
 def _links(left: list, right: list | None, percent: int) -> list[tuple[int, int]]:
     """A spanning forest of the true links of a block, or between two blocks.
 
@@ -111,8 +125,9 @@ def _links(left: list, right: list | None, percent: int) -> list[tuple[int, int]
     least -= 5 * math.sqrt(least * (1 - least) / rows.shape[1])
     flat = np.concatenate([s for _, s in items])
     names, flat = np.unique(flat, return_inverse=True)
+    mark, flat = np.zeros(len(names), dtype=bool), flat.astype(np.int32)
+    del names
     bounds = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
-    mark = np.zeros(len(names), dtype=bool)
     group = np.arange(len(items))
     found = []
     for k in range(len(left) if right else 1, len(items)):
@@ -123,9 +138,7 @@ def _links(left: list, right: list | None, percent: int) -> list[tuple[int, int]
             continue
         mark[flat[bounds[k]:bounds[k + 1]]] = True
         lengths = bounds[others + 1] - bounds[others]
-        ends = np.cumsum(lengths)
-        places = np.arange(ends[-1]) + np.repeat(bounds[others] - (ends - lengths), lengths)
-        common = np.add.reduceat(mark[flat[places]].astype(np.int64), ends - lengths)
+        common = _common(mark, flat, bounds[others], lengths)
         mark[flat[bounds[k]:bounds[k + 1]]] = False
         linked = others[100 * common >= percent * (lengths + int(sizes[k]) - common)]
         for other in linked:
@@ -222,13 +235,13 @@ def _verified(source: DataFrame, groups: DataFrame, width: int, percent: int) ->
             .select("class_id", "group", "part", "shingles", F.least("part", "other").alias("i"),
                     F.greatest("part", "other").alias("j")))
 
-    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        _, i, j = key
+    def compare(key: tuple, rows: pa.Table) -> pa.Table:
+        i, j = (k.as_py() for k in key[1:])
         items = [(n, np.frombuffer(s, dtype=np.uint64), p)
-                 for n, s, p in zip(rows["class_id"], rows["shingles"], rows["part"]) if len(s)]
+                 for n, s, p in zip(*[rows[c].to_pylist() for c in ("class_id", "shingles", "part")]) if len(s)]
         left = [x[:2] for x in items if x[2] == i]
         right = [x[:2] for x in items if x[2] == j] if i != j else None
         pairs = _links(left, right, percent) if left and (right or i == j) else []
-        return pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
+        return pa.table([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    return held.groupBy("group", "i", "j").applyInPandas(compare, "a long, b long")
+    return held.groupBy("group", "i", "j").applyInArrow(compare, "a long, b long")

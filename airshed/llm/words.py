@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text hashed at a time, to bound a task's memory. Longer texts go alone.
-BLOCK = 1 << 21
+BLOCK = 1 << 19
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _UNBASE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _CODES = np.random.default_rng(7).integers(0, 1 << 63, 256, dtype=np.uint64)

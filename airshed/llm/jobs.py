@@ -39,7 +39,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """The toxicity model learnt from three quarters of the labelled documents."""
-    known = labels.where(~_held_out(4, 2)).select("doc_id", F.col("toxic").alias("label"))
+    # Labels grow with the documents, so no task may hold them all.
+    known = labels.where(~_held_out(4, 2)).select("doc_id", F.col("toxic").alias("label")).hint("merge")
     return toxicity.fit(labelled_texts(docs.where(~_held_out(4, 2)), known))
 
 

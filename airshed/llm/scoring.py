@@ -17,7 +17,10 @@ def _labelled(labels: DataFrame) -> DataFrame:
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts and labels of all labelled documents; ``labels`` has doc_id and label."""
+    """Texts and labels of all labelled documents; ``labels`` has doc_id and label.
+
+    A hint on ``labels`` chooses how they are joined.
+    """
     return (docs.where("text IS NOT NULL").select("doc_id", "text").join(_labelled(labels), "doc_id")
             .select("text", "label"))
 

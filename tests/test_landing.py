@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import pytest
+from pyspark.sql import functions as F
 
 from airshed.operators import landing
 from airshed.plans import landing_jobs
+from airshed.streaming import live
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
@@ -71,3 +75,18 @@ def test_lines_are_numbered_across_splits(spark, tmp_path):
     assert got["d"] == [(1, "a\r"), (2, "")]
     assert got["e"] == [(1, "")]
     assert got["f"] == [(k, f"line {k}") for k in range(1, 5001)]
+
+
+def test_large_landed_files_spread_over_tasks(spark, tmp_path):
+    for k in range(64):
+        day = tmp_path / "landing" / f"2020-01-{k % 28 + 1:02d}"
+        day.mkdir(parents=True, exist_ok=True)
+        (day / f"{k}.ndjson").write_text(("x" * 99 + "\n") * (10_000 if k < 8 else 1))
+    shares = []
+
+    def load(lines, batch_id):
+        shares.extend(r["count"] for r in lines.groupBy(F.spark_partition_id()).count().collect())
+    live.ingest_landed_files(spark, f"{tmp_path}/landing/*/*.ndjson", f"{tmp_path}/checkpoint",
+                             SimpleNamespace(load=load), max_files_per_trigger=live.BACKLOG)
+    assert sum(shares) == 80_056
+    assert max(shares) <= 2 * sum(shares) / min(8, spark.sparkContext.defaultParallelism)

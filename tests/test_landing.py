@@ -47,6 +47,17 @@ def test_verdict_rules(spark):
     assert got["d"].problems == ["coordinates", "coordinates.latitude", "coordinates.longitude"]
 
 
+def test_lines_of_the_usual_schema_are_judged_like_others(spark):
+    # Made-up lines; the second key of "c" spells out two fields that are missing.
+    usual = ('{"attribution":[],"averagingPeriod":{"unit":"hours","value":1},"city":"c",'
+             '"coordinates":{"latitude":1,"longitude":2.5},"country":"US","date":{"local":"l","utc":"u"},'
+             '"location":"l","mobile":false,"parameter":"p","sourceName":"s","sourceType":"t","unit":"u","value":3}')
+    rows = [("a", 1, usual), ("a", 2, usual.replace("[]", '[{"name":"n","url":"u"}]')), ("b", 1, usual),
+            ("c", 1, usual.replace("[]", '[{"name":"n","url":"u"}]').replace('"unit":"u","value"', '"unit: STRING, value"'))]
+    got = {r.file_key: r.problems for r in landing.file_verdicts(_lines(spark, rows)).collect()}
+    assert got == {"a": [], "b": ["attribution.name", "attribution.url"], "c": ["unit", "value"]}
+
+
 def test_parse_lines_keeps_text_and_repeats(spark):
     line = '{"city":"Ph\\u00b5","value":2,"extra":true}'
     rows = [("a", 1, line), ("a", 2, line), ("a", 3, "{}"), ("a", 4, "{oops")]
